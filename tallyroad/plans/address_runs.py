@@ -1,6 +1,6 @@
 """Runs of the address jobs on search replies, and the backlog between them."""
 
-from dataclasses import asdict
+from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, AddressSou
 from tallyroad.operators.rows import rows_before
 from tallyroad.plans.address_replies import JUDGED, LATEST_ONLY
 from tallyroad.plans.address_text import ELIGIBLE
-from tallyroad.plans.history import EARLIER_RUN, report_table
+from tallyroad.plans.history import EARLIER_RUN
 from tallyroad.sources.inputs import Inputs
+from tallyroad.sources.schemas import small_table
 from tallyroad.sources.store import Store
 
 
@@ -104,7 +105,7 @@ def address_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery = rows_before(tables.delivery_address, "saved_at", moment)
         reports += addresses.launch(book, delivery, _replies(tables, moment), store)
     figures = dict.fromkeys(("pending", "pages", "matched", "missed", "failed", "stored"), "bigint")
-    return report_table(spark, [asdict(r) for r in reports], {"run_no": "int", "job": "string", **figures})
+    return small_table(spark, list(map(astuple, reports)), {"run_no": "int", "job": "string", **figures})
 
 
 ADDRESS_BATCH_RUN_SQL = f"""

@@ -1,22 +1,11 @@
-"""The dates at which the named queries replay earlier runs, and their way of returning run reports."""
+"""The dates at which the named queries replay earlier runs."""
 
-from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyroad.sources.schemas import Columns, conform
-
 # The earlier address run and the earlier ledger see only what happened before this moment.
 EARLIER_RUN = datetime(2021, 5, 1)
 
-# The first rollup covers all months but sees only the usage loaded by then; the second is a regular run.
+# The first rollup covers all months but sees only the usage loaded by then; today's is a regular run.
 FIRST_MONTH = "2020-01"
 FIRST_ROLLUP = datetime(2021, 5, 16)
 TODAY = date(2021, 6, 30)
-
-
-def report_table(spark: SparkSession, reports: Sequence[Mapping[str, object]], columns: Columns) -> DataFrame:
-    """The figures that job runs reported, one row per run."""
-    return conform(spark.createDataFrame(pa.Table.from_pylist(list(reports))), columns)

@@ -8,8 +8,9 @@ from tallyroad.jobs.rollup import USAGE_STAGE, Scope, refresh_stage
 from tallyroad.operators import policy
 from tallyroad.operators.orders import ledger
 from tallyroad.operators.orders.ledger import Orders
-from tallyroad.plans.history import EARLIER_RUN, TODAY, report_table
+from tallyroad.plans.history import EARLIER_RUN, TODAY
 from tallyroad.sources.inputs import Inputs
+from tallyroad.sources.schemas import small_table
 from tallyroad.sources.store import Store
 
 
@@ -248,8 +249,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         USAGE_STAGE.name: refresh_stage(tables.usage_history, store, Scope.as_of(TODAY)),
         LEDGER.name: rebuild_ledger(Orders.of(tables), tables.discount_setup, tables.employee, store),
     }
-    reports = [{"target": name, "row_count": count} for name, count in loaded.items()]
-    return report_table(spark, reports, {"target": "string", "row_count": "bigint"})
+    return small_table(spark, list(loaded.items()), {"target": "string", "row_count": "bigint"})
 
 
 LOAD_COUNTS_SQL = f"""

@@ -1,8 +1,9 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyroad.functions.money import MONEY
 
@@ -119,3 +120,10 @@ def require_columns(table: str, present: list[str], columns: Columns) -> None:
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the declared columns, matched by name, in their order and with their types."""
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:
+    """A few figures, or none, as a table. Unlike ``createDataFrame`` on a list, it starts no Python worker."""
+    if not rows:
+        return conform(spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in columns)), columns).limit(0)
+    return conform(spark.createDataFrame(pa.table(list(zip(*rows)), names=list(columns))), columns)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroad.sources import files
-from tallyroad.sources.schemas import Columns, conform, ddl
+from tallyroad.sources.schemas import Columns, conform, ddl, small_table
 from tallyroad.sources.scratch import materialize_with, scratch_folder
 
 PartFilter = Callable[[str], bool]
@@ -50,9 +50,8 @@ def month_of(column: str) -> str:
 
 def with_parts(rows: DataFrame, *labels: Column) -> tuple[DataFrame, PartFilter]:
     """Compute rows once, and select the parts that any of the labels names for any of them."""
-    found = F.to_json(F.concat(*(F.collect_set(label) for label in labels)))
-    written, listed = materialize_with(rows, found)
-    return written, set(json.loads(listed)).__contains__
+    written, found = materialize_with(rows, F.concat(*(F.collect_set(label) for label in labels)))
+    return written, set(found).__contains__
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,7 @@ class Snapshot:
         """The selected parts, with the declared schema. A table that was never written is empty."""
         spark, folders = self._store.spark, self.folders(table, parts)
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-            return spark.range(1).selectExpr(*nulls).limit(0)
+            return small_table(spark, [], table.columns)
         return spark.read.schema(ddl(table.columns)).parquet(*folders)
 
     def has_applied(self, feed: str, batch: int) -> bool:
@@ -118,9 +116,9 @@ class Release(Snapshot):
         """Add rows, matching columns by name, and return how many there were."""
         folder, rows = f"data/{uuid4().hex}", conform(rows, table.columns)
         if table.divided_by is None:
-            counts = self._write(rows, f"{folder}/table={table.name}/part={WHOLE}", {}, {})
+            counts = self._write(rows, f"{folder}/table={table.name}/part={WHOLE}", [], {})
         else:
-            counts = self._write(rows, f"{folder}/table={table.name}", {"part": table.part}, {})
+            counts = self._write(rows.withColumn("part", table.part), f"{folder}/table={table.name}", ["part"], {})
         self._adopt(table, folder)
         return counts["rows"]
 
@@ -146,7 +144,8 @@ class Release(Snapshot):
             "table": F.when(condition, passed.name).otherwise(rest.name),
             "part": F.when(condition, passed.part).otherwise(rest.part),
         }
-        counts = self._write(conform(rows, {**passed.columns, **rest.columns}), folder, levels, tallies)
+        columns = {**passed.columns, **rest.columns, **dict.fromkeys(levels, "string")}
+        counts = self._write(conform(rows.withColumns(levels), columns), folder, list(levels), tallies)
         self._adopt(passed, folder)
         self._adopt(rest, folder)
         return counts
@@ -159,12 +158,10 @@ class Release(Snapshot):
         else:
             ranges.append([batch, batch])
 
-    def _write(
-        self, rows: DataFrame, folder: str, levels: dict[str, Column], tallies: dict[str, Column]
-    ) -> dict[str, int]:
+    def _write(self, rows: DataFrame, folder: str, levels: list[str], tallies: dict[str, Column]) -> dict[str, int]:
         if levels:
             # Rebalancing gives a small part few files and spreads a large one over many tasks.
-            rows = rows.withColumns(levels).hint("rebalance", *levels)
+            rows = rows.hint("rebalance", *levels)
         seen = Observation()
         counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
         counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
