@@ -89,10 +89,15 @@ def province(cleaned: Column | str, aliases: Mapping[str, str] = PROVINCE_ALIASE
     return F.coalesce(F.try_element_at(official, typed), typed)
 
 
+def key_of_parts(province_name: Column | str, part: Column | str, cleaned: Column | str) -> Column:
+    """Province and road part as one key; the cleaned text itself if there is no road part."""
+    return F.coalesce(F.concat(province_name, F.lit(" "), part), cleaned)
+
+
 def lookup_key(text: Column | str, aliases: Mapping[str, str] = PROVINCE_ALIASES) -> Column:
-    """The key that a typed address is looked up by; the cleaned text itself if it has no road."""
+    """The key that a typed address is looked up by."""
     cleaned = clean_hyphens(text)
-    return F.coalesce(F.concat(province(cleaned, aliases), F.lit(" "), road_part(cleaned)), cleaned)
+    return key_of_parts(province(cleaned, aliases), road_part(cleaned), cleaned)
 
 
 def building_number(main_no: Column | str, sub_no: Column | str) -> Column:

@@ -52,6 +52,11 @@ def cutoff_start(as_of: Column | str, months_back: int = 1) -> Column:
     return F.add_months(month_start(as_of), -months_back)
 
 
+def months_apart(earlier: Column | str, later: Column | str) -> Column:
+    """How many calendar months lie between two dates or times, whatever their days."""
+    return F.months_between(month_start(later), month_start(earlier)).cast("int")
+
+
 def compact_day(day: Column | str) -> Column:
     """A date as ``YYYYMMDD``."""
     return F.replace(as_column(day).cast("string"), F.lit("-"), F.lit(""))

@@ -21,8 +21,9 @@ CANDIDATE_FIELDS = {
     "zip_code": "zipNo",
 }
 
-_CANDIDATE_SCHEMA = "struct<" + ", ".join(f"{name}: string" for name in CANDIDATE_FIELDS.values()) + ">"
-_RESULTS_SCHEMA = "struct<common: struct<totalCount: string, errorCode: string>, juso: array<{element}>>"
+_THEIR_CANDIDATE = "struct<" + ", ".join(f"{name}: string" for name in CANDIDATE_FIELDS.values()) + ">"
+_OUR_CANDIDATE = "struct<" + ", ".join(f"{name}: string" for name in CANDIDATE_FIELDS) + ">"
+_RESULTS = "struct<common: struct<totalCount: string, errorCode: string>, juso: array<{element}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -31,31 +32,36 @@ def search_request(lookup_key: Column | str) -> Column:
     return F.concat(F.lit(REQUEST_PREFIX), form_encode(lookup_key))
 
 
-def parse_body(body: Column | str, element: str = _CANDIDATE_SCHEMA) -> Column:
-    """Parse a body into ``struct(reply, complete)``; ``complete`` is null unless it is valid JSON.
+def parse_body(body: Column | str, element: str = _THEIR_CANDIDATE) -> Column:
+    """Parse a body for :func:`results_in`.
 
     ``from_json`` keeps what it has read of a cut-off document and ignores trailing text. The body
     is therefore put in an envelope whose last field the parser reaches only if neither happened.
     """
-    envelope = F.concat(F.lit('{"reply":'), body, F.lit(',"complete":true}'))
-    schema = f"reply struct<results: {_RESULTS_SCHEMA.format(element=element)}>, complete boolean"
+    envelope = F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}'))
+    schema = f"documents array<struct<results: {_RESULTS.format(element=element)}>>, complete boolean"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def candidate_list(parsed: Column, body: Column | str) -> Column:
-    """A parsed body's candidates under our column names, each with its ``candidate_key``.
+def results_in(parsed: Column) -> Column:
+    """The results of a parsed body; null unless the body was exactly one valid JSON document."""
+    documents = parsed["documents"]
+    return F.when(parsed["complete"] & (F.size(documents) == 1), documents[0]["results"])
+
+
+def candidate_list(results: Column, body: Column | str) -> Column:
+    """The listed candidates under our column names; null if the results hold no list.
 
     One element that is not an object voids the typed list. Only then is the body parsed again,
     element by element, so that the other elements keep their places.
     """
     one_by_one = F.transform(
-        parse_body(body, element="string")["reply"]["results"]["juso"],
-        lambda element: F.from_json(element, _CANDIDATE_SCHEMA, _STRICT_JSON),
+        parse_body(body, element="string")["documents"][0]["results"]["juso"],
+        lambda element: F.from_json(element, _THEIR_CANDIDATE, _STRICT_JSON),
     )
+    return F.when(results.isNotNull(), F.coalesce(results["juso"], one_by_one)).cast(f"array<{_OUR_CANDIDATE}>")
 
-    def renamed(candidate: Column) -> Column:
-        fields = {ours: candidate[theirs] for ours, theirs in CANDIDATE_FIELDS.items()}
-        key = building_key(fields["province"], fields["road"], fields["main_no"], fields["sub_no"])
-        return F.struct(*(value.alias(name) for name, value in fields.items()), key.alias("candidate_key"))
 
-    return F.transform(F.coalesce(parsed["reply"]["results"]["juso"], one_by_one), renamed)
+def candidate_key(candidate: Column) -> Column:
+    """The key that a candidate is compared by; null if the candidate is incomplete."""
+    return building_key(candidate["province"], candidate["road"], candidate["main_no"], candidate["sub_no"])

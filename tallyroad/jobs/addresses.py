@@ -151,4 +151,5 @@ def settle_by_retrying(book: DataFrame, responses: DataFrame, store: Store) -> N
         release.clear(SETTLED_RETRIES)
         release.clear(UNSETTLED_RETRIES)
         counts = release.split(tried, is_decided(), SETTLED_RETRIES, UNSETTLED_RETRIES, settled=is_decided())
-    log.info("%d of %d addresses settled; the rest are in %s", counts["settled"], counts["rows"], UNSETTLED_RETRIES.name)
+    unsettled = counts["rows"] - counts["settled"]
+    log.info("%d addresses settled; the other %d are in %s", counts["settled"], unsettled, UNSETTLED_RETRIES.name)

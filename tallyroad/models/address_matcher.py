@@ -17,8 +17,8 @@ from tallyroad.functions.money import or_zero
 from tallyroad.functions.text import edit_patterns, empty_to_null
 from tallyroad.models.logistic import WEIGHT_COLUMNS, fit_weights, probability
 from tallyroad.models.quality import report_quality
-from tallyroad.operators.address.gazetteer import building_codes, keyed_buildings
-from tallyroad.operators.address.typed import DELIVERY, STREET
+from tallyroad.operators.address.gazetteer import building_codes, column_conflicts, keyed_buildings
+from tallyroad.operators.address.typed import DELIVERY
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ranking import first_per_key
 from tallyroad.sources.scratch import materialize
@@ -51,16 +51,8 @@ _PLACE = r"(?<!\S)(?:(\S+) )?(\S+[로길]) ([0-9]+)(?:-([0-9]+))?"
 
 def matcher_examples(delivery: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The delivery rows whose general text misses while their street text gives the ``true_code``."""
-    both = delivery.where(DELIVERY.is_eligible & STREET.is_eligible).select(
-        *DELIVERY.keys,
-        "addr",
-        "saved_at",
-        address.lookup_key(DELIVERY.text).alias("addr_key"),
-        address.lookup_key(STREET.text).alias("street_key"),
-    )
-    missing = lookup_join(both, building_codes(gazetteer, "addr_key", "addr_code"), ["addr_key"], "left_anti")
-    known = lookup_join(missing, building_codes(gazetteer, "street_key", "true_code"), ["street_key"], costly=True)
-    return known.drop("addr_key", "street_key")
+    blocked = column_conflicts(delivery, gazetteer, "addr", "saved_at").where(F.col("kind") == "blocked_match")
+    return blocked.select(*DELIVERY.keys, "addr", "saved_at", F.col("street_code").alias("true_code"))
 
 
 def fit_matcher(examples: DataFrame, gazetteer: DataFrame, store: Store) -> None:
@@ -143,11 +135,9 @@ def _clues(kinds: Mapping[str, Sequence[str]], *scope: str) -> Column:
     def of_kind(kind: str, parts: Sequence[str]) -> Column:
         exact = [name for name in parts if name != "near_road"]
         variants = edit_patterns("road") if "near_road" in parts else F.lit([""])
-        hashed = F.transform(
-            variants,
-            lambda variant: F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), variant, *exact, *scope).alias("clue")),
-        )
-        return F.when(F.concat("road", *exact).isNotNull(), hashed).otherwise(F.array())
+        hashed = F.transform(variants, lambda variant: F.xxhash64(F.lit(kind), variant, *exact, *scope))
+        tagged = F.transform(hashed, lambda clue: F.struct(F.lit(kind).alias("kind"), clue.alias("clue")))
+        return F.when(F.concat("road", *exact).isNotNull(), tagged).otherwise(F.array())
 
     return F.concat(*(of_kind(kind, parts) for kind, parts in kinds.items()))
 

@@ -23,6 +23,7 @@ ADDRESS_MISS = RiskModel(
 def describe_texts(normalized: DataFrame) -> DataFrame:
     """Add the model's traits and measures to normalised addresses. All come from the text alone."""
     number = address.road_number("road_part")
+    respaced = address.road_part(address.clean_hyphens(address.respace("addr")))
     return normalized.withColumns(
         {
             "whole_key": F.array("lookup_key"),
@@ -30,14 +31,14 @@ def describe_texts(normalized: DataFrame) -> DataFrame:
             "typed_road": F.array(address.road_name("road_part")),
             "number_shape": F.array(F.regexp_replace(F.regexp_replace(number, "[^0-9-]", "x"), "[0-9]", "9")),
             "log_number": F.log1p(or_zero(address.main_number(F.substring_index(number, "-", 1)))),
-            "spaced_oddly": ~F.equal_null("road_part", address.road_part(address.clean_hyphens(address.respace("addr")))),
+            "spaced_oddly": ~F.equal_null("road_part", respaced),
         }
     )
 
 
 def miss_examples(eligible: DataFrame, lookup: Lookup) -> DataFrame:
     """The described addresses whose lookup is decided, with whether they ``missed``."""
-    decided = describe_texts(lookup.resolve(eligible).where(is_decided()))
+    decided = describe_texts(lookup.precomputed().resolve(eligible).where(is_decided()))
     return decided.select(
         *ADDRESS_MISS.keys,
         *ADDRESS_MISS.traits,

@@ -20,6 +20,7 @@ from tallyroad.functions.text import empty_to_null
 from tallyroad.models.quality import report_quality
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ranking import first_per_key
+from tallyroad.operators.rows import with_computed_once
 from tallyroad.sources.schemas import small_table
 from tallyroad.sources.scratch import materialize, materialize_counted
 from tallyroad.sources.store import Snapshot, Store, Table
@@ -38,13 +39,14 @@ def split_words(texts: DataFrame) -> DataFrame:
     """Add the ``words`` of ``addr`` and their ``shapes``.
 
     A shape keeps the last syllable of each Hangul run, which carries the meaning, and blurs the
-    rest: ``가람로31길`` becomes ``가로9길``.
+    rest: ``가람로31길`` becomes ``가로9길``. Very many texts have the same shapes, and the tagger is
+    trained on, and applied to, each sequence of shapes only once.
     """
     blurred = F.col("repaired")
     for pattern, stand_in in (("[0-9]+", "9"), ("[A-Za-z]+", "a"), ("[가-힣]+([가-힣])", "가$1")):
         blurred = F.regexp_replace(blurred, pattern, stand_in)
-    repaired = texts.withColumn("repaired", clean_hyphens(respace("addr")))
-    return repaired.select(*texts.columns, F.split("repaired", " ").alias("words"), F.split(blurred, " ").alias("shapes"))
+    repaired = with_computed_once(texts, repaired=clean_hyphens(respace("addr")))
+    return repaired.select(*texts.columns, F.split("repaired", " ").alias("words"), blurred.alias("shapes"))
 
 
 def label_by_gazetteer(worded: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -99,17 +101,20 @@ def fit_tagger(labelled: DataFrame, store: Store) -> None:
 def tag_parts(worded: DataFrame, store: Store) -> DataFrame:
     """Each text's words gathered by part, its official province, and the ``confidence`` of the least sure word."""
     stored = store.snapshot()
-    tagged = _tag(_contexts(worded), stored, store)
-    texts = tagged.groupBy(*_TEXT).agg(
-        F.sort_array(F.collect_list(F.struct("at", "word", "part"))).alias("tagged"),
-        F.min("confidence").alias("confidence"),
+    taggings = (
+        _tag(_contexts(worded.select("shapes").distinct()), stored, store)
+        .groupBy("shapes")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("at", "part")))["part"].alias("parts"),
+            F.min("confidence").alias("confidence"),
+        )
     )
 
     def words_of(part: str) -> Column:
-        chosen = F.filter("tagged", lambda word: word["part"] == PARTS.index(part))
-        return empty_to_null(F.array_join(chosen["word"], " ")).alias(part)
+        chosen = F.filter("words", lambda _, at: F.get("parts", at) == PARTS.index(part))
+        return empty_to_null(F.array_join(chosen, " ")).alias(part)
 
-    parts = texts.select(*_TEXT, *map(words_of, PARTS), "confidence")
+    parts = lookup_join(worded, materialize(taggings), ["shapes"]).select(*_TEXT, *map(words_of, PARTS), "confidence")
     named = lookup_join(parts, stored.read(PROVINCE_NAMES), ["province"], "left", costly=True)
     return named.select(*_TEXT, *PARTS, "official_province", "confidence")
 
@@ -122,15 +127,17 @@ def validate_tagger(held_out: DataFrame, store: Store) -> None:
     report_quality(store, NAME, summary.first().asDict())
 
 
-def _contexts(worded: DataFrame) -> DataFrame:
+def _contexts(shaped: DataFrame) -> DataFrame:
     """One row per word, with its place and the shapes around it. Words far into a text share a place."""
-    around = {name: F.coalesce(F.get("shapes", F.col("at") + step), F.lit(" ")) for name, step in _NEIGHBOURS.items()}
-    words = worded.select("*", F.posexplode("words").alias("at", "word"))
+    around = {name: F.coalesce(F.get("listed", F.col("at") + step), F.lit(" ")) for name, step in _NEIGHBOURS.items()}
+    words = shaped.withColumn("listed", F.split("shapes", " ")).select("*", F.posexplode("listed").alias("at", "shape"))
     return words.withColumns({"place": F.least("at", F.lit(6)).cast("string"), **around})
 
 
 def _labelled_contexts(labelled: DataFrame) -> DataFrame:
-    return _contexts(labelled).groupBy(*_FEATURES, F.get("labels", "at").cast("double").alias("label")).count()
+    words = _contexts(labelled.groupBy("shapes", "labels").count())
+    label = F.get("labels", "at").cast("double").alias("label")
+    return words.groupBy(*_FEATURES, label).agg(F.sum("count").alias("count"))
 
 
 def _tag(contexts: DataFrame, stored: Snapshot, store: Store) -> DataFrame:

@@ -48,7 +48,10 @@ def monthly_series(usage: DataFrame, month: str) -> DataFrame:
     ages = F.sequence(F.lit(1), F.lit(_LOOKBACK + _TRIAL_MONTHS))
     return (
         monthly.groupBy("employee_cd")
-        .agg(F.map_from_entries(F.collect_list(F.struct("age", "amount"))).alias("amounts"), F.max("age").alias("tenure"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("age", "amount"))).alias("amounts"),
+            F.max("age").alias("tenure"),
+        )
         .where(F.col("tenure") > 0)
         .select(
             "employee_cd",

@@ -33,9 +33,11 @@ def recommend(purchases: DataFrame, store: Store, count: int = 10, tastes: int =
     owned = materialize(purchases.select(*_PAIR).distinct())
     owners, buyers = materialize_counted(owned.groupBy("employee_cd").agg(F.count(F.lit(1)).alias("owns")))
     articles = owned.groupBy("goods_id").agg(F.count(F.lit(1)).alias("buyers"))
-    members = materialize(owners.join(_tastes(owned, articles, buyers, tastes), "employee_cd", "left").fillna({"taste": _NO_TASTE}))
+    clustered = owners.join(_tastes(owned, articles, buyers, tastes), "employee_cd", "left")
+    members = materialize(clustered.fillna({"taste": _NO_TASTE}))
 
-    lists = members.select("employee_cd", "owns", F.posexplode(F.array("taste", F.lit(_NO_TASTE))).alias("list", "taste"))
+    both_lists = F.posexplode(F.array("taste", F.lit(_NO_TASTE))).alias("list", "taste")
+    lists = members.select("employee_cd", "owns", both_lists)
     wanted = lists.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owns") + count)))
     offers = lookup_join(wanted, _rankings(owned, members, articles, tastes), ["taste", "rank"])
     best = top_per_group(offers.join(owned, _PAIR, "left_anti"), ["employee_cd", "list"], ["rank"], count)

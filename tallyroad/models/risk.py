@@ -17,6 +17,7 @@ from tallyroad.sources.scratch import materialize
 from tallyroad.sources.store import Store, Table
 
 _FOLDS = 5
+_FIXED_POINT = 1e9
 _EVERY_ROW = "(every row)"
 
 
@@ -100,11 +101,12 @@ class RiskModel:
         (base,) = overall.first() or (0.5,)
         rows, positives = (or_zero(total(c)) - or_zero(F.get(c, F.col("fold"))) for c in ("rows", "positives"))
         lift = F.log((positives / base + self.prior_rows) / ((rows - positives) / (1 - base) + self.prior_rows))
+        # Whole numbers add up alike in any order, so equal rows get exactly equal risks.
         judged = lookup_join(values, records, ["trait", "value"], "left").withColumns(
-            {"lift": lift, "novelty": 1 / F.sqrt(rows + 1)}
+            {"lift": (lift * _FIXED_POINT).cast("long"), "novelty": (_FIXED_POINT / F.sqrt(rows + 1)).cast("long")}
         )
         features = {
-            f"{trait}_{kind}": or_zero(F.sum(F.when(F.col("trait") == trait, F.col(kind).cast("decimal(12,8)"))))
+            f"{trait}_{kind}": F.sum(F.when(F.col("trait") == trait, F.col(kind)).otherwise(0)) / _FIXED_POINT
             for trait in self.traits
             for kind in ("lift", "novelty")
         }

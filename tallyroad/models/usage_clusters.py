@@ -57,4 +57,5 @@ def _mean_profiles(counts: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("count") / F.col("row_count")).alias("shares"))
     )
     sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
-    return lookup_join(shares, sizes, ["cluster_id"], costly=True).withColumn("mean_share", F.col("shares") / F.col("members"))
+    sized = lookup_join(shares, sizes, ["cluster_id"], costly=True)
+    return sized.withColumn("mean_share", F.col("shares") / F.col("members"))

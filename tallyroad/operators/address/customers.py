@@ -14,6 +14,7 @@ from tallyroad.operators.components import connected_components
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ordered import running_max, running_min, running_sum, scan_slices, slice_in_order
 from tallyroad.operators.ranking import top_per_group
+from tallyroad.operators.rows import with_computed_once
 from tallyroad.sources.scratch import materialize
 
 
@@ -79,7 +80,8 @@ def households(customers: DataFrame, deliveries: DataFrame, largest_home: int =
     Every customer gets a row; a household is named after its lowest customer id.
     """
     door = ["lookup_key", "unit"]
-    residents = materialize(deliveries.select("customer_id", "lookup_key", unit("addr").alias("unit")).dropna().distinct())
+    with_door = with_computed_once(deliveries, unit=unit("addr")).select("customer_id", *door)
+    residents = materialize(with_door.dropna().distinct())
     homes = (
         residents.groupBy(*door)
         .agg(F.min("customer_id").alias("a"), F.count(F.lit(1)).alias("residents"))

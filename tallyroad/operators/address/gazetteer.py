@@ -10,6 +10,7 @@ from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, is_decid
 from tallyroad.operators.address.typed import DELIVERY, STREET, addresses_per_key
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ranking import first_per_key
+from tallyroad.operators.rows import with_computed_once
 
 BUILDING_FIELDS = tuple(name for name in CANDIDATE_FIELDS if name != "building_code")
 
@@ -122,19 +123,18 @@ def reported_buildings(responses: DataFrame) -> DataFrame:
     return newest.select("building_code", *BUILDING_FIELDS)
 
 
-def column_conflicts(delivery: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The delivery rows whose two texts have different keys.
+def column_conflicts(delivery: DataFrame, gazetteer: DataFrame, *also: str) -> DataFrame:
+    """The delivery rows whose two texts have different keys, with any columns named in ``also``.
 
     A ``blocked_match`` is the costly kind: the general text is preferred and misses, although the
     street text would match.
     """
-    differing = (
-        delivery.where(DELIVERY.is_eligible & STREET.is_eligible)
-        .select(
-            *DELIVERY.keys, lookup_key(DELIVERY.text).alias("addr_key"), lookup_key(STREET.text).alias("street_key")
-        )
-        .where(F.col("addr_key") != F.col("street_key"))
-    )
+    keyed = with_computed_once(
+        delivery.where(DELIVERY.is_eligible & STREET.is_eligible & (F.col(DELIVERY.text) != F.col(STREET.text))),
+        addr_key=lookup_key(DELIVERY.text),
+        street_key=lookup_key(STREET.text),
+    ).select(*DELIVERY.keys, *also, "addr_key", "street_key")
+    differing = keyed.where(F.col("addr_key") != F.col("street_key"))
     general = lookup_join(differing, building_codes(gazetteer, "addr_key", "addr_code"), ["addr_key"], "left")
     street_codes = building_codes(gazetteer, "street_key", "street_code")
     both = lookup_join(general, street_codes, ["street_key"], "left", costly=True)
@@ -145,4 +145,4 @@ def column_conflicts(delivery: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .when(general_hit, "street_misses")
         .otherwise("both_miss")
     )
-    return both.select(*DELIVERY.keys, "addr_key", "street_key", "addr_code", "street_code", kind.alias("kind"))
+    return both.select(*DELIVERY.keys, "addr_key", "street_key", "addr_code", "street_code", kind.alias("kind"), *also)

@@ -1,35 +1,52 @@
 """One interface to the two authorities on addresses: the search service's replies and the gazetteer."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroad.operators.address.gazetteer import best_buildings
+from tallyroad.operators.address.gazetteer import keyed_buildings, preference
 from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, NO_RESULT, UNASKED, verdicts
-from tallyroad.operators.joins import lookup_join
+from tallyroad.operators.joins import lookup_join, prefilter
+from tallyroad.operators.ranking import first_per_key
 from tallyroad.sources.scratch import materialize
 
 
+def _best_building(buildings: DataFrame) -> DataFrame:
+    best = first_per_key(buildings, ["lookup_key"], [preference()])
+    return best.select("lookup_key", F.lit(MATCHED).alias("outcome"), *MATCH_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """One answer per lookup key, worked out once and shared by all jobs and batches that use it."""
+    """Records with a lookup key, and the way to ``decide`` on one answer per key if that is still to do."""
 
-    answers: DataFrame
+    records: DataFrame
+    decide: Callable[[DataFrame], DataFrame] | None
     outcome_if_absent: str
 
     @classmethod
     def from_replies(cls, responses: DataFrame, earliest: bool = False) -> "Lookup":
         """Answer from each key's latest or earliest reply. A key without one stays undecided."""
-        return cls(materialize(verdicts(responses, earliest)), UNASKED)
+        return cls(responses, partial(verdicts, earliest=earliest), UNASKED)
 
     @classmethod
     def from_gazetteer(cls, gazetteer: DataFrame) -> "Lookup":
         """Answer with each key's best building. A key without one is a miss."""
-        best = best_buildings(gazetteer).select("lookup_key", F.lit(MATCHED).alias("outcome"), *MATCH_COLUMNS)
-        return cls(materialize(best), NO_RESULT)
+        return cls(keyed_buildings(gazetteer), _best_building, NO_RESULT)
+
+    def precomputed(self) -> "Lookup":
+        """Decide all keys now. That pays when several large jobs or many batches will use the answers."""
+        return replace(self, records=materialize(self.decide(self.records)), decide=None) if self.decide else self
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
-        """Add ``outcome``, official address, building code and postcode to every address."""
-        answered = lookup_join(addresses, self.answers, ["lookup_key"], "left")
-        return answered.fillna({"outcome": self.outcome_if_absent})
+        """Add ``outcome``, official address, building code and postcode to every address.
+
+        For a small backlog, only the records of its own keys are shuffled and parsed.
+        """
+        answers = self.records
+        if self.decide:
+            answers = self.decide(prefilter(answers, addresses.select("lookup_key")))
+        return lookup_join(addresses, answers, ["lookup_key"], "left").fillna({"outcome": self.outcome_if_absent})

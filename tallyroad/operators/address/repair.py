@@ -1,6 +1,6 @@
 """Second chances for addresses that an exact match skips or misses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.functions import address
@@ -11,6 +11,7 @@ from tallyroad.operators.components import connected_components
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ordered import as_of_join
 from tallyroad.operators.ranking import first_per_key
+from tallyroad.operators.rows import with_computed_once
 from tallyroad.operators.similarity import most_similar
 from tallyroad.sources.scratch import materialize
 
@@ -34,16 +35,13 @@ def unmatched_roads(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def respaced_matches(book: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The saved addresses that reach a building under a new key once their spacing is repaired."""
 
-    def key_if_eligible(text: str):
+    def key_if_eligible(text: str) -> Column:
         return F.when(address.is_road_address(text), address.lookup_key(text))
 
-    rekeyed = (
-        book.where(BOOK.is_active)
-        .withColumn("repaired", address.respace(BOOK.text))
-        .where(F.col("repaired") != F.col(BOOK.text))
-        .select(*BOOK.keys, key_if_eligible(BOOK.text).alias("old_key"), key_if_eligible("repaired").alias("new_key"))
-        .where(~F.equal_null("old_key", "new_key"))
-    )
+    repaired = with_computed_once(book.where(BOOK.is_active), repaired=address.respace(BOOK.text))
+    changed = repaired.where(F.col("repaired") != F.col(BOOK.text))
+    keyed = with_computed_once(changed, old_key=key_if_eligible(BOOK.text), new_key=key_if_eligible("repaired"))
+    rekeyed = keyed.select(*BOOK.keys, "old_key", "new_key").where(~F.equal_null("old_key", "new_key"))
     recovered = lookup_join(rekeyed, building_codes(gazetteer, "new_key", "new_code"), ["new_key"])
     old_codes = building_codes(gazetteer, "old_key", "old_code")
     compared = lookup_join(recovered, old_codes, ["old_key"], "left", costly=True)
@@ -53,8 +51,8 @@ def respaced_matches(book: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def one_slip_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For unmatched keys, every building with their province and number on a road one edit away."""
     pattern = F.explode(edit_patterns("road")).alias("pattern")
-    typed = unmatched_roads(addresses, gazetteer).select("*", pattern)
-    official = (
+    typed = materialize(unmatched_roads(addresses, gazetteer).select("*", pattern))
+    official = materialize(
         keyed_buildings(gazetteer)
         .select(
             F.col("lookup_key").alias("suggested_key"),
@@ -66,7 +64,7 @@ def one_slip_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFram
         .select("suggested_key", "province", "number", pattern)
     )
     suggested = (
-        lookup_join(typed, official, ["province", "number", "pattern"], costly=True)
+        lookup_join(typed, official, ["province", "number", "pattern"])
         .select("lookup_key", "suggested_key", "addresses")
         .distinct()
     )
@@ -74,6 +72,33 @@ def one_slip_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFram
     return coded.select("lookup_key", "suggested_key", "building_code", "addresses")
 
 
+def province_alias_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """For each typed province that is not an official one, the province that would make most addresses match.
+
+    An address votes if its road and number exist in exactly one province. The result extends the alias list.
+    """
+    buildings = keyed_buildings(gazetteer)
+    located = (
+        buildings.groupBy("road", address.building_number("main_no", "sub_no").alias("number"))
+        .agg(F.min("province").alias("suggested"), F.max("province").alias("last"))
+        .where(F.col("suggested") == F.col("last"))
+    )
+    votes = (
+        lookup_join(unmatched_roads(addresses, gazetteer), located, ["road", "number"], costly=True)
+        .groupBy("province", "suggested")
+        .agg(F.sum("addresses").alias("votes"))
+    )
+    return (
+        votes.join(buildings.select("province").distinct(), "province", "left_anti")
+        .groupBy(F.col("province").alias("typed_province"))
+        .agg(
+            F.min(F.struct(-F.col("votes"), "suggested"))["suggested"].alias("suggested_province"),
+            F.max("votes").alias("votes"),
+            F.sum("votes").alias("all_votes"),
+        )
+    )
+
+
 def nearest_numbers(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For unmatched keys, the building on the same road with the nearest number; ties go to the lower."""
     road = ["province", "road"]
@@ -90,7 +115,7 @@ def nearest_numbers(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
         probe_id="lookup_key",
     )
 
-    def option(side: str):
+    def option(side: str) -> Column:
         house = F.col(side)
         distance = F.abs(house["main"] - F.col("main"))
         return F.when(house.isNotNull(), F.struct(distance.alias("distance"), house.alias("house")))
@@ -114,11 +139,8 @@ def convert_lot_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataF
 
     A delivery row with a lot in one column and a matching road address in the other is one vote.
     """
-    both_forms = (
-        delivery.where(STREET.is_eligible)
-        .select(address.lot_key(DELIVERY.text).alias("lot_key"), address.lookup_key(STREET.text).alias("lookup_key"))
-        .where(F.col("lot_key").isNotNull())
-    )
+    with_lot = with_computed_once(delivery.where(STREET.is_eligible), lot_key=address.lot_key(DELIVERY.text))
+    both_forms = with_computed_once(with_lot.dropna(subset=["lot_key"]), lookup_key=address.lookup_key(STREET.text))
     votes = addresses_per_key(both_forms, "lot_key").withColumnRenamed("addresses", "votes")
     codes = building_codes(gazetteer, "lookup_key", "building_code")
     elected = (
@@ -130,11 +152,8 @@ def convert_lot_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataF
             F.sum("votes").alias("all_votes"),
         )
     )
-    lots = (
-        book.where(BOOK.is_active & ~address.is_road_address(BOOK.text))
-        .select(*BOOK.keys, address.lot_key(BOOK.text).alias("lot_key"))
-        .where(F.col("lot_key").isNotNull())
-    )
+    skipped = book.where(BOOK.is_active & ~address.is_road_address(BOOK.text))
+    lots = with_computed_once(skipped, lot_key=address.lot_key(BOOK.text)).select(*BOOK.keys, "lot_key").dropna()
     converted = lookup_join(lots, materialize(elected), ["lot_key"], "left").fillna(0, ["votes", "all_votes"])
     return converted.select(*BOOK.keys, "lot_key", "building_code", "votes", "all_votes")
 
@@ -180,4 +199,4 @@ def _spelling_links(spellings: DataFrame) -> DataFrame:
         F.explode(edit_patterns("road")).alias("pattern"),
     )
     hubs = patterned.where(~F.col("known")).groupBy(*bucket).agg(F.min("node").alias("hub"))
-    return lookup_join(patterned, hubs, bucket).select("node", "hub").toDF("a", "b")
+    return lookup_join(patterned, materialize(hubs), bucket).select("node", "hub").toDF("a", "b")

@@ -1,14 +1,18 @@
 """Reading and judging the logged replies of the address search service."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroad.functions.address import building_key
 from tallyroad.functions.money import or_zero
-from tallyroad.functions.replies import candidate_list, parse_body, search_request
+from tallyroad.functions.replies import candidate_key, candidate_list, parse_body, results_in, search_request
 from tallyroad.functions.text import empty_to_null
 from tallyroad.operators.address.typed import addresses_per_key
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ranking import first_per_key
+from tallyroad.operators.rows import with_computed_once
 from tallyroad.sources.scratch import materialize
 
 MATCHED = "matched"
@@ -20,14 +24,21 @@ UNASKED = "unasked"
 MATCH_COLUMNS = ("road_addr", "building_code", "zip_code")
 
 
+@cache
 def is_decided() -> Column:
     """Whether a row's outcome is a hit or a miss, as opposed to an error or no reply at all."""
     return F.col("outcome").isin(MATCHED, NO_RESULT, NO_EXACT_MATCH)
 
 
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters cannot get their own copy of it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+@cache
+def _body_fields() -> dict[str, Column]:
+    results = results_in(F.col("_parsed"))
+    count = results["common"]["totalCount"]
+    return {
+        "total_count": F.when(count.rlike(r"\A[0-9]+\z"), count),
+        "error_code": results["common"]["errorCode"],
+        "candidates": candidate_list(results, "body"),
+    }
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -35,70 +46,67 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Each is null where the body lacks it or is not valid JSON. No body can fail the job.
     """
-    parsed = F.col("_parsed")
-    common = F.when(parsed["complete"], parsed["reply"]["results"]["common"])
-    return (
-        _with_computed_once(responses, "_parsed", parse_body("body"))
-        .withColumns(
-            {
-                "total_count": F.when(common["totalCount"].rlike(r"\A[0-9]+\z"), common["totalCount"]),
-                "error_code": common["errorCode"],
-                "candidates": F.when(parsed["complete"], candidate_list(parsed, "body")),
-            }
-        )
-        .drop("_parsed")
-    )
+    return with_computed_once(responses, _parsed=parse_body("body")).withColumns(_body_fields()).drop("_parsed")
 
 
 def response_candidates(responses: DataFrame) -> DataFrame:
-    """One row per listed building, with its ``pos`` in the reply counted from 0."""
+    """One row per listed building, with its ``candidate_key`` and its ``pos`` in the reply from 0."""
+    # With a plain explode, Spark would test each list for emptiness first, and so build it twice.
     listed = parse_responses(responses).select(
-        "response_id", "fetched_at", F.posexplode("candidates").alias("pos", "candidate")
+        "response_id", "fetched_at", F.posexplode_outer("candidates").alias("pos", "candidate")
     )
-    return listed.select("response_id", "fetched_at", "pos", "candidate.*")
+    flat = listed.where(F.col("pos").isNotNull()).select("response_id", "fetched_at", "pos", "candidate.*")
+    return flat.withColumn("candidate_key", building_key())
+
+
+@cache
+def _deciding_position() -> Column:
+    decisive = F.transform("candidates", lambda one: F.coalesce(candidate_key(one) == F.col("lookup_key"), F.lit(True)))
+    return (F.array_position(decisive, True) - 1).cast("int")
 
 
 def with_deciding_candidate(parsed: DataFrame) -> DataFrame:
-    """Add the first candidate that has the requested key or is too incomplete to have any.
+    """Add the first candidate that has the requested key or is too incomplete to have any, and its ``pos``.
 
     An incomplete candidate ends the search as well, because it may have been the right building.
+    ``pos`` is -1 if no candidate decides, and null if there is no list.
     """
-    numbered = F.transform("candidates", lambda candidate, pos: candidate.withField("pos", pos))
-    decisive = F.filter(
-        numbered, lambda candidate: F.coalesce(candidate["candidate_key"] == F.col("lookup_key"), F.lit(True))
-    )
-    return _with_computed_once(parsed, "deciding", F.get(decisive, 0))
+    return with_computed_once(parsed, pos=_deciding_position()).withColumn("deciding", F.get("candidates", "pos"))
 
 
-def classify(responses: DataFrame) -> DataFrame:
-    """Add each reply's ``outcome``, the matched building, and whether the service ``refused``.
-
-    A refusal that reports a count of zero is a ``no_result`` like any other; ``refused`` tells it apart.
-    """
-    count, deciding = F.col("total_count"), F.col("deciding")
+@cache
+def _judgement() -> list[Column]:
+    count, pos, deciding = F.col("total_count"), F.col("pos"), F.col("deciding")
     outcome = (
         F.when(count.isNull(), ERROR)
         .when(count.rlike(r"\A0+\z"), NO_RESULT)
-        .when(F.col("candidates").isNull(), ERROR)
-        .when(deciding.isNull(), NO_EXACT_MATCH)
-        .when(deciding["candidate_key"].isNull(), ERROR)
+        .when(pos < 0, NO_EXACT_MATCH)
+        .when(candidate_key(deciding).isNull(), ERROR)
         .otherwise(MATCHED)
     )
-    judged = with_deciding_candidate(parse_responses(responses)).withColumn("outcome", outcome)
-    return judged.select(
-        *responses.columns,
-        "outcome",
-        *(F.when(F.col("outcome") == MATCHED, empty_to_null(deciding[n])).alias(n) for n in MATCH_COLUMNS),
+    return [
+        outcome.alias("outcome"),
+        *(F.when(outcome == MATCHED, empty_to_null(deciding[name])).alias(name) for name in MATCH_COLUMNS),
         F.coalesce(F.col("error_code") != "0", F.lit(False)).alias("refused"),
-    )
+    ]
+
+
+def classify(responses: DataFrame) -> DataFrame:
+    """Add each reply's ``outcome``, the matched building, and whether the service ``refused``.
+
+    A refusal that reports a count of zero is a ``no_result`` like any other; ``refused`` tells it apart.
+    """
+    return with_deciding_candidate(parse_responses(responses)).select(*responses.columns, *_judgement())
 
 
 def verdicts(responses: DataFrame, earliest: bool = False) -> DataFrame:
-    """One row per lookup key: the outcome and building of its latest reply, or of its earliest."""
+    """One row per lookup key: the outcome and building of its latest reply, or of its earliest.
+
+    Parsing a body costs far more than moving it, so the reply is chosen first.
+    """
     direction = F.asc if earliest else F.desc
-    order = [direction("fetched_at"), direction("response_id")]
-    chosen = first_per_key(classify(responses).drop("body"), ["lookup_key"], order)
-    return chosen.select("lookup_key", "outcome", *MATCH_COLUMNS)
+    chosen = first_per_key(responses, ["lookup_key"], [direction("fetched_at"), direction("response_id")])
+    return classify(chosen).select("lookup_key", "outcome", *MATCH_COLUMNS)
 
 
 def search_requests(addresses: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyroad.functions import address
 from tallyroad.operators.ordered import running_sum, scan_in_order
+from tallyroad.operators.rows import with_computed_once
 
 PAGE_SIZE = 1000
 
@@ -42,13 +43,10 @@ def eligible_addresses(
     rows: DataFrame, source: AddressSource, aliases: Mapping[str, str] = address.PROVINCE_ALIASES
 ) -> DataFrame:
     """The rows of one source that the jobs take, with the raw text in ``addr`` and its ``lookup_key``."""
-    return rows.where(source.is_eligible).select(
-        *source.keys,
-        F.lit(source.name).alias("source"),
-        F.col(source.text).alias("addr"),
-        address.lookup_key(source.text, aliases).alias("lookup_key"),
-        "saved_at",
+    taken = rows.where(source.is_eligible).select(
+        *source.keys, F.lit(source.name).alias("source"), F.col(source.text).alias("addr"), "saved_at"
     )
+    return with_computed_once(taken, lookup_key=address.lookup_key("addr", aliases))
 
 
 def preferred_delivery_addresses(delivery: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def preferred_delivery_addresses(delivery: DataFrame) -> DataFrame:
         F.when(general, F.col(DELIVERY.text)).otherwise(F.col(STREET.text)).alias("addr"),
         "saved_at",
     )
-    return chosen.withColumn("lookup_key", address.lookup_key("addr"))
+    return with_computed_once(chosen, lookup_key=address.lookup_key("addr"))
 
 
 def typed_addresses(book: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -85,13 +83,10 @@ def typed_addresses(book: DataFrame, delivery: DataFrame) -> DataFrame:
 def normalize(typed: DataFrame, aliases: Mapping[str, str] = address.PROVINCE_ALIASES) -> DataFrame:
     """Add ``eligible``, ``province``, ``road_part`` and ``lookup_key`` to :func:`typed_addresses`."""
     cleaned = address.clean_hyphens("addr")
-    return typed.withColumns(
-        {
-            "eligible": F.coalesce(F.col("active") & address.is_road_address("addr"), F.lit(False)),
-            "province": address.province(cleaned, aliases),
-            "road_part": address.road_part(cleaned),
-            "lookup_key": address.lookup_key("addr", aliases),
-        }
+    return (
+        with_computed_once(typed, province=address.province(cleaned, aliases), road_part=address.road_part(cleaned))
+        .withColumn("eligible", F.coalesce(F.col("active") & address.is_road_address("addr"), F.lit(False)))
+        .withColumn("lookup_key", address.key_of_parts("province", "road_part", cleaned))
     )
 
 

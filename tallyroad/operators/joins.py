@@ -11,6 +11,7 @@ _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 8
 _MOST_SALTED_KEYS = 200
+_SALTS_PER_PARTITION = 8
 
 
 def lookup_join(
@@ -39,7 +40,7 @@ def lookup_join(
     if not hot:
         return facts.join(dimension, on, how)
 
-    is_hot, ways = fingerprint.isin(hot), _shuffle_partitions(facts)
+    is_hot, ways = fingerprint.isin(hot), shuffle_partitions(facts) * _SALTS_PER_PARTITION
     # A retried task must salt its rows as before, so the salt comes from ids and not from chance.
     ids = [name for name, kind in facts.dtypes if kind == "bigint"]
     salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(ways))).otherwise(0)
@@ -48,13 +49,19 @@ def lookup_join(
     return salted.join(dimension.withColumn(_SALT, every_salt), [*on, _SALT], how).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows with none of the keys, ahead of a join that would, if that takes no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark works out from the rows' files is within the broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -67,5 +74,5 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     sampled = rows.sample(_SAMPLE_FRACTION, seed=0).select(value.alias("value"))
     largest = sampled.rollup("value").count().orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS + 1)
     counts = dict(largest.collect())
-    least = max(_MIN_SAMPLED_ROWS, counts.pop(None, 0) / _shuffle_partitions(rows) / 2)
+    least = max(_MIN_SAMPLED_ROWS, counts.pop(None, 0) / shuffle_partitions(rows) / 2)
     return [value for value, count in counts.items() if count >= least]

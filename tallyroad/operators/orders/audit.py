@@ -71,7 +71,9 @@ def integrity_violations(orders: Orders, employee: DataFrame) -> DataFrame:
 def integrity_summary(orders: Orders, violations: DataFrame) -> DataFrame:
     """One row per check: the rows ``checked`` and the ``violations`` among them, which may be none."""
     sizes = (
-        getattr(orders, table).agg(F.count(F.lit(1)).alias("checked")).withColumn("check_name", F.explode(F.lit(list(names))))
+        getattr(orders, table)
+        .agg(F.count(F.lit(1)).alias("checked"))
+        .withColumn("check_name", F.explode(F.lit(list(names))))
         for table, names in CHECKS.items()
     )
     counts = violations.groupBy("check_name").agg(F.sum("times").alias("violations"))

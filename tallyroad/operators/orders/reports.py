@@ -1,17 +1,11 @@
-"""Reports on orders: the accounting statement, claims per article, bulk buying and bundles."""
+"""Reports on orders: the accounting statement, claims by article and by age, and bulk buying."""
 
-import math
-from fractions import Fraction
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyroad.functions.dates import month_label
+from tallyroad.functions.dates import month_label, month_start, months_apart
 from tallyroad.functions.money import TOTAL, discount_amount, net_quantity, or_zero
-from tallyroad.operators.joins import lookup_join
-from tallyroad.operators.orders.ledger import attach_claims, live_lines, staff_lines
-from tallyroad.sources.scratch import materialize, materialize_counted
+from tallyroad.operators.orders.ledger import attach_claims, employee_orders, staff_lines
 
 
 def segment_statement(ledger: DataFrame) -> DataFrame:
@@ -43,6 +37,25 @@ def claim_rates(lines: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+def claim_aging(headers: DataFrame, claims: DataFrame) -> DataFrame:
+    """The claims on each month's staff orders, by how many calendar months later they were made.
+
+    ``claimed_so_far`` shows for how long a month's ledger totals keep moving after it is settled.
+    """
+    per_order = claims.groupBy("order_id", month_start("claimed_at").alias("claimed_in")).agg(
+        F.count(F.lit(1)).alias("claim_rows"), F.sum("paid_price").alias("claimed_amount")
+    )
+    delay = months_apart("used_at", "claimed_in").alias("months_later")
+    return (
+        per_order.join(employee_orders(headers).dropna(subset=["used_at"]), "order_id")
+        .groupBy(month_label("used_at").alias("order_month"), delay)
+        .agg(F.sum("claim_rows").alias("claim_rows"), or_zero(F.sum("claimed_amount")).alias("claimed_amount"))
+        .withColumn(
+            "claimed_so_far", F.sum("claimed_amount").over(Window.partitionBy("order_month").orderBy("months_later"))
+        )
+    )
+
+
 def staff_purchases(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Who bought how many of which article when: the live, dated staff lines that name an article."""
     bought = staff_lines(headers.dropna(subset=["used_at"]), lines.dropna(subset=["goods_id"]))
@@ -72,33 +85,3 @@ def peak_quantities(purchases: DataFrame, days: int = 30) -> DataFrame:
 def bulk_buyers(purchases: DataFrame, threshold: int = 30, days: int = 30) -> DataFrame:
     """The employees who bought so much of one article within ``days`` that resale is likely."""
     return peak_quantities(purchases, days).where(F.col("peak_qty") >= threshold)
-
-
-def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(5, 10_000)) -> DataFrame:
-    """All sets of two or more articles that enough orders hold together, by parallel FP-growth.
-
-    Rare articles are removed before baskets are formed. That loses no set, and bounds even the
-    largest order's basket by the number of frequent articles.
-    """
-    items = materialize(live_lines(lines).select("order_id", "goods_id").dropna().distinct())
-    orders = items.select("order_id").distinct().count()
-    needed = max(min_orders, math.ceil(orders * min_share))
-    frequent = items.groupBy("goods_id").count().where(F.col("count") >= needed).select("goods_id")
-    baskets, kept = materialize_counted(
-        lookup_join(items, materialize(frequent), ["goods_id"])
-        .groupBy("order_id")
-        .agg(F.collect_list("goods_id").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    if kept < needed:
-        found = baskets.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
-    else:
-        # FPGrowth rounds its share up to a count; half an order less keeps float error out of that.
-        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        found = FPGrowth(minSupport=(needed - 0.5) / kept, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("goods_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("support"),
-        F.try_divide("freq", F.lit(orders)).alias("share"),
-    )

@@ -17,6 +17,15 @@ def _equals(values: Mapping[str, object]) -> Column:
     return reduce(and_, (F.col(name) == F.lit(value) for name, value in values.items()))
 
 
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in a way that has them evaluated once per row.
+
+    Catalyst moves a filter below a projection by copying the expressions that it needs, and joins
+    bring null filters of their own. It cannot do that to the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def key_filter(rows: DataFrame, keys: Mapping[str, object]) -> DataFrame:
     """The rows with exactly these values. Values are bound as literals and reach the source."""
     return rows.where(_equals(keys))

@@ -3,7 +3,8 @@
 Similarity is the Jaccard index of two texts' character bigrams. With all bigrams ordered from rare
 to common, two texts that reach the threshold must share two bigrams near the start of both their
 lists, so an equi-join on such pairs misses nothing (Wang, Li and Feng, "Can we beat the prefix
-filtering?", SIGMOD 2012).
+filtering?", SIGMOD 2012). Most pairs that it finds are then ruled out by 64-bit digests of the two
+lists, which cannot differ in more bits than the lists differ in bigrams.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyroad.functions.text import bigrams
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ranking import first_per_key
+from tallyroad.operators.rows import with_computed_once
 from tallyroad.sources.scratch import materialize
 
 # Ends every list of bigrams, so that even texts with a single bigram have two entries to share.
@@ -31,24 +33,21 @@ def most_similar(probes: DataFrame, targets: DataFrame, threshold: float) -> Dat
     (longest,) = target_texts.agg(F.coalesce(F.max("size"), F.lit(0))).first()
     probe_texts = texts.where(~F.col("is_target") & (_least_shared("size", threshold) <= longest))
 
-    asking = _signatures(probe_texts, threshold).toDF("first", "second", "p_rest", "p_size", "probe")
+    asking = _signatures(probe_texts, threshold).toDF("first", "second", "p_rest", "p_size", "p_bits", "probe")
     # Targets that agree from a signature onward share equally much with any probe that they first
     # meet there, so the shortest of them wins. A long road thus keeps a few rows, not one per house.
-    offering = first_per_key(
-        _signatures(target_texts, threshold), ["first", "second", "rest"], ["size", "text"]
-    ).toDF("first", "second", "t_rest", "t_size", "target")
-
-    def jaccard(shared_after: Column) -> Column:
-        shared = shared_after + 1
-        return shared / (F.col("p_size") + F.col("t_size") - shared)
-
-    scored = (
-        lookup_join(asking, materialize(offering), ["first", "second"])
-        .where(jaccard(F.least(F.size("p_rest"), F.size("t_rest"))) >= threshold)
-        .select("probe", "target", jaccard(F.size(F.array_intersect("p_rest", "t_rest"))).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+    offering = first_per_key(_signatures(target_texts, threshold), ["first", "second", "rest"], ["size", "text"])
+    offering = offering.toDF("first", "second", "t_rest", "t_size", "t_bits", "target")
+
+    sizes = F.col("p_size") + F.col("t_size")
+    differing = F.bit_count(F.col("p_bits").bitwiseXOR(F.col("t_bits")))
+    at_most = F.least((sizes - differing) / 2, F.size("p_rest") + 1, F.size("t_rest") + 1)
+    met = lookup_join(asking, materialize(offering), ["first", "second"])
+    hopeful = met.where(at_most / (sizes - at_most) >= threshold)
+    scored = with_computed_once(hopeful, shared=F.size(F.array_intersect("p_rest", "t_rest")) + 1).select(
+        "probe", "target", (F.col("shared") / (sizes - F.col("shared"))).alias("similarity")
     )
-    return first_per_key(scored, ["probe"], [F.desc("similarity"), "target"])
+    return first_per_key(scored.where(F.col("similarity") >= threshold), ["probe"], [F.desc("similarity"), "target"])
 
 
 def _least_shared(size: str, threshold: float) -> Column:
@@ -78,6 +77,7 @@ def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
     last = F.col("size") - _least_shared("size", threshold) + 2
     return (
         texts.where(F.col("unknown") + 1 < last)
+        .withColumn("bits", F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, hash(gram)))"))
         .withColumn("i", F.explode(F.sequence(F.col("unknown") + 1, last - 1)))
         .withColumn("j", F.explode(F.sequence(F.col("i") + 1, last)))
         .select(
@@ -85,6 +85,7 @@ def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
             F.element_at("grams", F.col("j")).alias("second"),
             F.slice("grams", F.col("j") + 1, F.col("size")).alias("rest"),
             "size",
+            "bits",
             "text",
         )
     )

@@ -1,9 +1,9 @@
 """Where raw usage is faulty, and where the rollup drops it or counts it twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyroad.functions.dates import cutoff_start, month_label, month_start
+from tallyroad.functions.dates import cutoff_start, month_label, month_start, months_apart
 from tallyroad.functions.money import or_zero
 from tallyroad.functions.text import has_code
 from tallyroad.operators.joins import lookup_join
@@ -122,3 +122,14 @@ def missed_usage(usage: DataFrame, months_back: int = 1) -> DataFrame:
         .groupBy("employee_cd", month_label("used_at").alias("use_month"), "reason")
         .agg(*count_and_amount(), F.max("loaded_at").alias("last_loaded_at"))
     )
+
+
+def arrival_lag(usage: DataFrame) -> DataFrame:
+    """Each channel's usage by how many calendar months late it arrived; usage dated ahead counts as on time.
+
+    ``covered_share`` is the share of the channel's rows that a rollup reaching back that far picks up.
+    """
+    lag = F.greatest(months_apart("used_at", "loaded_at"), F.lit(0)).alias("months_late")
+    counted = usage.where(F.col("used_at").isNotNull()).groupBy("channel", lag).agg(*count_and_amount())
+    channel, rows = Window.partitionBy("channel"), F.sum("row_count")
+    return counted.withColumn("covered_share", rows.over(channel.orderBy("months_late")) / rows.over(channel))

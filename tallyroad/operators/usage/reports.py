@@ -1,6 +1,6 @@
 """Statements, rankings and outliers of staff discount use."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroad.functions.dates import label_start
@@ -20,7 +20,7 @@ def combined_discount(usage: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger.select(*columns, F.lit("ledger").alias("system"))
     )
 
-    def amount_in(system: str):
+    def amount_in(system: str) -> Column:
         return or_zero(F.sum(F.when(F.col("system") == system, F.col("amount")))).alias(f"{system}_amount")
 
     return (
@@ -114,7 +114,7 @@ def outliers(usage: DataFrame, spreads: int = 10) -> DataFrame:
         beyond=running_sum(F.col("count"), ahead=True, own_row=False),
     )
 
-    def quartile(nth: int):
+    def quartile(nth: int) -> Column:
         reached = F.col("up_to") * 4 >= (F.col("up_to") + or_zero("beyond")) * nth
         return F.min(F.when(reached, F.col("amount")))
 

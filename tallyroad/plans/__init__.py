@@ -4,3 +4,28 @@ A query that stands for a job runs that job on a temporary store, replaying earl
 job builds on them, and returns what is stored. Where plain SQL can state a query's result, that
 statement follows the function as ``<NAME>_SQL``, in DuckDB's dialect, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """The DuckDB statement that gives the same rows as a query, if there is one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

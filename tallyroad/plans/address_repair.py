@@ -46,6 +46,27 @@ WHERE {_ONE_EDIT}
 """
 
 
+def province_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed province names that the alias list lacks, each with the official name that it stands for."""
+    tables = Inputs(spark, data_dir)
+    eligible = all_eligible(tables.address_book, tables.delivery_address)
+    return repair.province_alias_suggestions(eligible, tables.gazetteer)
+
+
+PROVINCE_ALIAS_SUGGESTIONS_SQL = f"""
+WITH voters AS (
+    SELECT a.lookup_key, a.province AS typed_province, addresses, min(b.province) AS suggested_province
+    FROM ({_UNMATCHED_ROADS}) a
+    JOIN ({KEYED}) b ON b.road = a.road AND b.main_no || if(b.sub_no = '0', '', '-' || b.sub_no) = a.number
+    WHERE a.province NOT IN (SELECT province FROM ({KEYED}))
+    GROUP BY ALL
+    HAVING count(DISTINCT b.province) = 1)
+SELECT *, (sum(votes) OVER (PARTITION BY typed_province))::BIGINT AS all_votes
+FROM (SELECT typed_province, suggested_province, sum(addresses)::BIGINT AS votes FROM voters GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY typed_province ORDER BY votes DESC, suggested_province) = 1
+"""
+
+
 def nearest_building_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely postcode for unmatched keys, from the nearest number on the same road."""
     tables = Inputs(spark, data_dir)

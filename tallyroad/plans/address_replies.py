@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroad.functions.replies import candidate_key
 from tallyroad.jobs import addresses, lookups
 from tallyroad.operators.address import replies, reports
 from tallyroad.operators.address.typed import all_eligible
@@ -57,8 +58,8 @@ FROM (
 def first_exact_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reply that has one, the first listed building with exactly the requested key."""
     parsed = replies.parse_responses(Inputs(spark, data_dir).lookup_response)
-    exact = replies.with_deciding_candidate(parsed).where(F.col("deciding.candidate_key").isNotNull())
-    return exact.select("response_id", "lookup_key", "deciding.pos", "deciding.road_addr", "deciding.building_code")
+    exact = replies.with_deciding_candidate(parsed).where(candidate_key(F.col("deciding")).isNotNull())
+    return exact.select("response_id", "lookup_key", "pos", "deciding.road_addr", "deciding.building_code")
 
 
 _DECIDING = f"""

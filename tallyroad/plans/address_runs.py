@@ -103,7 +103,7 @@ def address_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for moment in (EARLIER_RUN, None):
         book = rows_before(tables.address_book, "saved_at", moment)
         delivery = rows_before(tables.delivery_address, "saved_at", moment)
-        reports += addresses.launch(book, delivery, _replies(tables, moment), store)
+        reports += addresses.launch(book, delivery, _replies(tables, moment).precomputed(), store)
     figures = dict.fromkeys(("pending", "pages", "matched", "missed", "failed", "stored"), "bigint")
     return small_table(spark, list(map(astuple, reports)), {"run_no": "int", "job": "string", **figures})
 
@@ -157,10 +157,10 @@ FROM ({_ATTEMPTS}) WHERE run_no = 1 AND source = 'book' AND road_addr IS NOT NUL
 def purge_misses_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both result tables after a launch on the earliest replies, a purge, and a launch on the latest."""
     tables, store = Inputs(spark, data_dir), Store.temporary(spark)
-    earliest = Lookup.from_replies(tables.lookup_response, earliest=True)
+    earliest = Lookup.from_replies(tables.lookup_response, earliest=True).precomputed()
     addresses.launch(tables.address_book, tables.delivery_address, earliest, store)
     addresses.purge_misses(store)
-    addresses.launch(tables.address_book, tables.delivery_address, _replies(tables), store)
+    addresses.launch(tables.address_book, tables.delivery_address, _replies(tables).precomputed(), store)
 
     values = ["addr", *MATCH_COLUMNS, "run_no"]
     book = store.read(BOOK_RESULTS).select(F.lit("book"), F.lit(None).cast("string"), "address_id", *values)

@@ -217,7 +217,8 @@ def update_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPDATE_SEGMENTS_SQL = f"""
-SELECT order_id, employee_cd, segment1, segment2 FROM ({EMPLOYEE_ORDERS_SQL}) LEFT JOIN ({_SEGMENTS}) USING (employee_cd)
+SELECT order_id, employee_cd, segment1, segment2
+FROM ({EMPLOYEE_ORDERS_SQL}) LEFT JOIN ({_SEGMENTS}) USING (employee_cd)
 """
 
 
@@ -263,7 +264,8 @@ def ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored removals and additions that turn the earlier ledger into today's."""
     tables, store = Inputs(spark, data_dir), Store.temporary(spark)
     orders, setup = Orders.of(tables), tables.discount_setup
-    publish_changes(ledger.ledger_entries(orders.before(EARLIER_RUN), setup), ledger.ledger_entries(orders, setup), store)
+    earlier = ledger.ledger_entries(orders.before(EARLIER_RUN), setup)
+    publish_changes(earlier, ledger.ledger_entries(orders, setup), store)
     return store.read(LEDGER_CHANGES)
 
 

@@ -43,7 +43,8 @@ def address_miss_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a miss for the addresses saved in 2021, learned from earlier ones."""
     tables, store = Inputs(spark, data_dir), Store.temporary(spark)
     eligible = all_eligible(tables.address_book, tables.delivery_address)
-    training, held_out = _split(materialize(miss_examples(eligible, Lookup.from_replies(tables.lookup_response))), "saved_at")
+    examples = materialize(miss_examples(eligible, Lookup.from_replies(tables.lookup_response)))
+    training, held_out = _split(examples, "saved_at")
     ADDRESS_MISS.fit(training, store)
     return ADDRESS_MISS.validate(held_out, store)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroad.jobs.ledger import STATEMENT, check_integrity, publish_statement
-from tallyroad.operators.orders import audit, reports
+from tallyroad.operators.orders import audit, bundles, reports
 from tallyroad.operators.orders.ledger import Orders, order_ledger
 from tallyroad.plans.ledger import (
     BRAND_CHANNELS,
@@ -138,6 +138,23 @@ GROUP BY goods_id
 """
 
 
+def claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the claims on each month's staff orders build up over the following months."""
+    tables = Inputs(spark, data_dir)
+    return reports.claim_aging(tables.order_header, tables.claim_line)
+
+
+CLAIM_AGING_SQL = f"""
+SELECT *, sum(claimed_amount) OVER (PARTITION BY order_month ORDER BY months_later) AS claimed_so_far
+FROM (
+    SELECT strftime(used_at, '%Y-%m') AS order_month, date_diff('month', used_at, claimed_at)::INT AS months_later,
+           count(*) AS claim_rows, coalesce(sum(paid_price), 0) AS claimed_amount
+    FROM claim_line JOIN ({EMPLOYEE_ORDERS_SQL}) USING (order_id)
+    WHERE used_at IS NOT NULL
+    GROUP BY ALL)
+"""
+
+
 def bulk_buying(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees who bought thirty or more of one article within thirty days."""
     tables = Inputs(spark, data_dir)
@@ -159,7 +176,7 @@ HAVING peak_qty >= 30
 
 def frequent_goods_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of articles that at least five orders, and 0.05% of all, hold together."""
-    return reports.frequent_sets(Inputs(spark, data_dir).order_line)
+    return bundles.frequent_sets(Inputs(spark, data_dir).order_line)
 
 
 FREQUENT_GOODS_SETS_SQL = f"""

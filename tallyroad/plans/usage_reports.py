@@ -98,6 +98,22 @@ GROUP BY ALL
 """
 
 
+def usage_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each channel's usage arrives, to choose how far back the rollup should reach."""
+    return audit.arrival_lag(Inputs(spark, data_dir).usage_history)
+
+
+USAGE_ARRIVAL_LAG_SQL = f"""
+SELECT *, sum(row_count) OVER (PARTITION BY channel ORDER BY months_late)
+          / sum(row_count) OVER (PARTITION BY channel) AS covered_share
+FROM (
+    SELECT channel, greatest(date_diff('month', used_at, loaded_at), 0)::INT AS months_late,
+           count(*) AS row_count, sum(amount) AS amount
+    FROM ({DATED_USAGE})
+    GROUP BY ALL)
+"""
+
+
 def combined_employee_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's monthly discount across the usage history and the order ledger."""
     tables = Inputs(spark, data_dir)

@@ -1,8 +1,9 @@
-"""The input tables as Parquet files under one folder."""
+"""The input tables: Parquet files under one folder, or tables landed in a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroad.sources.schemas import INPUT_COLUMNS, ddl, require_columns
+from tallyroad.sources.store import Store, Table
 
 
 def read_input(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
@@ -30,3 +31,20 @@ class Inputs:
         table = read_input(self._spark, self._folder, name, self._verify)
         setattr(self, name, table)
         return table
+
+
+def landed_table(name: str) -> Table:
+    """The stored table that an input is landed in when it is extracted from a database."""
+    return Table(f"landed_{name}", INPUT_COLUMNS[name])
+
+
+class StoredInputs:
+    """The input tables that have been landed in a store, as attributes, all from one release."""
+
+    def __init__(self, store: Store):
+        self._snapshot = store.snapshot()
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in INPUT_COLUMNS or not self._snapshot.has(landed_table(name)):
+            raise AttributeError(f"no input table {name!r} has been landed in the store")
+        return self._snapshot.read(landed_table(name))

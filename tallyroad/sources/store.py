@@ -83,6 +83,10 @@ class Snapshot:
         self._store = store
         self._manifest = manifest
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written, even without rows."""
+        return table.name in self._manifest["tables"]
+
     def folders(self, table: Table, parts: PartFilter = every_part) -> list[str]:
         """The Parquet folders that hold the selected parts of a table."""
         held = self._manifest["tables"].get(table.name, {})
@@ -118,7 +122,9 @@ class Release(Snapshot):
         if table.divided_by is None:
             counts = self._write(rows, f"{folder}/table={table.name}/part={WHOLE}", [], {})
         else:
-            counts = self._write(rows.withColumn("part", table.part), f"{folder}/table={table.name}", ["part"], {})
+            # Rebalancing gives a small part few files and spreads a large one over many tasks.
+            balanced = rows.withColumn("part", table.part).hint("rebalance", "part")
+            counts = self._write(balanced, f"{folder}/table={table.name}", ["part"], {})
         self._adopt(table, folder)
         return counts["rows"]
 
@@ -135,7 +141,7 @@ class Release(Snapshot):
     def split(
         self, rows: DataFrame, condition: Column, passed: Table, rest: Table, **tallies: Column
     ) -> dict[str, int]:
-        """Append each row to one of two tables in a single pass.
+        """Append each row to one of two tables with few parts, in a single pass and without a shuffle.
 
         Returns the number of ``rows``, and for each named tally the number of rows that meet it.
         """
@@ -159,9 +165,6 @@ class Release(Snapshot):
             ranges.append([batch, batch])
 
     def _write(self, rows: DataFrame, folder: str, levels: list[str], tallies: dict[str, Column]) -> dict[str, int]:
-        if levels:
-            # Rebalancing gives a small part few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *levels)
         seen = Observation()
         counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
         counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
@@ -224,6 +227,19 @@ class Store:
             release.mark_applied(feed, batch)
         return True
 
+    def compact(self, table: Table, parts: PartFilter = every_part) -> None:
+        """Rewrite parts that many small appends have scattered over many folders."""
+        with self.release() as release:
+            release.replace(table, release.read(table, parts), parts)
+
+    def retired_folders(self) -> list[str]:
+        """The writes of which the latest release uses nothing; safe to remove while no job or reader is at work."""
+        _, manifest = self._load()
+        parts = (folders for held in manifest["tables"].values() for folders in held.values())
+        in_use = {folder.split("/")[1] for folders in parts for folder in folders}
+        written = files.list_names(self.spark, f"{self.root}/data")
+        return [f"{self.root}/data/{name}" for name in written if name not in in_use]
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:010d}.json"
 

@@ -37,6 +37,7 @@ def standardize_deliveries(delivery: DataFrame, lookup: Lookup, store: Store) ->
 
     Rows with an eligible text for which neither lookup is decided go to a table for retrying.
     """
+    lookup = lookup.precomputed()
 
     def change(release: Release, batch: DataFrame) -> None:
         texts = typed.eligible_addresses(batch, DELIVERY).unionByName(typed.eligible_addresses(batch, STREET))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyroad.sources.inbox import Replay
+from tallyroad.sources.scratch import scratch_scope
 from tallyroad.sources.store import Release, Store
 
 
@@ -19,7 +20,9 @@ def commit_each_batch(
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        if not store.apply_once(name, batch_no, lambda release: change(release, batch)):
+        with scratch_scope():
+            applied = store.apply_once(name, batch_no, lambda release: change(release, batch))
+        if not applied:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 

@@ -27,33 +27,32 @@ LINE_TOTALS = Table(
 )
 
 
-def open_lines(orders: Orders, setup: DataFrame, store: Store) -> bool:
-    """Store every ledger line once and without claims, unless that was done before; returns whether it was done now."""
+def open_lines(orders: Orders, setup: DataFrame, store: Store) -> None:
+    """Store every ledger line once and without claims, unless that was done before."""
 
     def change(release: Release) -> None:
         entries = ledger_entries(replace(orders, claims=orders.claims.limit(0)), setup)
         unclaimed = entries.select(*LINE_TOTALS.columns).distinct().fillna(0, ["claim_rows", "claimed_amount"])
         release.replace(LINE_TOTALS, unclaimed)
 
-    return store.apply_once(f"{LINE_TOTALS.name}_opening", 0, change)
+    store.apply_once(f"{LINE_TOTALS.name}_opening", 0, change)
 
 
 def apply_claims(claims: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Book each arriving claim on its stored line. Only the order months that are claimed are rewritten."""
 
     def change(release: Release, batch: DataFrame) -> None:
-        totals = claim_totals(batch).select(*LINE, F.struct("claim_rows", "claimed_amount", "last_claimed_at").alias("new"))
-        located = release.read(LINE_TOTALS).select(*LINE, "used_at").join(totals, list(LINE))
+        new = F.struct("claim_rows", "claimed_amount", "last_claimed_at").alias("new")
+        located = release.read(LINE_TOTALS).select(*LINE, "used_at").join(claim_totals(batch), list(LINE))
         arrived, months = with_parts(located, LINE_TOTALS.part)
+        claimed = release.read(LINE_TOTALS, months).join(arrived.select(*LINE, new), list(LINE), "left")
         refund = or_zero("new.claimed_amount")
-        booked = release.read(LINE_TOTALS, months).join(arrived.drop("used_at"), list(LINE), "left").withColumns(
-            {
-                "claim_rows": F.col("claim_rows") + or_zero("new.claim_rows"),
-                "claimed_amount": F.col("claimed_amount") + refund,
-                "total_price": F.col("total_price") - refund,
-                "last_claimed_at": F.greatest("last_claimed_at", "new.last_claimed_at"),
-            }
-        )
-        release.replace(LINE_TOTALS, booked, months)
+        booked = {
+            "claim_rows": F.col("claim_rows") + or_zero("new.claim_rows"),
+            "claimed_amount": F.col("claimed_amount") + refund,
+            "total_price": F.col("total_price") - refund,
+            "last_claimed_at": F.greatest("last_claimed_at", "new.last_claimed_at"),
+        }
+        release.replace(LINE_TOTALS, claimed.withColumns(booked), months)
 
     return [commit_each_batch(claims, store, LINE_TOTALS.name, change)]

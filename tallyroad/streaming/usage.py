@@ -26,7 +26,9 @@ _ACROSS_MONTHS = "across"
 LIVE_DISCOUNT_USAGE = Table("live_discount_usage", DISCOUNT_USAGE.columns, DISCOUNT_USAGE.divided_by)
 PURCHASES = Table("purchase", {name: _USAGE[name] for name in PURCHASE}, divided_by=month_of("used_at"))
 BALANCES = Table("limit_balance", {**_ACCOUNT, "amount": TOTAL}, divided_by="use_month")
-ALERTS = Table("limit_alert", {**_ACCOUNT, "level": "int", "alerted_at": "timestamp_ntz", "balance": TOTAL})
+ALERTS = Table(
+    "limit_alert", {**_ACCOUNT, "level": "int", "alerted_at": "timestamp_ntz", "balance": TOTAL}, divided_by="use_month"
+)
 VISITS = Table(
     "visit",
     {**dict.fromkeys(visits.SHOPPER, "string"), "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", **_TOTALS},
@@ -77,7 +79,7 @@ def limit_alerts(usage: DataFrame, store: Store, limit: Decimal = limits.MONTHLY
         arrived, months = with_parts(limits.account_entries(batch, "loaded_at"), BALANCES.part)
         entries = arrived.unionByName(release.read(BALANCES, months), allowMissingColumns=True)
         raised = limits.limit_alerts(entries, limit).where(F.col("alerted_at").isNotNull())
-        release.append(ALERTS, raised.join(release.read(ALERTS), [*limits.ACCOUNT, "level"], "left_anti"))
+        release.append(ALERTS, raised.join(release.read(ALERTS, months), [*limits.ACCOUNT, "level"], "left_anti"))
         release.replace(BALANCES, entries.groupBy(*limits.ACCOUNT).agg(*added_up("amount")), months)
 
     return [commit_each_batch(usage, store, ALERTS.name, change)]
