@@ -53,10 +53,10 @@ def nfkc(text: Column | str) -> Column:
 def bigrams(text: Column | str) -> Column:
     """The set of adjacent code point pairs, ASCII spaces ignored, each packed into one long."""
     squeezed = F.replace(as_column(text), F.lit(" "), F.lit(""))
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.length(squeezed) - 1),
-        lambda at: F.shiftleft(F.ascii(F.substring(squeezed, at, 1)).cast("long"), _CODE_POINT_BITS)
-        + F.ascii(F.substring(squeezed, at + 1, 1)),
+    pairs = F.zip_with(
+        F.split(F.left(squeezed, F.length(squeezed) - 1), ""),
+        F.split(F.substr(squeezed, F.lit(2)), ""),
+        lambda first, second: F.shiftleft(F.ascii(first).cast("long"), _CODE_POINT_BITS) + F.ascii(second),
     )
     return F.when(F.length(squeezed) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<long>"))
 

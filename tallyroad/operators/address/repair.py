@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroad.functions import address
 from tallyroad.functions.text import edit_patterns
-from tallyroad.operators.address.gazetteer import building_codes, keyed_buildings, preference
+from tallyroad.operators.address.gazetteer import best_buildings, building_codes, keyed_buildings, preference
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, addresses_per_key
 from tallyroad.operators.components import connected_components
 from tallyroad.operators.joins import lookup_join
@@ -17,7 +17,9 @@ from tallyroad.sources.scratch import materialize
 
 
 def _unmatched(keys: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    return keys.join(keyed_buildings(gazetteer).select("lookup_key").distinct(), "lookup_key", "left_anti")
+    # An anti join would be moved below the aggregate that made the keys, and shuffle a hot key's raw rows.
+    official = keyed_buildings(gazetteer).select("lookup_key", F.lit(True).alias("official")).distinct()
+    return keys.join(official, "lookup_key", "left").where(F.col("official").isNull()).drop("official")
 
 
 def unmatched_roads(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -51,25 +53,16 @@ def respaced_matches(book: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def one_slip_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For unmatched keys, every building with their province and number on a road one edit away."""
     pattern = F.explode(edit_patterns("road")).alias("pattern")
-    typed = materialize(unmatched_roads(addresses, gazetteer).select("*", pattern))
-    official = materialize(
-        keyed_buildings(gazetteer)
-        .select(
-            F.col("lookup_key").alias("suggested_key"),
-            "province",
-            "road",
-            address.building_number("main_no", "sub_no").alias("number"),
-        )
-        .distinct()
-        .select("suggested_key", "province", "number", pattern)
-    )
-    suggested = (
-        lookup_join(typed, official, ["province", "number", "pattern"])
-        .select("lookup_key", "suggested_key", "addresses")
-        .distinct()
+    typed = materialize(unmatched_roads(addresses, gazetteer).select("*", pattern).drop("road"))
+    official = best_buildings(gazetteer).select(
+        F.col("lookup_key").alias("suggested_key"),
+        "building_code",
+        "province",
+        address.building_number("main_no", "sub_no").alias("number"),
+        pattern,
     )
-    coded = suggested.join(building_codes(gazetteer, "suggested_key", "building_code"), "suggested_key")
-    return coded.select("lookup_key", "suggested_key", "building_code", "addresses")
+    suggested = lookup_join(typed, materialize(official), ["pattern", "number", "province"])
+    return suggested.select("lookup_key", "suggested_key", "building_code", "addresses").distinct()
 
 
 def province_alias_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.functions import address
+from tallyroad.operators.joins import not_yet_in
 from tallyroad.operators.ordered import running_sum, scan_in_order
 from tallyroad.operators.rows import with_computed_once
 
@@ -102,7 +103,7 @@ def addresses_per_key(addresses: DataFrame, *also: str) -> DataFrame:
 
 def pending(addresses: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The addresses whose key has no result yet. A stored miss is a result, and edits go unnoticed."""
-    return addresses.join(results.select(*keys), list(keys), "left_anti")
+    return not_yet_in(addresses, results, keys)
 
 
 def backlog_count(backlog: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

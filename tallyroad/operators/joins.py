@@ -1,4 +1,4 @@
-"""A join for fact tables in which one key may hold a large share of the rows."""
+"""Joins that check sizes before they broadcast, and that spread a key with a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -54,6 +54,14 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose unique key is not stored. For a few rows, a large table is scanned but not shuffled."""
+    present = stored.select(*keys)
+    if not fits_broadcast(present):
+        present = prefilter(present, rows.select(*keys))
+    return rows.join(present, list(keys), "left_anti")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark works out from the rows' files is within the broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroad.operators.address import repair
 from tallyroad.operators.address.typed import all_eligible
-from tallyroad.plans.address_text import ELIGIBLE, NORMALIZED
-from tallyroad.plans.gazetteer import BEST, KEYED, MATCHED
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS, NORMALIZED_TEXTS
+from tallyroad.plans.gazetteer import BEST_BUILDINGS, KEYED_BUILDINGS, MATCHED_TEXTS
 from tallyroad.sources.inputs import Inputs
 
 _UNMATCHED_ROADS = f"""
 SELECT lookup_key, province, split_part(road_part, ' ', 1) AS road, split_part(road_part, ' ', 2) AS number,
        count(*) AS addresses
-FROM ({MATCHED})
+FROM ({MATCHED_TEXTS})
 WHERE road_part IS NOT NULL AND building_code IS NULL
 GROUP BY ALL
 """
@@ -40,8 +40,9 @@ def fuzzy_road_match(spark: SparkSession, data_dir: str) -> DataFrame:
 FUZZY_ROAD_MATCH_SQL = f"""
 SELECT DISTINCT a.lookup_key, b.lookup_key AS suggested_key, best.building_code, addresses
 FROM ({_UNMATCHED_ROADS}) a
-JOIN ({KEYED}) b ON b.province = a.province AND b.main_no || if(b.sub_no = '0', '', '-' || b.sub_no) = a.number
-JOIN ({BEST}) best ON best.lookup_key = b.lookup_key
+JOIN ({KEYED_BUILDINGS}) b
+  ON b.province = a.province AND b.main_no || if(b.sub_no = '0', '', '-' || b.sub_no) = a.number
+JOIN ({BEST_BUILDINGS}) best ON best.lookup_key = b.lookup_key
 WHERE {_ONE_EDIT}
 """
 
@@ -57,8 +58,8 @@ PROVINCE_ALIAS_SUGGESTIONS_SQL = f"""
 WITH voters AS (
     SELECT a.lookup_key, a.province AS typed_province, addresses, min(b.province) AS suggested_province
     FROM ({_UNMATCHED_ROADS}) a
-    JOIN ({KEYED}) b ON b.road = a.road AND b.main_no || if(b.sub_no = '0', '', '-' || b.sub_no) = a.number
-    WHERE a.province NOT IN (SELECT province FROM ({KEYED}))
+    JOIN ({KEYED_BUILDINGS}) b ON b.road = a.road AND b.main_no || if(b.sub_no = '0', '', '-' || b.sub_no) = a.number
+    WHERE a.province NOT IN (SELECT province FROM ({KEYED_BUILDINGS}))
     GROUP BY ALL
     HAVING count(DISTINCT b.province) = 1)
 SELECT *, (sum(votes) OVER (PARTITION BY typed_province))::BIGINT AS all_votes
@@ -101,7 +102,7 @@ _LOT_KEY = "regexp_extract(typed.addr, '[가-힣]+[시군구] [가-힣]+[동리]
 LOT_ADDRESS_CONVERSION_SQL = f"""
 WITH votes AS (
     SELECT {_LOT_KEY} AS lot_key, building_code, count(*) AS votes
-    FROM delivery_address typed JOIN ({MATCHED}) m ON m.customer_id = typed.customer_id AND m.row_id = typed.seq
+    FROM delivery_address typed JOIN ({MATCHED_TEXTS}) m ON m.customer_id = typed.customer_id AND m.row_id = typed.seq
     WHERE source = 'street' AND building_code IS NOT NULL
     GROUP BY ALL),
 elected AS (
@@ -109,7 +110,7 @@ elected AS (
     QUALIFY row_number() OVER (PARTITION BY lot_key ORDER BY votes DESC, building_code) = 1),
 lots AS (
     SELECT row_id AS address_id, {_LOT_KEY} AS lot_key
-    FROM ({NORMALIZED}) typed WHERE source = 'book' AND active AND NOT eligible AND lot_key <> '')
+    FROM ({NORMALIZED_TEXTS}) typed WHERE source = 'book' AND active AND NOT eligible AND lot_key <> '')
 SELECT address_id, lot_key, building_code, coalesce(votes, 0) AS votes, coalesce(all_votes, 0)::BIGINT AS all_votes
 FROM lots LEFT JOIN elected USING (lot_key)
 """
@@ -126,7 +127,7 @@ WITH RECURSIVE spelling AS (
     SELECT *, EXISTS (SELECT 1 FROM gazetteer g WHERE g.province = s.province AND g.road = s.road) AS known
     FROM (
         SELECT province, split_part(road_part, ' ', 1) AS road, count(*) AS uses
-        FROM ({ELIGIBLE}) WHERE road_part IS NOT NULL GROUP BY ALL) s),
+        FROM ({ELIGIBLE_TEXTS}) WHERE road_part IS NOT NULL GROUP BY ALL) s),
 link AS MATERIALIZED (
     SELECT a.province, a.road AS reached, b.road AS onward
     FROM spelling a JOIN spelling b ON a.province = b.province

@@ -7,7 +7,7 @@ from tallyroad.functions.replies import candidate_key
 from tallyroad.jobs import addresses, lookups
 from tallyroad.operators.address import replies, reports
 from tallyroad.operators.address.typed import all_eligible
-from tallyroad.plans.address_text import ELIGIBLE
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS
 from tallyroad.sources.inputs import Inputs
 from tallyroad.sources.store import Store
 
@@ -80,7 +80,7 @@ def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("response_id", "lookup_key", "outcome", *replies.MATCH_COLUMNS)
 
 
-JUDGED = f"""
+JUDGED_REPLIES = f"""
 SELECT response_id, p.lookup_key, fetched_at, body, coalesce(error_code, '0') <> '0' AS refused,
        CASE WHEN total_count IS NULL THEN 'error'
             WHEN trim(total_count, '0') = '' THEN 'no_result'
@@ -94,10 +94,10 @@ SELECT response_id, p.lookup_key, fetched_at, body, coalesce(error_code, '0') <>
 FROM ({_PARSED}) p LEFT JOIN ({_DECIDING}) d USING (response_id)
 """
 LATEST_ONLY = "QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, response_id DESC) = 1"
-LATEST = f"SELECT * FROM ({JUDGED}) {LATEST_ONLY}"
+LATEST_REPLIES = f"SELECT * FROM ({JUDGED_REPLIES}) {LATEST_ONLY}"
 
 CLASSIFY_OUTCOMES_SQL = f"""
-SELECT response_id, lookup_key, outcome, road_addr, building_code, zip_code FROM ({JUDGED})
+SELECT response_id, lookup_key, outcome, road_addr, building_code, zip_code FROM ({JUDGED_REPLIES})
 """
 
 
@@ -113,7 +113,7 @@ SELECT lookup_key, count(*) AS addresses,
        'currentPage=1&countPerPage=100&resultType=json&keyword='
            || replace(url_encode(lookup_key), '%20', '+') AS request,
        lookup_key IN (SELECT lookup_key FROM lookup_response) AS answered
-FROM ({ELIGIBLE})
+FROM ({ELIGIBLE_TEXTS})
 GROUP BY lookup_key
 """
 
@@ -129,7 +129,7 @@ FROM (
     SELECT fetched_at::DATE AS fetch_day, count(*) AS responses, count(DISTINCT lookup_key) AS lookup_keys,
            count(*) FILTER (outcome = 'error') AS errors,
            count(*) FILTER (outcome = 'no_result' AND refused) AS false_misses
-    FROM ({JUDGED})
+    FROM ({JUDGED_REPLIES})
     GROUP BY ALL)
 WINDOW seven_days AS (ORDER BY fetch_day RANGE INTERVAL 6 DAYS PRECEDING)
 """
@@ -146,7 +146,7 @@ def lookup_cache_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_CACHE_COMPACTION_SQL = f"""
 SELECT lookup_key, response_id, fetched_at, body, outcome <> 'error' AND NOT refused AS usable,
        count(*) OVER (PARTITION BY lookup_key) - 1 AS dropped
-FROM ({JUDGED})
+FROM ({JUDGED_REPLIES})
 QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY usable DESC, fetched_at DESC, response_id DESC) = 1
 """
 
@@ -161,14 +161,14 @@ def lookup_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_RETRY_ROUNDS_SQL = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at, response_id) AS attempt
-    FROM ({JUDGED})),
+    FROM ({JUDGED_REPLIES})),
 last_tried AS (
     SELECT * FROM numbered
     QUALIFY row_number() OVER (
         PARTITION BY lookup_key ORDER BY CASE WHEN outcome <> 'error' THEN attempt END NULLS LAST, attempt DESC) = 1)
 SELECT row_id AS address_id, coalesce(attempt, 0)::INT AS attempts, coalesce(outcome, 'unasked') AS outcome,
        building_code
-FROM ({ELIGIBLE}) LEFT JOIN last_tried USING (lookup_key)
+FROM ({ELIGIBLE_TEXTS}) LEFT JOIN last_tried USING (lookup_key)
 WHERE source = 'book'
 """
 
@@ -188,7 +188,7 @@ SELECT source, province, count(*) AS addresses,
        count(*) FILTER (outcome = 'error') AS errors,
        count(*) FILTER (outcome IS NULL) AS unasked,
        "matched" / addresses AS match_rate
-FROM ({ELIGIBLE}) LEFT JOIN ({LATEST}) USING (lookup_key)
+FROM ({ELIGIBLE_TEXTS}) LEFT JOIN ({LATEST_REPLIES}) USING (lookup_key)
 GROUP BY source, province
 """
 
@@ -203,8 +203,8 @@ def top_missed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_MISSED_KEYS_SQL = f"""
 SELECT lookup_key, (row_number() OVER (ORDER BY addresses DESC, lookup_key))::INT AS place,
        coalesce(outcome, 'unasked') AS outcome, addresses, spellings
-FROM (SELECT lookup_key, count(*) AS addresses, count(DISTINCT addr) AS spellings FROM ({ELIGIBLE}) GROUP BY ALL)
-LEFT JOIN ({LATEST}) latest USING (lookup_key)
+FROM (SELECT lookup_key, count(*) AS addresses, count(DISTINCT addr) AS spellings FROM ({ELIGIBLE_TEXTS}) GROUP BY ALL)
+LEFT JOIN ({LATEST_REPLIES}) latest USING (lookup_key)
 WHERE latest.outcome IS DISTINCT FROM 'matched'
 QUALIFY place <= 100
 """
@@ -218,7 +218,7 @@ def approx_hot_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_HOT_LOOKUP_KEYS_SQL = f"""
 SELECT lookup_key, count(*) AS addresses
-FROM ({ELIGIBLE})
+FROM ({ELIGIBLE_TEXTS})
 GROUP BY lookup_key
 QUALIFY count(*) * 500 >= sum(count(*)) OVER ()
 """

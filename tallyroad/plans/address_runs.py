@@ -13,8 +13,8 @@ from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.address.replies import MATCH_COLUMNS
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, AddressSource
 from tallyroad.operators.rows import rows_before
-from tallyroad.plans.address_replies import JUDGED, LATEST_ONLY
-from tallyroad.plans.address_text import ELIGIBLE
+from tallyroad.plans.address_replies import JUDGED_REPLIES, LATEST_ONLY
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS
 from tallyroad.plans.history import EARLIER_RUN
 from tallyroad.sources.inputs import Inputs
 from tallyroad.sources.schemas import small_table
@@ -42,7 +42,7 @@ def _backlog(tables: Inputs, rows: DataFrame, source: AddressSource) -> DataFram
 
 # Every lookup that the earlier run (1) or today's run (2) would make if nothing were stored yet.
 _ATTEMPTS = f"""
-WITH judged AS ({JUDGED}), eligible AS ({ELIGIBLE})
+WITH judged AS ({JUDGED_REPLIES}), eligible AS ({ELIGIBLE_TEXTS})
 SELECT *, coalesce(outcome <> 'error', false) AS decided
 FROM (
     SELECT 1 AS run_no, *
@@ -169,13 +169,13 @@ def purge_misses_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PURGE_MISSES_AND_RETRY_SQL = f"""
-WITH judged AS ({JUDGED}),
+WITH judged AS ({JUDGED_REPLIES}),
 chosen AS (
     SELECT 1 AS run_no, * FROM judged
     QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at, response_id) = 1
     UNION ALL SELECT 2, * FROM judged {LATEST_ONLY}),
 written AS (
-    SELECT * FROM ({ELIGIBLE}) JOIN chosen USING (lookup_key)
+    SELECT * FROM ({ELIGIBLE_TEXTS}) JOIN chosen USING (lookup_key)
     WHERE outcome <> 'error'
     QUALIFY row_number() OVER (PARTITION BY customer_id, row_id, run_no ORDER BY source) = 1)
 SELECT if(source = 'book', 'book', 'delivery') AS target, customer_id, row_id,

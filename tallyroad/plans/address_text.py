@@ -65,7 +65,7 @@ def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized.select(*_TEXT_KEY, "eligible", "province", "road_part", "lookup_key")
 
 
-NORMALIZED = rf"""
+NORMALIZED_TEXTS = rf"""
 SELECT *, coalesce(province || ' ' || road_part, cleaned) AS lookup_key
 FROM (
     SELECT *,
@@ -81,10 +81,10 @@ FROM (
                 ELSE word END AS province
     FROM ({_TEXTS}))
 """
-ELIGIBLE = f"SELECT * FROM ({NORMALIZED}) WHERE eligible"
+ELIGIBLE_TEXTS = f"SELECT * FROM ({NORMALIZED_TEXTS}) WHERE eligible"
 
 NORMALIZE_ADDRESSES_SQL = f"""
-SELECT source, customer_id, row_id, eligible, province, road_part, lookup_key FROM ({NORMALIZED})
+SELECT source, customer_id, row_id, eligible, province, road_part, lookup_key FROM ({NORMALIZED_TEXTS})
 """
 
 
@@ -98,7 +98,7 @@ def extract_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTRACT_ROADS_SQL = f"""
 SELECT source, customer_id, row_id, split_part(road_part, ' ', 1) AS road, split_part(road_part, ' ', 2) AS number
-FROM ({NORMALIZED})
+FROM ({NORMALIZED_TEXTS})
 """
 
 
@@ -107,4 +107,4 @@ def expand_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.normalize(_texts(spark, data_dir)).select(*_TEXT_KEY, "province")
 
 
-EXPAND_PROVINCES_SQL = f"SELECT source, customer_id, row_id, province FROM ({NORMALIZED})"
+EXPAND_PROVINCES_SQL = f"SELECT source, customer_id, row_id, province FROM ({NORMALIZED_TEXTS})"

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyroad.operators.address import customers
 from tallyroad.operators.address.gazetteer import match_buildings
 from tallyroad.operators.address.typed import preferred_delivery_addresses
-from tallyroad.plans.gazetteer import PREFERRED
+from tallyroad.plans.gazetteer import PREFERRED_TEXTS
 from tallyroad.sources.inputs import Inputs
 
-_WITH_UNIT = f"SELECT *, regexp_extract(addr, '([0-9]+동 )?[0-9]+호') AS unit FROM ({PREFERRED})"
+_WITH_UNIT = f"SELECT *, regexp_extract(addr, '([0-9]+동 )?[0-9]+호') AS unit FROM ({PREFERRED_TEXTS})"
 
 
 def _matched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ CUSTOMER_ADDRESS_HISTORY_SQL = f"""
 WITH flagged AS (
     SELECT *, building_code IS DISTINCT FROM lag(building_code) OVER (
         PARTITION BY customer_id ORDER BY saved_at, seq) AS moved
-    FROM ({PREFERRED}) WHERE building_code IS NOT NULL),
+    FROM ({PREFERRED_TEXTS}) WHERE building_code IS NOT NULL),
 numbered AS (
     SELECT *, (count_if(moved) OVER (PARTITION BY customer_id ORDER BY saved_at, seq))::INT AS period_no FROM flagged)
 SELECT customer_id, period_no, building_code, min(saved_at) AS valid_from,
@@ -61,7 +61,7 @@ SELECT zip_code, building_code,
 FROM (
     SELECT replace(zip_code, '-', '') AS zip_code, building_code,
            count(DISTINCT customer_id) AS customers, count(*) AS entries
-    FROM ({PREFERRED}) WHERE zip_code IS NOT NULL GROUP BY ALL)
+    FROM ({PREFERRED_TEXTS}) WHERE zip_code IS NOT NULL GROUP BY ALL)
 QUALIFY place <= 3
 """
 

@@ -8,8 +8,8 @@ from tallyroad.operators.address import gazetteer
 from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.address.replies import MATCH_COLUMNS, verdicts
 from tallyroad.operators.address.typed import BOOK, all_eligible, eligible_addresses
-from tallyroad.plans.address_replies import BUILDING_KEY, LATEST, RESPONSE_CANDIDATES_SQL
-from tallyroad.plans.address_text import ELIGIBLE
+from tallyroad.plans.address_replies import BUILDING_KEY, LATEST_REPLIES, RESPONSE_CANDIDATES_SQL
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS
 from tallyroad.sources.inputs import Inputs
 from tallyroad.sources.store import Store
 
@@ -21,12 +21,12 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CANDIDATE_KEYS_SQL = f"SELECT building_code, {BUILDING_KEY} AS candidate_key FROM gazetteer"
 
-KEYED = f"SELECT *, {BUILDING_KEY} AS lookup_key FROM gazetteer WHERE lookup_key IS NOT NULL"
-BEST = f"""
-SELECT lookup_key, road_addr, building_code, zip_code FROM ({KEYED})
+KEYED_BUILDINGS = f"SELECT *, {BUILDING_KEY} AS lookup_key FROM gazetteer WHERE lookup_key IS NOT NULL"
+BEST_BUILDINGS = f"""
+SELECT lookup_key, road_addr, building_code, zip_code FROM ({KEYED_BUILDINGS})
 QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY match_rank NULLS LAST, building_code) = 1
 """
-MATCHED = f"SELECT * FROM ({ELIGIBLE}) LEFT JOIN ({BEST}) USING (lookup_key)"
+MATCHED_TEXTS = f"SELECT * FROM ({ELIGIBLE_TEXTS}) LEFT JOIN ({BEST_BUILDINGS}) USING (lookup_key)"
 
 
 def gazetteer_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def gazetteer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GAZETTEER_MATCH_SQL = f"""
-SELECT row_id AS address_id, addr, lookup_key, road_addr, building_code, zip_code FROM ({MATCHED}) WHERE source = 'book'
+SELECT row_id AS address_id, addr, lookup_key, road_addr, building_code, zip_code
+FROM ({MATCHED_TEXTS}) WHERE source = 'book'
 """
 
 
@@ -49,13 +50,13 @@ def address_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("customer_id", "seq", "source", "addr", "lookup_key", *MATCH_COLUMNS)
 
 
-PREFERRED = f"""
-SELECT *, row_id AS seq FROM ({MATCHED}) WHERE source <> 'book'
+PREFERRED_TEXTS = f"""
+SELECT *, row_id AS seq FROM ({MATCHED_TEXTS}) WHERE source <> 'book'
 QUALIFY row_number() OVER (PARTITION BY customer_id, row_id ORDER BY source) = 1
 """
 
 ADDRESS_PRECEDENCE_SQL = f"""
-SELECT customer_id, seq, source, addr, lookup_key, road_addr, building_code, zip_code FROM ({PREFERRED})
+SELECT customer_id, seq, source, addr, lookup_key, road_addr, building_code, zip_code FROM ({PREFERRED_TEXTS})
 """
 
 
@@ -71,7 +72,7 @@ SELECT address_id, m.lookup_key, m.building_code AS default_code,
        if(g.building_code IS NULL, m.zip_code, g.zip_code) AS zip_code,
        g.building_code IS NOT NULL AS confirmed
 FROM ({GAZETTEER_MATCH_SQL}) m
-LEFT JOIN ({KEYED}) g
+LEFT JOIN ({KEYED_BUILDINGS}) g
        ON g.lookup_key = m.lookup_key AND g.district <> '' AND list_contains(string_split(m.addr, ' '), g.district)
 WHERE m.building_code IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY g.match_rank NULLS LAST, g.building_code) = 1
@@ -85,7 +86,7 @@ def delivery_column_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_COLUMN_CONFLICTS_SQL = f"""
-WITH texts AS ({MATCHED})
+WITH texts AS ({MATCHED_TEXTS})
 SELECT customer_id, row_id AS seq, a.lookup_key AS addr_key, s.lookup_key AS street_key,
        a.building_code AS addr_code, s.building_code AS street_code,
        CASE WHEN addr_code IS NULL THEN if(street_code IS NULL, 'both_miss', 'blocked_match')
@@ -107,9 +108,9 @@ SELECT lookup_key AS building_key, buildings, districts, zip_codes, building_cod
 FROM (
     SELECT lookup_key, count(*) AS buildings, count(DISTINCT district) AS districts,
            count(DISTINCT zip_code) AS zip_codes
-    FROM ({KEYED}) GROUP BY ALL HAVING count(*) > 1)
-JOIN ({BEST}) USING (lookup_key)
-LEFT JOIN (SELECT lookup_key, count(*) AS uses FROM ({ELIGIBLE}) GROUP BY ALL) USING (lookup_key)
+    FROM ({KEYED_BUILDINGS}) GROUP BY ALL HAVING count(*) > 1)
+JOIN ({BEST_BUILDINGS}) USING (lookup_key)
+LEFT JOIN (SELECT lookup_key, count(*) AS uses FROM ({ELIGIBLE_TEXTS}) GROUP BY ALL) USING (lookup_key)
 """
 
 
@@ -127,7 +128,7 @@ SELECT lookup_key,
             WHEN s.zip_code IS DISTINCT FROM g.zip_code THEN 'other_zip' END AS kind,
        s.building_code AS service_code, s.zip_code AS service_zip,
        g.building_code AS gazetteer_code, g.zip_code AS gazetteer_zip
-FROM ({LATEST}) s LEFT JOIN ({BEST}) g USING (lookup_key)
+FROM ({LATEST_REPLIES}) s LEFT JOIN ({BEST_BUILDINGS}) g USING (lookup_key)
 WHERE outcome <> 'error' AND kind IS NOT NULL
 """
 

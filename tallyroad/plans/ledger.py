@@ -140,7 +140,7 @@ def discount_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("line_id", "group_id", "brand_id", "brand_group_id", "discount_ratio")
 
 
-RATES = """
+ALLOWED_RATES = """
 SELECT covers.group_id, holds.brand_id, rate.brand_group_id, rate.discount_ratio
 FROM discount_setup rate
 JOIN discount_setup covers ON covers.kind = 'group_brand_group' AND covers.brand_group_id = rate.brand_group_id
@@ -150,7 +150,7 @@ WHERE rate.kind = 'brand_group'
 
 DISCOUNT_RATES_SQL = f"""
 SELECT line_id, group_id, brand_id, brand_group_id, discount_ratio
-FROM ({_DISCOUNTED}) JOIN ({RATES}) USING (group_id, brand_id)
+FROM ({_DISCOUNTED}) JOIN ({ALLOWED_RATES}) USING (group_id, brand_id)
 """
 
 
@@ -190,18 +190,18 @@ SELECT employee_cd, entry.segment1, entry.segment2 FROM (SELECT employee_cd, unn
 QUALIFY row_number() OVER (
     PARTITION BY employee_cd ORDER BY entry.segment1 DESC NULLS LAST, entry.segment2 DESC NULLS LAST) = 1
 """
-ENTRIES = f"""
+LEDGER_ENTRIES = f"""
 SELECT *, discount_ratio AS member_rate
 FROM ({_PRICED})
 JOIN ({BRAND_CHANNELS}) USING (brand_id)
-JOIN ({RATES}) USING (group_id, brand_id)
+JOIN ({ALLOWED_RATES}) USING (group_id, brand_id)
 LEFT JOIN ({_SEGMENTS}) USING (employee_cd)
 """
 _LEDGER = f"""
 SELECT order_no AS master_order_no, employee_cd, used_at, channel, qty, goods_id, goods_name,
        member_price, member_rate, member_sell_price, total_price, line_seq, segment1, segment2,
        'N' AS settled, NULL::TIMESTAMP AS settled_at, order_no
-FROM ({ENTRIES})
+FROM ({LEDGER_ENTRIES})
 """
 
 LEDGER_PROJECTION_SQL = f"""
@@ -256,7 +256,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_COUNTS_SQL = f"""
 SELECT 'usage_stage' AS target, count(DISTINCT (employee_cd, channel, date_trunc('month', used_at))) AS row_count
 FROM usage_history WHERE used_at > '2021-05-01'
-UNION ALL SELECT 'order_ledger', count(*) FROM ({ENTRIES})
+UNION ALL SELECT 'order_ledger', count(*) FROM ({LEDGER_ENTRIES})
 """
 
 
@@ -272,7 +272,7 @@ def ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Today's ledger rows, with whether the earlier ledger had them and the total that it showed.
 ENTRIES_THEN_AND_NOW = f"""
 SELECT *, coalesce(used_at < '2021-05-01', false) AS was_there, paid_price - coalesce(claimed_then, 0) AS old_total
-FROM ({ENTRIES})
+FROM ({LEDGER_ENTRIES})
 LEFT JOIN (
     SELECT order_id, line_id, sum(paid_price) AS claimed_then
     FROM claim_line WHERE claimed_at < '2021-05-01' GROUP BY ALL) USING (order_id, line_id)

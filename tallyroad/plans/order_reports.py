@@ -6,13 +6,13 @@ from tallyroad.jobs.ledger import STATEMENT, check_integrity, publish_statement
 from tallyroad.operators.orders import audit, bundles, reports
 from tallyroad.operators.orders.ledger import Orders, order_ledger
 from tallyroad.plans.ledger import (
+    ALLOWED_RATES,
     BRAND_CHANNELS,
     EMPLOYEE_DISCOUNTS_SQL,
     EMPLOYEE_ORDERS_SQL,
-    ENTRIES,
+    LEDGER_ENTRIES,
     LIVE_LINES_SQL,
     NET_LINES,
-    RATES,
 )
 from tallyroad.sources.inputs import Inputs
 from tallyroad.sources.store import Store
@@ -60,7 +60,8 @@ SELECT * FROM (
                 WHEN coalesce(trim(h.employee_cd, ' '), '') = '' THEN 'no_employee'
                 WHEN coalesce(l.order_qty - coalesce(l.cancel_qty, 0), 0) <= 0 THEN 'not_live'
                 WHEN NOT EXISTS (SELECT 1 FROM ({BRAND_CHANNELS}) c WHERE c.brand_id = d.brand_id) THEN 'no_channel'
-                WHEN NOT EXISTS (SELECT 1 FROM ({RATES}) r WHERE r.brand_id = d.brand_id AND r.group_id = d.group_id)
+                WHEN NOT EXISTS (
+                    SELECT 1 FROM ({ALLOWED_RATES}) r WHERE r.brand_id = d.brand_id AND r.group_id = d.group_id)
                 THEN 'no_rate' END AS reason
     FROM ({EMPLOYEE_DISCOUNTS_SQL}) d
     LEFT JOIN order_line l ON l.order_id = d.order_id AND l.line_id = d.line_id
@@ -78,7 +79,7 @@ def ledger_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER_DOUBLE_COUNTS_SQL = f"""
 SELECT line_id, order_no, employee_cd, count(*) AS ledger_rows, count(DISTINCT discount_no) AS discounts,
        count(DISTINCT channel) AS channels, sum(total_price) - max(total_price) AS overstated
-FROM ({ENTRIES})
+FROM ({LEDGER_ENTRIES})
 GROUP BY ALL
 HAVING count(*) > 1
 """
@@ -98,7 +99,7 @@ WITH nearest AS (
     JOIN order_line USING (order_id, line_id)
     JOIN (SELECT order_id, line_id, sum(discount_price) AS taken_off FROM line_discount GROUP BY ALL)
         USING (order_id, line_id)
-    JOIN ({RATES}) USING (group_id, brand_id)
+    JOIN ({ALLOWED_RATES}) USING (group_id, brand_id)
     WHERE discount_ratio IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY discount_no ORDER BY abs(excess), member_rate) = 1)
 SELECT * FROM nearest WHERE abs(excess) >= 1
@@ -117,7 +118,7 @@ SELECT strftime(used_at, '%Y-%m') AS use_month, segment1, segment2, channel, cou
        count(DISTINCT employee_cd) AS employees, count(DISTINCT order_no) AS orders, sum(qty)::BIGINT AS qty,
        coalesce(sum(member_price::DECIMAL(38, 4) * qty), 0) AS discount_amount,
        coalesce(sum(total_price), 0) AS sales_amount
-FROM ({ENTRIES})
+FROM ({LEDGER_ENTRIES})
 GROUP BY ALL
 """
 

@@ -13,7 +13,7 @@ from tallyroad.operators import policy, rows
 from tallyroad.operators.usage import monthly
 from tallyroad.plans.history import FIRST_MONTH, FIRST_ROLLUP, TODAY
 from tallyroad.sources.inputs import Inputs
-from tallyroad.sources.store import Store, months_from
+from tallyroad.sources.store import Store
 
 PROBE_ACCOUNT = "test"
 # The sales channels that the channel reload is limited to.
@@ -21,10 +21,10 @@ RELOADED_CHANNELS = ("471", "FD2", "533", "LDS")
 
 _CUTOFF = dates.cutoff_month(TODAY)
 
-USAGE = """
+USAGE_AMOUNTS = """
 SELECT *, strftime(used_at, '%Y-%m') AS use_month, member_price::DECIMAL(38, 4) * qty AS amount FROM usage_history
 """
-DATED_USAGE = f"{USAGE} WHERE used_at IS NOT NULL"
+DATED_USAGE = f"{USAGE_AMOUNTS} WHERE used_at IS NOT NULL"
 
 
 def bound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USAGE_COUNTS_SQL = f"""
-SELECT employee_cd, use_month, channel, count(*) AS row_count FROM ({USAGE}) WHERE employee_cd = 'test' GROUP BY ALL
+SELECT employee_cd, use_month, channel, count(*) AS row_count
+FROM ({USAGE_AMOUNTS}) WHERE employee_cd = 'test' GROUP BY ALL
 """
 
 
@@ -81,7 +82,7 @@ def month_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTH_BUCKETS_SQL = f"""
-SELECT employee_cd, used_at, use_month, date_trunc('month', used_at)::DATE AS month_start FROM ({USAGE})
+SELECT employee_cd, used_at, use_month, date_trunc('month', used_at)::DATE AS month_start FROM ({USAGE_AMOUNTS})
 """
 
 
@@ -153,7 +154,7 @@ def employee_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.employee_entitlements(tables.employee, policy.policy_chains(tables.discount_setup))
 
 
-CHAINS = f"""
+POLICY_CHAINS = f"""
 SELECT e.employee_cd, c.channel, covers.group_id
 FROM ({_CHANNEL_BRAND_GROUPS}) c
 JOIN discount_setup covers ON covers.kind = 'group_brand_group' AND covers.brand_group_id = c.brand_group_id
@@ -162,7 +163,7 @@ JOIN discount_setup p ON p.kind = 'legal_policy' AND p.policy_id = g.policy_id
 JOIN employee e ON e.legal_cd = p.legal_cd
 """
 
-EMPLOYEE_ENTITLEMENTS_SQL = f"SELECT *, count(*) AS chains FROM ({CHAINS}) GROUP BY ALL"
+EMPLOYEE_ENTITLEMENTS_SQL = f"SELECT *, count(*) AS chains FROM ({POLICY_CHAINS}) GROUP BY ALL"
 
 
 def _attributed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,7 @@ def group_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 # The final table as it follows from the purchases in a table named ``counted``.
 _CHARGED = f"""
 SELECT employee_cd, group_id, date_trunc('month', used_at)::DATE AS month_start, sum(amount) AS amount
-FROM counted JOIN ({CHAINS}) USING (employee_cd, channel)
+FROM counted JOIN ({POLICY_CHAINS}) USING (employee_cd, channel)
 GROUP BY ALL
 """
 
@@ -222,7 +223,7 @@ def replace_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPLACE_FROM_MONTH_SQL = f"""
 SELECT employee_cd, channel, use_month, sum(amount) AS amount
-FROM ({USAGE}) WHERE used_at >= '2020-01-01' AND used_at < '2021-06-30' GROUP BY ALL
+FROM ({USAGE_AMOUNTS}) WHERE used_at >= '2020-01-01' AND used_at < '2021-06-30' GROUP BY ALL
 """
 
 
@@ -239,7 +240,7 @@ def _after_two_rollups(tables: Inputs, chains: DataFrame) -> Store:
 
 # The purchases that are counted after the first run and today's.
 _COUNTED = f"""
-SELECT * FROM ({USAGE})
+SELECT * FROM ({USAGE_AMOUNTS})
 WHERE used_at > '2021-05-01' OR used_at > '2020-01-01' AND used_at < '2021-05-01' AND loaded_at < '2021-05-16'
 """
 
@@ -295,7 +296,7 @@ WITH was AS ({EMPLOYEE_DISCOUNT_ROLLUP_SQL}),
 now AS (
     WITH counted AS (
         SELECT * FROM ({_COUNTED}) WHERE use_month < '2020-07'
-        UNION ALL SELECT * FROM ({USAGE}) WHERE use_month >= '2020-07')
+        UNION ALL SELECT * FROM ({USAGE_AMOUNTS}) WHERE use_month >= '2020-07')
     {_CHARGED})
 SELECT now.*, was.amount AS previous_amount,
        CASE WHEN was.group_id IS NULL THEN 'new'

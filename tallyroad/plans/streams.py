@@ -6,9 +6,9 @@ from tallyroad.jobs.addresses import DELIVERY_RESULTS
 from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.address.replies import MATCH_COLUMNS
 from tallyroad.operators.orders.ledger import Orders
-from tallyroad.plans.address_replies import JUDGED, LATEST
-from tallyroad.plans.address_text import ELIGIBLE
-from tallyroad.plans.ledger import ENTRIES
+from tallyroad.plans.address_replies import JUDGED_REPLIES, LATEST_REPLIES
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS
+from tallyroad.plans.ledger import LEDGER_ENTRIES
 from tallyroad.plans.rollup import DATED_USAGE, GROUP_USAGE_SQL
 from tallyroad.sources.inbox import Replay
 from tallyroad.sources.inputs import Inputs
@@ -105,7 +105,7 @@ def stream_address_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ADDRESS_STANDARDIZE_SQL = f"""
 SELECT customer_id, row_id AS seq, source, addr, road_addr, building_code, zip_code
-FROM ({ELIGIBLE}) JOIN ({LATEST}) USING (lookup_key)
+FROM ({ELIGIBLE_TEXTS}) JOIN ({LATEST_REPLIES}) USING (lookup_key)
 WHERE source <> 'book' AND outcome <> 'error'
 QUALIFY row_number() OVER (PARTITION BY customer_id, row_id ORDER BY source) = 1
 """
@@ -122,8 +122,8 @@ def stream_address_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ADDRESS_REPLIES_SQL = f"""
 SELECT row_id AS address_id, a.lookup_key, response_id, coalesce(r.outcome, 'timed_out') AS outcome, building_code
-FROM ({ELIGIBLE}) a
-LEFT JOIN ({JUDGED}) r ON r.lookup_key = a.lookup_key AND r.outcome <> 'error'
+FROM ({ELIGIBLE_TEXTS}) a
+LEFT JOIN ({JUDGED_REPLIES}) r ON r.lookup_key = a.lookup_key AND r.outcome <> 'error'
       AND fetched_at BETWEEN saved_at AND saved_at + INTERVAL 48 HOURS
 WHERE source = 'book'
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY fetched_at, response_id) = 1
@@ -142,5 +142,5 @@ def stream_ledger_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LEDGER_CLAIMS_SQL = f"""
 SELECT DISTINCT line_id, employee_cd, coalesce(claim_rows, 0) AS claim_rows,
        coalesce(claimed_amount, 0) AS claimed_amount, total_price, last_claimed_at
-FROM ({ENTRIES})
+FROM ({LEDGER_ENTRIES})
 """

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyroad.jobs.usage import estimate_active_employees, load_validated
 from tallyroad.operators.orders.ledger import Orders, ledger_entries
 from tallyroad.operators.usage import audit, limits, reports, sketches
-from tallyroad.plans.ledger import ENTRIES
-from tallyroad.plans.rollup import CHAINS, DATED_USAGE, USAGE
+from tallyroad.plans.ledger import LEDGER_ENTRIES
+from tallyroad.plans.rollup import DATED_USAGE, POLICY_CHAINS, USAGE_AMOUNTS
 from tallyroad.sources.inputs import Inputs
 from tallyroad.sources.store import Store
 
@@ -23,7 +23,7 @@ WITH examined AS (
                    WHEN used_at IS NULL THEN 'no_time'
                    WHEN amount IS NULL THEN 'no_amount'
                    WHEN used_at > loaded_at THEN 'future' END AS defect
-    FROM ({USAGE})),
+    FROM ({USAGE_AMOUNTS})),
 numbered AS (
     SELECT *, row_number() OVER (
         PARTITION BY defect, employee_cd, channel, used_at, member_price, qty ORDER BY loaded_at) AS sending
@@ -53,7 +53,7 @@ WITH dropped AS (
                     WHERE kind = 'channel_brand_map' AND direction = 'N' AND s.channel = u.channel)
                 THEN 'unmapped_channel'
                 ELSE 'not_covered' END AS reason
-    FROM (SELECT * FROM ({DATED_USAGE}) ANTI JOIN ({CHAINS}) USING (employee_cd, channel)) u
+    FROM (SELECT * FROM ({DATED_USAGE}) ANTI JOIN ({POLICY_CHAINS}) USING (employee_cd, channel)) u
     LEFT JOIN employee e ON e.employee_cd = u.employee_cd)
 SELECT use_month, channel, reason, count(*) AS row_count, count(DISTINCT employee_cd) AS employees,
        sum(amount) AS amount
@@ -73,7 +73,7 @@ WITH weighted AS (
     SELECT legal_cd, use_month, coalesce(amount, 0) AS worth, coalesce(chains, 0) AS factor
     FROM ({DATED_USAGE})
     LEFT JOIN employee USING (employee_cd)
-    LEFT JOIN (SELECT employee_cd, channel, count(*) AS chains FROM ({CHAINS}) GROUP BY ALL)
+    LEFT JOIN (SELECT employee_cd, channel, count(*) AS chains FROM ({POLICY_CHAINS}) GROUP BY ALL)
         USING (employee_cd, channel))
 SELECT legal_cd, use_month, sum(worth) AS source_amount, sum(if(factor = 0, worth, 0)) AS dropped_amount,
        sum(worth * greatest(factor - 1, 0)) AS extra_amount, sum(worth * factor) AS attributed_amount
@@ -92,7 +92,7 @@ SELECT employee_cd, use_month,
        CASE WHEN date_diff('month', used_at, loaded_at) >= 2 THEN 'late'
             WHEN used_at = date_trunc('month', used_at) THEN 'midnight' END AS reason,
        count(*) AS row_count, sum(amount) AS amount, max(loaded_at) AS last_loaded_at
-FROM ({USAGE})
+FROM ({USAGE_AMOUNTS})
 WHERE reason IS NOT NULL
 GROUP BY ALL
 """
@@ -127,7 +127,7 @@ WITH history AS (
 ledger AS (
     SELECT employee_cd, strftime(used_at, '%Y-%m') AS use_month,
            coalesce(sum(member_price::DECIMAL(38, 4) * qty), 0) AS amount
-    FROM ({ENTRIES}) WHERE used_at IS NOT NULL GROUP BY ALL)
+    FROM ({LEDGER_ENTRIES}) WHERE used_at IS NOT NULL GROUP BY ALL)
 SELECT employee_cd, use_month, coalesce(h.amount, 0) AS history_amount, coalesce(l.amount, 0) AS ledger_amount,
        history_amount + ledger_amount AS total_amount,
        CASE WHEN l.amount IS NULL THEN 'history' WHEN h.amount IS NULL THEN 'ledger' ELSE 'both' END AS seen_in
@@ -212,7 +212,7 @@ def usage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USAGE_OUTLIERS_SQL = f"""
-WITH priced AS (SELECT * FROM ({USAGE}) WHERE amount > 0),
+WITH priced AS (SELECT * FROM ({USAGE_AMOUNTS}) WHERE amount > 0),
 quartiles AS (
     SELECT channel, sorted[(len(sorted) + 3) // 4] AS q1, sorted[(3 * len(sorted) + 3) // 4] AS q3
     FROM (SELECT channel, list(amount ORDER BY amount) AS sorted FROM priced GROUP BY ALL))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -35,13 +35,14 @@ PROGRESS = Table("pairing_progress", {"stream": "string", "at": "timestamp_ntz"}
 def standardize_deliveries(delivery: DataFrame, lookup: Lookup, store: Store) -> list[DataStreamWriter]:
     """Store a result for each arriving delivery row, from its general text or else its street text.
 
-    Rows with an eligible text for which neither lookup is decided go to a table for retrying.
+    Rows with an eligible text for which neither lookup is decided go to a table for retrying. The
+    result table is that of the batch jobs, and rows that they have already stored are skipped.
     """
     lookup = lookup.precomputed()
 
     def change(release: Release, batch: DataFrame) -> None:
         texts = typed.eligible_addresses(batch, DELIVERY).unionByName(typed.eligible_addresses(batch, STREET))
-        resolved = lookup.resolve(texts)
+        resolved = lookup.resolve(typed.pending(texts, release.read(DELIVERY_RESULTS), DELIVERY.keys))
         chosen = first_per_key(resolved, DELIVERY.keys, [~is_decided(), F.col("source") == STREET.name])
         release.split(as_new_results(chosen, None), is_decided(), DELIVERY_RESULTS, DELIVERY_RETRIES)
 
@@ -97,7 +98,7 @@ def _is_open(state: str) -> bool:
     return state == _OPEN
 
 
-def _advance(release: Release, events: DataFrame) -> list:
+def _advance(release: Release, events: DataFrame) -> list[Column]:
     """Record how far the saves and the replies have come, and return the two times, each possibly null."""
     seen = release.read(PROGRESS).unionByName(events.select(*PROGRESS.columns))
     release.replace(PROGRESS, seen.groupBy("stream").agg(F.max("at").alias("at")))

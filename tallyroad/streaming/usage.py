@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyroad.functions.dates import as_instant, instant_day, month_label
 from tallyroad.functions.money import TOTAL
 from tallyroad.jobs.rollup import DISCOUNT_KEY, DISCOUNT_USAGE
+from tallyroad.operators.joins import not_yet_in
 from tallyroad.operators.policy import policy_chains
 from tallyroad.operators.usage import limits, visits
 from tallyroad.operators.usage.audit import PURCHASE
@@ -61,9 +62,10 @@ def distinct_purchases(usage: DataFrame, store: Store) -> list[DataStreamWriter]
 
     def change(release: Release, batch: DataFrame) -> None:
         arrived, months = with_parts(batch.select(*PURCHASE).distinct(), PURCHASES.part)
-        same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in PURCHASE]
-        unseen = arrived.alias("arrived").join(release.read(PURCHASES, months).alias("stored"), same, "left_anti")
-        release.append(PURCHASES, unseen)
+        # As fields of one struct, nulls compare equal.
+        whole = F.struct(*PURCHASE).alias("purchase")
+        unseen = not_yet_in(arrived.select(whole), release.read(PURCHASES, months).select(whole), ["purchase"])
+        release.append(PURCHASES, unseen.select("purchase.*"))
 
     return [commit_each_batch(usage, store, PURCHASES.name, change)]
 
@@ -79,7 +81,7 @@ def limit_alerts(usage: DataFrame, store: Store, limit: Decimal = limits.MONTHLY
         arrived, months = with_parts(limits.account_entries(batch, "loaded_at"), BALANCES.part)
         entries = arrived.unionByName(release.read(BALANCES, months), allowMissingColumns=True)
         raised = limits.limit_alerts(entries, limit).where(F.col("alerted_at").isNotNull())
-        release.append(ALERTS, raised.join(release.read(ALERTS, months), [*limits.ACCOUNT, "level"], "left_anti"))
+        release.append(ALERTS, not_yet_in(raised, release.read(ALERTS, months), [*limits.ACCOUNT, "level"]))
         release.replace(BALANCES, entries.groupBy(*limits.ACCOUNT).agg(*added_up("amount")), months)
 
     return [commit_each_batch(usage, store, ALERTS.name, change)]

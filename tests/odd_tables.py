@@ -1,4 +1,4 @@
-"""Small input tables full of nulls, ties, repeats, dangling references and values on the bounds.
+"""Small input tables full of nulls, ties, repeats, dangling keys and values on the bounds.
 
 Every row is made up for the tests, including the deliberately corrupted addresses and replies.
 """

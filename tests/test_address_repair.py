@@ -7,7 +7,7 @@ import regex
 
 from tallyroad.functions.address import PROVINCE_ALIASES, ROAD_ADDRESS_PATTERN, ROAD_PART_PATTERN
 from tallyroad.plans.address_repair import respaced_road_match, similar_address_match
-from tallyroad.plans.gazetteer import BEST, MATCHED
+from tallyroad.plans.gazetteer import BEST_BUILDINGS, MATCHED_TEXTS
 from tests.support import bag, run_sql
 
 
@@ -17,7 +17,7 @@ def data_dir(request, odd_dir, data_root):
 
 
 def best_codes(data_dir):
-    return dict(run_sql(data_dir, f"SELECT lookup_key, building_code FROM ({BEST})")[1])
+    return dict(run_sql(data_dir, f"SELECT lookup_key, building_code FROM ({BEST_BUILDINGS})")[1])
 
 
 def key_if_eligible(text):
@@ -44,7 +44,7 @@ def test_respaced_matches(spark, data_dir):
 
 
 def test_every_unmatched_key_gets_its_most_similar_building(spark, data_dir):
-    _, unmatched = run_sql(data_dir, f"SELECT DISTINCT lookup_key FROM ({MATCHED}) WHERE building_code IS NULL")
+    _, unmatched = run_sql(data_dir, f"SELECT DISTINCT lookup_key FROM ({MATCHED_TEXTS}) WHERE building_code IS NULL")
     official = list(best_codes(data_dir))
     squeezed = {key: key.replace(" ", "") for key in [*official, *(key for (key,) in unmatched)]}
     grams = {key: set(zip(text, text[1:])) for key, text in squeezed.items()}

@@ -1,6 +1,7 @@
 """The general operators agree with brute force, and spread a key that holds a third of all rows."""
 
 import random
+import re
 from itertools import accumulate, groupby
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroad.operators import ordered, rows
 from tallyroad.operators.components import connected_components
-from tallyroad.operators.joins import lookup_join
+from tallyroad.operators.joins import lookup_join, not_yet_in
 from tallyroad.operators.ranking import top_per_group
 from tallyroad.operators.similarity import most_similar
 from tallyroad.sources.schemas import small_table
@@ -46,6 +47,12 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
     assert "Broadcast" not in plan_of(lookup_join(facts, spark.range(10**9).toDF("key"), ["key"]))
 
 
+def test_a_few_rows_are_checked_against_a_large_table_by_a_scan(spark):
+    unseen = not_yet_in(spark.range(-2, 2), spark.range(5_000_000), ["id"])
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(unseen))
+    assert bag(unseen) == bag([(-2,), (-1,)])
+
+
 def test_top_per_group_discards_rows_before_the_shuffle(spark):
     plan = plan_of(top_per_group(skewed(spark), ["key"], ["id"], 3))
     assert "Partial" in plan[plan.index("Exchange") :]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyroad.operators.address import reports
 from tallyroad.operators.usage import sketches
 from tallyroad.plans.address_replies import approx_lookup_volume
-from tallyroad.plans.address_text import ELIGIBLE
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS
 from tallyroad.plans.rollup import DATED_USAGE
 from tallyroad.plans.usage_reports import approx_active_employees, approx_discount_quantiles
 from tests.support import bag, run_sql
@@ -47,7 +47,7 @@ def test_discount_quantiles(spark, data_dir):
 
 
 def test_lookup_volume(spark, data_dir):
-    _, listed = run_sql(data_dir, f"SELECT source, list(lookup_key) FROM ({ELIGIBLE}) GROUP BY ALL")
+    _, listed = run_sql(data_dir, f"SELECT source, list(lookup_key) FROM ({ELIGIBLE_TEXTS}) GROUP BY ALL")
     keys = {source: set(found) for source, found in listed}
     rows = approx_lookup_volume(spark, data_dir).collect()
     assert [row[:2] for row in rows] == [("book", "delivery"), ("book", "street"), ("delivery", "street")]

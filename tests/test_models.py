@@ -11,8 +11,8 @@ from tallyroad.models.risk import RiskModel
 from tallyroad.operators.address.typed import typed_addresses
 from tallyroad.operators.orders.ledger import Orders
 from tallyroad.plans import models
-from tallyroad.plans.address_replies import LATEST
-from tallyroad.plans.address_text import ELIGIBLE
+from tallyroad.plans.address_replies import LATEST_REPLIES
+from tallyroad.plans.address_text import ELIGIBLE_TEXTS
 from tallyroad.plans.gazetteer import DELIVERY_COLUMN_CONFLICTS_SQL
 from tallyroad.plans.ledger import EMPLOYEE_ORDERS_SQL, LIVE_LINES_SQL
 from tallyroad.plans.rollup import DATED_USAGE
@@ -80,7 +80,7 @@ def test_address_miss(spark, tables):
     _, expected = run_sql(
         data_dir,
         f"""SELECT source, customer_id, row_id, outcome <> 'matched', addr
-            FROM ({ELIGIBLE}) JOIN ({LATEST}) USING (lookup_key)
+            FROM ({ELIGIBLE_TEXTS}) JOIN ({LATEST_REPLIES}) USING (lookup_key)
             WHERE outcome <> 'error' AND saved_at >= '2021-01-01'""",
     )
     rows = models.address_miss_model(spark, data_dir).collect()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyroad.jobs.rollup import Scope
-from tallyroad.operators.address import replies, typed
+from tallyroad.operators.address import repair, replies, typed
 from tallyroad.operators.address.gazetteer import match_buildings
 from tallyroad.operators.orders.ledger import Orders, order_ledger
 from tallyroad.operators.policy import policy_chains
@@ -61,6 +61,12 @@ def test_normalising_needs_no_shuffle_and_one_scan_of_both_delivery_columns(tabl
     assert "street_addr" in scan_of(eligible, "delivery_address")
 
 
+def test_addresses_are_counted_per_key_before_they_meet_the_gazetteer(tables):
+    eligible = typed.all_eligible(tables.address_book, tables.delivery_address)
+    plan = plan_of(repair.unmatched_roads(eligible, tables.gazetteer))
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_large_inputs_are_joined_without_broadcasts_products_or_python(large_spark, odd_dir):
     tables = Inputs(large_spark, odd_dir)
     totals = monthly.monthly_usage(tables.usage_history)

@@ -117,7 +117,7 @@ def test_deliveries_fall_back_to_the_street_text_and_else_wait_for_a_retry(spark
     lookup = Lookup.from_replies(table(spark, "lookup_response", [(1, KEY, GOOD, "2021-01-01")]))
     texts = [(TEXT, TEXT), (unasked, TEXT), (unasked, unasked), (None, "가람동 1")]
     rows = [("C", seq, "0001", *pair, "2021-01-01") for seq, pair in enumerate(texts, start=1)]
-    feed(inbox, addresses.standardize_deliveries(inbox.stream, lookup, store), rows[:1], rows[1:])
+    feed(inbox, addresses.standardize_deliveries(inbox.stream, lookup, store), rows[:1], rows)
     assert bag(store.read(DELIVERY_RESULTS), "seq", "source") == bag([(1, "delivery"), (2, "street")])
     assert bag(store.read(addresses.DELIVERY_RETRIES), "seq") == {(3,): 1}
 
