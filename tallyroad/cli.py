@@ -5,7 +5,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -83,6 +83,8 @@ def run_addresses(run: Run) -> None:
 
 def run_fetch(run: Run) -> None:
     """Ask the search service about every lookup key that has no stored reply."""
+    if run.args.again:
+        lookups.forget_replies(run.store, misses_too=run.args.again == "misses")
     requests = search_requests(all_eligible(run.tables.address_book, run.tables.delivery_address))
     service, access_key = http_search_service(run.args.endpoint), os.environ[run.args.access_key_variable]
     lookups.fetch_replies(requests, service, access_key, run.store, run.args.concurrency)
@@ -110,6 +112,16 @@ def run_ledger(run: Run) -> None:
     job(Orders.of(run.tables), run.tables.discount_setup, run.tables.employee, run.store)
 
 
+def run_statement(run: Run) -> None:
+    """Charge the stored ledger's discounts to accounting segments, in one folder per month."""
+    ledger.publish_statement(run.store.read(ledger.LEDGER), run.store)
+
+
+def run_settle(run: Run) -> None:
+    """Mark the open rows of the stored ledger as settled."""
+    ledger.settle_ledger(run.store, run.args.at)
+
+
 def run_check_orders(run: Run) -> None:
     """Check orders, lines, discounts and claims against each other, and store the offending rows."""
     run.emit(ledger.check_integrity(Orders.of(run.tables), run.tables.employee, run.store))
@@ -244,11 +256,15 @@ def build_parser() -> argparse.ArgumentParser:
     fetch = command(run_fetch, _job_options, needs=["--endpoint"])
     fetch.add_argument("--access-key-variable", required=True, help="environment variable that holds the key")
     fetch.add_argument("--concurrency", type=int, default=8, help="calls that may be under way at once")
+    fetch.add_argument("--again", choices=("errors", "misses"), help="also repeat errors, or errors and misses")
     command(run_rollup, _job_options, _scope_options)
     command(run_load_usage, _job_options, _output_options)
     command(run_usage_counts, _data_options, _output_options, needs=["--employee"])
     rebuild = command(run_ledger, _job_options)
     rebuild.add_argument("--keep-settlements", action="store_true", help="leave unchanged lines settled")
+    command(run_statement, _store_options)
+    settle = command(run_settle, _store_options)
+    settle.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="by default now")
     command(run_check_orders, _job_options, _output_options)
     command(run_import_stock, _job_options)
     command(run_correct_lot, _store_options, needs=["--sku", "--ymd", "--lot"])

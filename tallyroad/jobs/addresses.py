@@ -16,7 +16,7 @@ from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, is_decid
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, AddressSource
 from tallyroad.operators.rows import upsert
 from tallyroad.sources.scratch import materialize_counted
-from tallyroad.sources.store import Store, Table
+from tallyroad.sources.store import Store, Table, only
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +132,7 @@ def purge_misses(store: Store) -> None:
     """
     with store.release() as release:
         for table in (BOOK_RESULTS, DELIVERY_RESULTS):
-            release.clear(table, lambda part: part == _MISSES)
+            release.clear(table, only(_MISSES))
 
 
 def refresh_results(rows: DataFrame, source: AddressSource, lookup: Lookup, store: Store) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.sources.schemas import small_table
-from tallyroad.sources.store import Store, Table
+from tallyroad.sources.store import Store, Table, only
 
 log = logging.getLogger(__name__)
 
@@ -20,12 +20,12 @@ def report_quality(store: Store, model: str, metrics: Mapping[str, float | None]
     log.info("%s on held-out rows: %s", model, dict(metrics))
     rows = [(model, metric, None if value is None else float(value)) for metric, value in metrics.items()]
     with store.release() as release:
-        release.replace(MODEL_QUALITY, small_table(store.spark, rows, MODEL_QUALITY.columns), model.__eq__)
+        release.replace(MODEL_QUALITY, small_table(store.spark, rows, MODEL_QUALITY.columns), only(model))
 
 
 def stored_quality(store: Store, model: str) -> dict[str, float | None]:
     """The metrics that a model last reported."""
-    return dict(store.read(MODEL_QUALITY, model.__eq__).select("metric", "value").collect())
+    return dict(store.read(MODEL_QUALITY, only(model)).select("metric", "value").collect())
 
 
 def risk_metrics(scored: DataFrame, label: str) -> dict[str, float | None]:

@@ -65,6 +65,7 @@ def _tastes(owned: DataFrame, articles: DataFrame, buyers: int, tastes: int) ->
         lookup_join(owned, telling.limit(_TELLING_ARTICLES), ["goods_id"])
         .groupBy("employee_cd")
         .agg(F.collect_list("goods_id").alias("goods"))
+        .sortWithinPartitions("employee_cd")
     )
     if not described:
         return baskets.select("employee_cd", F.lit(_NO_TASTE).alias("taste"))

@@ -31,7 +31,7 @@ def cluster_employees(usage: DataFrame, employee: DataFrame, store: Store, clust
     with store.release() as release:
         release.clear(CLUSTER_MEMBERS)
         if channels:
-            profiles = materialize(_profiles(counts, channels))
+            profiles = materialize(_profiles(counts, channels).sortWithinPartitions("employee_cd"))
             learner = KMeans(k=clusters, tol=1e-3, predictionCol="cluster_id")
             models = [learner.fit(profiles, {learner.seed: seed}) for seed in range(starts)]
             release.append(CLUSTER_MEMBERS, min(models, key=lambda m: m.summary.trainingCost).transform(profiles))

@@ -1,4 +1,7 @@
-"""Reading and judging the logged replies of the address search service."""
+"""Reading and judging the logged replies of the address search service.
+
+The long expressions are cached, since building one takes hundreds of calls into the JVM.
+"""
 
 from functools import cache
 
@@ -30,6 +33,11 @@ def is_decided() -> Column:
     return F.col("outcome").isin(MATCHED, NO_RESULT, NO_EXACT_MATCH)
 
 
+def is_usable() -> Column:
+    """Whether a classified reply is a true answer, rather than an error or a refusal that looks like a miss."""
+    return is_decided() & ~F.col("refused")
+
+
 @cache
 def _body_fields() -> dict[str, Column]:
     results = results_in(F.col("_parsed"))
@@ -125,7 +133,7 @@ def compact(responses: DataFrame) -> DataFrame:
 
     Errors and refusals are not usable, so an outage never pushes a good reply out of the cache.
     """
-    usable = (is_decided() & ~F.col("refused")).alias("usable")
+    usable = is_usable().alias("usable")
     per_key = (
         classify(responses)
         .groupBy("lookup_key")

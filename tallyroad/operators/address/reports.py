@@ -47,12 +47,13 @@ def hot_keys(addresses: DataFrame, share: float = 0.002) -> DataFrame:
     """The keys behind at least ``share`` of all addresses, found with a fixed number of counters.
 
     A first pass keeps ``2 / share`` counters, which cannot lose such a key. A second pass counts
-    just those suspects, with all other keys lumped together for the total.
+    just those suspects, with all other keys lumped together for the total. The number of counters
+    thus bounds all that is broadcast or gathered.
     """
     keys = addresses.select("lookup_key")
-    (suspects,) = keys.freqItems(["lookup_key"], share / 2).first()
-    suspect = F.when(F.col("lookup_key").isin(suspects), F.col("lookup_key"))
-    counted = addresses_per_key(keys.select(suspect.alias("lookup_key")))
+    suspects = keys.freqItems(["lookup_key"], share / 2).select(F.explode("lookup_key_freqItems").alias("suspect"))
+    flagged = keys.join(F.broadcast(suspects), F.col("lookup_key") == F.col("suspect"), "left")
+    counted = addresses_per_key(flagged.select(F.col("suspect").alias("lookup_key")))
     return (
         counted.agg(F.sum("addresses").alias("total"), F.collect_list(F.struct(*counted.columns)).alias("keys"))
         .select("total", F.inline("keys"))

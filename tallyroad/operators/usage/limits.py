@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroad.functions.dates import month_label
 from tallyroad.functions.money import discount_amount
-from tallyroad.operators.joins import lookup_join
+from tallyroad.operators.joins import lookup_join, shuffle_partitions
 from tallyroad.operators.ordered import running_sum, scan_in_order
 from tallyroad.sources.scratch import materialize
 
@@ -28,19 +28,29 @@ def account_entries(usage: DataFrame, booked_at: str) -> DataFrame:
 
 
 def running_balances(entries: DataFrame, above: Decimal) -> DataFrame:
-    """The ``balance`` after each moment, for all accounts that could ever be above an amount.
+    """Entries with the ``balance`` after their moment, for all accounts that could ever be above an amount.
 
     Entries of one moment are booked together. An account whose charges do not pass the amount even
-    without its returns cannot get there, and is set aside before anything is sorted.
+    without its returns cannot get there, and is set aside before anything is sorted. The same pass
+    shows whether any account exceeds one task's share of the rows, and so has to be cut into slices.
     """
-    charged = entries.where(F.col("amount") > 0).groupBy(*ACCOUNT).agg(F.sum("amount").alias("charges"))
-    at_risk = materialize(charged.where(F.col("charges") > above).select(*ACCOUNT))
-    steps = lookup_join(entries, at_risk, ACCOUNT).groupBy(*ACCOUNT, "at").agg(F.sum("amount").alias("amount"))
+    charged = entries.groupBy(*ACCOUNT).agg(
+        F.sum(F.greatest("amount", F.lit(0))).alias("charges"), F.count("amount").alias("rows")
+    )
+    at_risk, largest_share = materialize_with(
+        charged.where(F.col("charges") > above), F.try_divide(F.max("rows"), F.sum("rows"))
+    )
+    booked = lookup_join(entries, at_risk.select(*ACCOUNT), ACCOUNT)
+    if (largest_share or 0) * shuffle_partitions(entries) <= 1:
+        return booked.withColumn("balance", F.sum("amount").over(Window.partitionBy(*ACCOUNT).orderBy("at")))
+    steps = booked.groupBy(*ACCOUNT, "at").agg(F.sum("amount").alias("amount"))
     return scan_in_order(steps, ACCOUNT, ["at"], balance=running_sum(F.col("amount")))
 
 
-def _first_above(amount: Column) -> Column:
-    return F.min(F.when(F.col("balance") > amount, F.struct("at", "balance")))
+def _first_above(amount: Decimal, moment: str, balance: str) -> list[Column]:
+    """Aggregates, under the given names, for the first moment above an amount and the balance then."""
+    when_above = F.when(F.col("balance") > amount, F.col("at"))
+    return [F.min(when_above).alias(moment), F.min_by("balance", when_above).alias(balance)]
 
 
 def limit_breaches(usage: DataFrame, limit: Decimal = MONTHLY_LIMIT) -> DataFrame:
@@ -49,30 +59,28 @@ def limit_breaches(usage: DataFrame, limit: Decimal = MONTHLY_LIMIT) -> DataFram
         running_balances(account_entries(usage, "used_at"), limit)
         .groupBy(*ACCOUNT)
         .agg(
-            _first_above(F.lit(limit)).alias("breach"),
+            *_first_above(limit, "breached_at", "amount_at_breach"),
             F.max("balance").alias("peak_amount"),
             F.sum("amount").alias("final_amount"),
         )
-        .where(F.col("breach").isNotNull())
-        .select(
-            *ACCOUNT,
-            F.col("breach.at").alias("breached_at"),
-            F.col("breach.balance").alias("amount_at_breach"),
-            "peak_amount",
-            "final_amount",
-        )
+        .where(F.col("breached_at").isNotNull())
     )
 
 
-def limit_alerts(
-    entries: DataFrame, limit: Decimal = MONTHLY_LIMIT, levels: Sequence[int] = ALERT_LEVELS
-) -> DataFrame:
-    """For each account and ``level``, a percentage of the limit, the first moment above it."""
+def limit_alerts(entries: DataFrame, limit: Decimal = MONTHLY_LIMIT, levels: Sequence[int] = ALERT_LEVELS) -> DataFrame:
+    """For each account and ``level``, a percentage of the limit, the first moment above it.
+
+    An entry without a time is an opening balance: it comes first and raises no alert itself.
+    """
+    amounts = {level: Decimal(limit) * level / 100 for level in levels}
+    alerts = (
+        F.struct(F.lit(level).alias("level"), *_first_above(amount, "alerted_at", "balance"))
+        for level, amount in amounts.items()
+    )
     return (
-        running_balances(entries, Decimal(limit) * min(levels) / 100)
-        .withColumn("level", F.explode(F.lit(list(levels))))
-        .groupBy(*ACCOUNT, "level")
-        .agg(_first_above(F.col("level") * (Decimal(limit) / 100)).alias("first"))
-        .where(F.col("first").isNotNull())
-        .select(*ACCOUNT, "level", F.col("first.at").alias("alerted_at"), "first.balance")
+        running_balances(entries, min(amounts.values()))
+        .groupBy(*ACCOUNT)
+        .agg(F.array(*alerts).alias("alerts"))
+        .select(*ACCOUNT, F.inline("alerts"))
+        .where(F.col("alerted_at").isNotNull())
     )

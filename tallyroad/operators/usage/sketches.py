@@ -30,7 +30,10 @@ def active_employees(sketches: DataFrame) -> DataFrame:
 
 
 def discount_quantiles(usage: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Median and upper percentiles of the discount per purchase, within ``1 / accuracy`` in rank."""
+    """Median and upper percentiles of the discount per purchase, within ``1 / accuracy`` in rank.
+
+    The sketch holds doubles, which keep all four places of any amount below 100 billion won.
+    """
     estimates = F.percentile_approx(discount_amount(), list(_QUANTILES.values()), accuracy)
     return (
         usage.dropna(subset=["used_at", "member_price", "qty"])

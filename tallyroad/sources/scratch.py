@@ -44,15 +44,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *divided_by: str) -> DataFrame:
     """Compute rows once and read them back from the shared folder.
 
     This cuts the lineage, fixes values that recomputation could change, and tells the planner the
-    true size of the rows, which decides whether they may be broadcast.
+    true size of the rows, which decides whether they may be broadcast. Filters on ``divided_by``
+    columns will read only their own files.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*divided_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -38,6 +38,11 @@ def every_part(label: str) -> bool:
     return True
 
 
+def only(*labels: str) -> PartFilter:
+    """Select the parts with these labels."""
+    return frozenset(labels).__contains__
+
+
 def months_from(cutoff: str) -> PartFilter:
     """Select the cutoff month and all later ones. Rows without a month are never selected."""
     return lambda label: label != UNLABELLED and label >= cutoff
@@ -51,7 +56,7 @@ def month_of(column: str) -> str:
 def with_parts(rows: DataFrame, *labels: Column) -> tuple[DataFrame, PartFilter]:
     """Compute rows once, and select the parts that any of the labels names for any of them."""
     written, found = materialize_with(rows, F.concat(*(F.collect_set(label) for label in labels)))
-    return written, set(found).__contains__
+    return written, only(*found)
 
 
 @dataclass(frozen=True)
@@ -71,15 +76,13 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> PartFilter:
         """Select the parts that these rows fall into."""
-        labels = {label for (label,) in rows.select(self.part).distinct().collect()}
-        return labels.__contains__
+        return only(*rows.agg(F.collect_set(self.part)).first()[0])
 
 
 class Snapshot:
     """The tables of a store as one release left them."""
 
-    def __init__(self, store: "Store", number: int, manifest: dict):
-        self.number = number
+    def __init__(self, store: "Store", manifest: dict):
         self._store = store
         self._manifest = manifest
 
@@ -199,7 +202,8 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The latest release. Tables read from one snapshot always agree with each other."""
-        return Snapshot(self, *self._load())
+        _, manifest = self._load()
+        return Snapshot(self, manifest)
 
     def read(self, table: Table, parts: PartFilter = every_part) -> DataFrame:
         """A table as of the latest release. Later releases do not change the DataFrame."""
@@ -214,7 +218,7 @@ class Store:
         with self._turn:
             number, manifest = self._load()
             changed = deepcopy(manifest)
-            yield Release(self, number + 1, changed)
+            yield Release(self, changed)
             if changed != manifest:
                 files.publish_text(self.spark, self._manifest_path(number + 1), json.dumps(changed, indent=1))
 

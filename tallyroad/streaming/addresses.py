@@ -15,7 +15,7 @@ from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET
 from tallyroad.operators.ordered import as_of_join
 from tallyroad.operators.ranking import first_per_key
 from tallyroad.sources.scratch import materialize
-from tallyroad.sources.store import Release, Store, Table
+from tallyroad.sources.store import Release, Store, Table, only
 from tallyroad.streaming.batches import commit_each_batch
 
 TIMED_OUT = "timed_out"
@@ -77,7 +77,7 @@ def pair_with_replies(
             ["response_id"],
         )
         address = ["address_id", "lookup_key", "at"]
-        still_open = release.read(PAIRINGS, _is_open).select(*address)
+        still_open = release.read(PAIRINGS, only(_OPEN)).select(*address)
         waiting = still_open.unionByName(events.where(F.col("stream") == "saves").select(*address))
 
         deadline = F.col("at") + F.lit(wait)
@@ -87,17 +87,13 @@ def pair_with_replies(
             *(answer[name].alias(name) for name in _REPLY),
             F.when(F.least("after.at", deadline) < replies_reached, "final").otherwise(_OPEN).alias("state"),
         )
-        release.replace(PAIRINGS, paired.fillna({"outcome": TIMED_OUT}), _is_open)
+        release.replace(PAIRINGS, paired.fillna({"outcome": TIMED_OUT}), only(_OPEN))
         passed = (F.col("at") < saves_reached) & (F.col("at") < replies_reached)
         release.replace(HELD_REPLIES, known.where(~F.coalesce(passed, F.lit(False))))
 
     return [commit_each_batch(saves.unionByName(replies, allowMissingColumns=True), store, PAIRINGS.name, change)]
 
 
-def _is_open(state: str) -> bool:
-    return state == _OPEN
-
-
 def _advance(release: Release, events: DataFrame) -> list[Column]:
     """Record how far the saves and the replies have come, and return the two times, each possibly null."""
     seen = release.read(PROGRESS).unionByName(events.select(*PROGRESS.columns))

@@ -73,14 +73,14 @@ def distinct_purchases(usage: DataFrame, store: Store) -> list[DataStreamWriter]
 def limit_alerts(usage: DataFrame, store: Store, limit: Decimal = limits.MONTHLY_LIMIT) -> list[DataStreamWriter]:
     """Alert once per employee, month and level. Usage must arrive in the order of ``loaded_at``.
 
-    A stored balance enters each batch as an entry without a time, which sorts before all others.
+    Each batch opens with the stored balances of the months that it touches.
     Balances and alerts are committed together, so a restart neither loses nor repeats an alert.
     """
 
     def change(release: Release, batch: DataFrame) -> None:
         arrived, months = with_parts(limits.account_entries(batch, "loaded_at"), BALANCES.part)
         entries = arrived.unionByName(release.read(BALANCES, months), allowMissingColumns=True)
-        raised = limits.limit_alerts(entries, limit).where(F.col("alerted_at").isNotNull())
+        raised = limits.limit_alerts(entries, limit)
         release.append(ALERTS, not_yet_in(raised, release.read(ALERTS, months), [*limits.ACCOUNT, "level"]))
         release.replace(BALANCES, entries.groupBy(*limits.ACCOUNT).agg(*added_up("amount")), months)
 

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -9,6 +10,7 @@ from tallyroad import cli
 from tallyroad.jobs import addresses, ledger, rollup, stock
 from tallyroad.plans.gazetteer import GAZETTEER_MATCH_SQL
 from tallyroad.plans.ledger import EMPLOYEE_ORDER_LEDGER_SQL
+from tallyroad.plans.order_reports import SEGMENT_SETTLEMENT_SQL
 from tallyroad.plans.rollup import GROUP_USAGE_SQL, USAGE_COUNTS_SQL
 from tallyroad.plans.stock import PATCH_STOCK_LOT_SQL, STOCK_LOT_SPANS_SQL
 from tallyroad.plans.streams import STREAM_USAGE_DEDUP_SQL
@@ -57,6 +59,15 @@ def test_ledger_and_its_export(store, places, database, agrees):
     assert agrees(target.read("ledger", ledger.LEDGER_COLUMNS), EMPLOYEE_ORDER_LEDGER_SQL)
 
 
+def test_a_settled_ledger_stays_settled_on_request(store, places, agrees):
+    cli.main(["ledger", *places])
+    cli.main(["statement", "--store", store.root])
+    cli.main(["settle", "--store", store.root, "--at", "2021-07-01"])
+    cli.main(["ledger", *places, "--keep-settlements"])
+    assert agrees(store.read(ledger.STATEMENT), SEGMENT_SETTLEMENT_SQL)
+    assert set(bag(store.read(ledger.LEDGER), "settled", "settled_at")) == {("Y", datetime(2021, 7, 1))}
+
+
 def test_an_extracted_table_serves_as_input(spark, store, odd_dir, database, agrees):
     source, settings = database
     source.create("stock", Inputs(spark, odd_dir).stock_lot)
