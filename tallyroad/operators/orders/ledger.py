@@ -145,29 +145,29 @@ def ledger_projection(entries: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def order_ledger(orders: Orders, setup: DataFrame, employee: DataFrame) -> DataFrame:
+def order_ledger(orders: Orders, setup: DataFrame, employee: DataFrame, *also: str) -> DataFrame:
     """The complete ledger, with each row's ``line_id`` after the seventeen columns.
 
     Segments are added to the orders, of which there are fewer than ledger rows.
     """
     segmented = replace(orders, headers=update_segments(employee_orders(orders.headers), employee))
-    return ledger_projection(ledger_entries(segmented, setup), "line_id")
+    return ledger_projection(ledger_entries(segmented, setup), "line_id", *also)
 
 
-def carry_settlements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """A fresh ledger with the settlement marks of those stored lines whose total is unchanged.
+def merged_ledger(stored: DataFrame, orders: Orders, setup: DataFrame, employee: DataFrame) -> DataFrame:
+    """The complete ledger with the settlement marks of those stored lines whose total is unchanged.
 
     ``action`` is ``inserted`` for a new line, ``reopened`` for one whose total moved by
-    ``adjustment``, and otherwise ``kept``.
+    ``adjustment``, and otherwise ``kept``. The marks join the lines while those are still unique.
     """
     earlier = stored.groupBy("line_id").agg(F.max(F.struct("total_price", "settled", "settled_at")).alias("old"))
-    old, action = F.col("old"), F.col("action")
-    compared = lookup_join(fresh, earlier, ["line_id"], "left", costly=True).withColumn(
-        "action",
-        F.when(old.isNull(), "inserted")
-        .when(old["total_price"].eqNullSafe(F.col("total_price")), "kept")
-        .otherwise("reopened"),
-    )
-    marks = {name: F.when(action == "kept", old[name]).otherwise(F.col(name)) for name in ("settled", "settled_at")}
-    adjustment = F.when(action == "reopened", F.col("total_price") - old["total_price"])
-    return compared.withColumns({**marks, "adjustment": adjustment}).drop("old")
+    marked = replace(orders, lines=orders.lines.join(earlier, "line_id", "left"))
+    old, total = F.col("old"), F.col("total_price")
+    unchanged = old.isNotNull() & total.eqNullSafe(old["total_price"])
+    merged = {
+        "settled": F.when(unchanged, old["settled"]).otherwise(F.col("settled")),
+        "settled_at": F.when(unchanged, old["settled_at"]),
+        "action": F.when(old.isNull(), "inserted").when(unchanged, "kept").otherwise("reopened"),
+        "adjustment": F.when(~unchanged, total - old["total_price"]),
+    }
+    return order_ledger(marked, setup, employee, "old").withColumns(merged).drop("old")
