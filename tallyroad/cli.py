@@ -163,7 +163,7 @@ def run_export(run: Run) -> None:
         transfer.export_ledger(run.store, target, run.args.table)
     else:
         source = BOOK if run.args.what == BOOK.name else DELIVERY
-        transfer.export_address_results(run.store, source, target, run.args.table)
+        transfer.export_address_results(run.store, source, target, run.args.table, run.args.purge_misses)
 
 
 def _ledger_claims(run: Run) -> list:
@@ -275,6 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_export_rollup, _store_options, needs=["--from-month", "--target", "--stage-table", "--final-table"])
     export = command(run_export, _store_options, needs=["--target", "--table"])
     export.add_argument("what", choices=("ledger", BOOK.name, DELIVERY.name))
+    export.add_argument("--purge-misses", action="store_true", help="replace the table's misses by what is stored")
     stream = command(run_stream, _job_options, _lookup_options, needs=["--inbox"])
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of stopping when drained")

@@ -85,8 +85,8 @@ def province(cleaned: Column | str, aliases: Mapping[str, str] = PROVINCE_ALIASE
     typed = strip(F.substring_index(cleaned, " ", 1))
     if not aliases:
         return typed
-    official = F.str_to_map(F.lit(",".join(f"{short}:{name}" for short, name in aliases.items())))
-    return F.coalesce(F.try_element_at(official, typed), typed)
+    listed = "\n".join(f"{short} {name}" for short, name in aliases.items())
+    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(listed), F.lit("\n"), F.lit(" ")), typed), typed)
 
 
 def key_of_parts(province_name: Column | str, part: Column | str, cleaned: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Addresses as customers typed them: which ones the jobs take, and under which key."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,14 @@ PAGE_SIZE = 1000
 
 @dataclass(frozen=True)
 class AddressSource:
-    """One address column of one table, with the row key and the flag value of rows to process."""
+    """One address column of one table: its row key, the flag of rows to process, and its province aliases."""
 
     name: str
     keys: tuple[str, ...]
     text: str
     flag: str
     active_value: str
+    aliases: Mapping[str, str] = field(default_factory=address.PROVINCE_ALIASES.copy, compare=False)
 
     @property
     def is_active(self) -> Column:
@@ -40,14 +41,12 @@ DELIVERY = AddressSource("delivery", ("customer_id", "seq"), "addr", "addr_kind"
 STREET = AddressSource("street", ("customer_id", "seq"), "street_addr", "addr_kind", "0001")
 
 
-def eligible_addresses(
-    rows: DataFrame, source: AddressSource, aliases: Mapping[str, str] = address.PROVINCE_ALIASES
-) -> DataFrame:
+def eligible_addresses(rows: DataFrame, source: AddressSource) -> DataFrame:
     """The rows of one source that the jobs take, with the raw text in ``addr`` and its ``lookup_key``."""
     taken = rows.where(source.is_eligible).select(
         *source.keys, F.lit(source.name).alias("source"), F.col(source.text).alias("addr"), "saved_at"
     )
-    return with_computed_once(taken, lookup_key=address.lookup_key("addr", aliases))
+    return with_computed_once(taken, lookup_key=address.lookup_key("addr", source.aliases))
 
 
 def preferred_delivery_addresses(delivery: DataFrame) -> DataFrame:

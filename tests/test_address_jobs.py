@@ -1,6 +1,7 @@
 """Incremental standardisation: what is stored, what stays pending, and what a stop does."""
 
 import logging
+from dataclasses import replace
 
 import pytest
 
@@ -55,6 +56,11 @@ def test_hits_and_misses_are_stored_and_failures_stay_pending(spark, store, look
     assert bag(store.read(addresses.failures_of(BOOK)), "address_id") == {(4,): 1}
 
 
+def test_a_source_can_bring_its_own_province_aliases(spark, store, lookup):
+    source = replace(BOOK, aliases={**BOOK.aliases, "서울,": "서울특별시"})
+    assert addresses.standardize(book(spark, HIT, "서울, 중구 가람로 1"), source, lookup, store).matched == 2
+
+
 def test_the_street_column_gets_only_what_the_general_one_left(spark, store, lookup):
     rows = delivery(spark, (MISS, HIT), (LOT, HIT), (None, HIT), (BROKEN, HIT), (UNASKED, MISS), (LOT, None))
     addresses.launch(book(spark), rows, lookup, store)
