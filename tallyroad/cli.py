@@ -21,8 +21,9 @@ from tallyroad.operators.usage.monthly import usage_counts
 from tallyroad.plans import named_queries
 from tallyroad.session import build_session
 from tallyroad.sources.inbox import read_inbox
-from tallyroad.sources.inputs import Inputs, StoredInputs, landed_table
+from tallyroad.sources.inputs import Inputs, InputTables, StoredInputs, landed_table
 from tallyroad.sources.jdbc import Database
+from tallyroad.sources.relational import DatabaseInputs, Relation
 from tallyroad.sources.schemas import INPUT_COLUMNS
 from tallyroad.sources.service import http_search_service
 from tallyroad.sources.store import Store
@@ -44,8 +45,18 @@ class Run:
         return Store(self.spark, self.args.store)
 
     @cached_property
-    def tables(self) -> Inputs | StoredInputs:
-        return Inputs(self.spark, self.args.data, verify=True) if self.args.data else StoredInputs(self.store)
+    def tables(self) -> InputTables:
+        if self.args.data:
+            return Inputs(self.spark, self.args.data, verify=True)
+        if not self.args.databases:
+            return StoredInputs(self.store)
+        return DatabaseInputs(
+            {
+                name: Relation(self.database(settings_file), **relation)
+                for settings_file in self.args.databases
+                for name, relation in json.loads(settings_file.read_text())["relations"].items()
+            }
+        )
 
     @property
     def scope(self) -> rollup.Scope:
@@ -62,7 +73,9 @@ class Run:
         return Lookup.from_replies(lookups.fetched_responses(self.store) if fetched else self.tables.lookup_response)
 
     def database(self, settings_file: Path) -> Database:
-        return Database(self.spark, **json.loads(settings_file.read_text()))
+        settings = json.loads(settings_file.read_text())
+        settings.pop("relations", None)
+        return Database(self.spark, **settings)
 
     def arriving(self, name: str) -> DataFrame:
         return read_inbox(self.spark, f"{self.args.inbox}/{name}", name)
@@ -211,7 +224,9 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
 
 def _job_options(parser: argparse.ArgumentParser) -> None:
     _store_options(parser)
-    parser.add_argument("--data", help="folder of the input tables; by default those that extract has landed")
+    inputs = parser.add_mutually_exclusive_group()
+    inputs.add_argument("--data", help="folder of the input tables; by default those that extract has landed")
+    inputs.add_argument("--databases", nargs="+", type=Path, help="JSON files of the databases that hold the inputs")
 
 
 def _data_options(parser: argparse.ArgumentParser) -> None:

@@ -15,6 +15,7 @@ from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, is_decided, retry_until_decided
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, AddressSource
 from tallyroad.operators.rows import upsert
+from tallyroad.sources.schemas import subset
 from tallyroad.sources.scratch import materialize_counted
 from tallyroad.sources.store import Store, Table, only
 
@@ -27,8 +28,7 @@ _MISSES = "miss"
 
 
 def _result_table(name: str, source: AddressSource) -> Table:
-    keys = {key: _KEY_TYPES[key] for key in source.keys}
-    columns = {**keys, **_ATTEMPT, **dict.fromkeys((*MATCH_COLUMNS, "action"), "string")}
+    columns = {**subset(_KEY_TYPES, source.keys), **_ATTEMPT, **dict.fromkeys((*MATCH_COLUMNS, "action"), "string")}
     return Table(name, columns, divided_by=f"IF(road_addr IS NULL, '{_MISSES}', 'hit')")
 
 
@@ -47,7 +47,7 @@ def results_of(source: AddressSource) -> Table:
 
 def failures_of(source: AddressSource) -> Table:
     """The table of the addresses that a source's latest run left pending."""
-    return Table(f"{source.name}_failures", {**{key: _KEY_TYPES[key] for key in source.keys}, **_ATTEMPT})
+    return Table(f"{source.name}_failures", {**subset(_KEY_TYPES, source.keys), **_ATTEMPT})
 
 
 @dataclass(frozen=True)

@@ -23,5 +23,5 @@ def correct_lot(store: Store, sku: str, ymd: str, lot: str) -> None:
     """Give all stored rows of one article and day a new lot. Only that day's month is rewritten."""
     month = STOCK_LOTS.parts_of(store.spark.range(1, numPartitions=1).select(F.lit(ymd).alias("ymd")))
     with store.release() as release:
-        patched = patch_rows(release.read(STOCK_LOTS, month), {"sku": sku, "ymd": ymd}, {"lot": lot})
-        release.replace(STOCK_LOTS, patched, month)
+        stored = release.require(STOCK_LOTS).read(STOCK_LOTS, month)
+        release.replace(STOCK_LOTS, patch_rows(stored, {"sku": sku, "ymd": ymd}, {"lot": lot}), month)

@@ -2,12 +2,11 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroad.operators.address.replies import ERROR, MATCHED, NO_EXACT_MATCH, NO_RESULT, UNASKED
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, addresses_per_key
-from tallyroad.operators.ranking import top_per_group
 
 _COUNTED_AS = {
     MATCHED: "matched",
@@ -39,8 +38,10 @@ def top_missed_keys(addresses: DataFrame, verdicts: DataFrame, limit: int = 100)
         F.count(F.lit(1)).alias("addresses"), F.count_distinct("addr").alias("spellings")
     )
     unresolved = _with_outcome(per_key, verdicts).where(F.col("outcome") != MATCHED)
-    worst = top_per_group(unresolved, [], [F.desc("addresses"), "lookup_key"], limit)
-    return worst.select("lookup_key", "place", "outcome", "addresses", "spellings")
+    order = [F.desc("addresses"), "lookup_key"]
+    # Only the rows that are left after the limit meet in one task to be numbered.
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return unresolved.orderBy(*order).limit(limit).select("lookup_key", place, "outcome", "addresses", "spellings")
 
 
 def hot_keys(addresses: DataFrame, share: float = 0.002) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyroad.sources.scratch import materialize
 
 SLICE = "_slice"
 _PIECE = "_piece"
+_ONE_GROUP = "_group"
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,9 @@ def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **
 
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **runs: Running) -> DataFrame:
     """Add running aggregates within each group, or over the whole table if there are no keys."""
-    return scan_slices(slice_in_order(rows, keys, order), keys, order, **runs).drop(SLICE)
+    if not keys:
+        rows, keys = rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
+    return scan_slices(slice_in_order(rows, keys, order), keys, order, **runs).drop(SLICE, _ONE_GROUP)
 
 
 def as_of_join(

@@ -11,6 +11,7 @@ from tallyroad.functions.text import has_code
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.policy import with_channels, with_rates
 from tallyroad.operators.rows import rows_before
+from tallyroad.sources.inputs import InputTables
 
 STAFF_DISCOUNT = "GOODS_DISCOUNT_TP.EMPLOYEE"
 LINE = ("order_id", "line_id")
@@ -26,8 +27,8 @@ class Orders:
     claims: DataFrame
 
     @classmethod
-    def of(cls, tables) -> "Orders":
-        """Take them from any object that has the input tables as attributes."""
+    def of(cls, tables: InputTables) -> "Orders":
+        """Take them from the input tables."""
         return cls(tables.order_header, tables.order_line, tables.line_discount, tables.claim_line)
 
     def before(self, moment: datetime) -> "Orders":

@@ -8,21 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.operators.joins import lookup_join
+from tallyroad.sources.schemas import SETUP_COLUMNS
 from tallyroad.sources.scratch import materialize
 
 CHANNEL_TO_BRAND = "N"
 BRAND_TO_CHANNEL = "R"
 
-# The setup tables that are stacked in one input, each with the columns it uses.
-SETUP_COLUMNS = {
-    "channel_brand_map": ("channel", "brand_id", "direction"),
-    "legal_policy": ("legal_cd", "policy_id"),
-    "discount_group": ("group_id", "policy_id"),
-    "group_brand_group": ("group_id", "brand_group_id"),
-    "brand_group": ("brand_group_id", "discount_ratio"),
-    "brand_group_brand": ("brand_group_id", "brand_id"),
-}
-
 
 def setup_table(setup: DataFrame, kind: str) -> DataFrame:
     """One of the stacked setup tables."""

@@ -1,36 +1,44 @@
 """The input tables: Parquet files under one folder, or tables landed in a store."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroad.sources.schemas import INPUT_COLUMNS, ddl, require_columns
 from tallyroad.sources.store import Store, Table
 
 
-def read_input(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
+class InputTables(ABC):
+    """The input tables as attributes, each opened when it is first used."""
 
-    Parquet reads a missing column as nulls. ``verify`` spends one footer read to reject it instead.
-    """
-    path = f"{folder}/{name}.parquet"
-    if verify:
-        require_columns(name, spark.read.parquet(path).columns, INPUT_COLUMNS[name])
-    return spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(path)
+    @abstractmethod
+    def _open(self, name: str) -> DataFrame:
+        """Read one input table with its declared schema."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in INPUT_COLUMNS:
+            raise AttributeError(f"there is no input table {name!r}")
+        table = self._open(name)
+        setattr(self, name, table)
+        return table
 
 
-class Inputs:
-    """The input tables of one folder as attributes, each opened when it is first used."""
+class Inputs(InputTables):
+    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    Parquet reads a missing column as nulls. ``verify`` spends one footer read to reject it instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, verify: bool = False):
         self._spark = spark
         self._folder = folder
         self._verify = verify
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in INPUT_COLUMNS:
-            raise AttributeError(f"there is no input table {name!r}")
-        table = read_input(self._spark, self._folder, name, self._verify)
-        setattr(self, name, table)
-        return table
+    def _open(self, name: str) -> DataFrame:
+        path = f"{self._folder}/{name}.parquet"
+        if self._verify:
+            require_columns(name, self._spark.read.parquet(path).columns, INPUT_COLUMNS[name])
+        return self._spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(path)
 
 
 def landed_table(name: str) -> Table:
@@ -38,13 +46,12 @@ def landed_table(name: str) -> Table:
     return Table(f"landed_{name}", INPUT_COLUMNS[name])
 
 
-class StoredInputs:
-    """The input tables that have been landed in a store, as attributes, all from one release."""
+class StoredInputs(InputTables):
+    """The tables that have been landed in a store, all from one release."""
 
     def __init__(self, store: Store):
         self._snapshot = store.snapshot()
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in INPUT_COLUMNS or not self._snapshot.has(landed_table(name)):
-            raise AttributeError(f"no input table {name!r} has been landed in the store")
-        return self._snapshot.read(landed_table(name))
+    def _open(self, name: str) -> DataFrame:
+        table = landed_table(name)
+        return self._snapshot.require(table).read(table)

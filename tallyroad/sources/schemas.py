@@ -99,6 +99,16 @@ INPUT_COLUMNS: dict[str, Columns] = {
     },
 }
 
+# The setup tables that are stacked in discount_setup, each with the columns it uses.
+SETUP_COLUMNS = {
+    "channel_brand_map": ("channel", "brand_id", "direction"),
+    "legal_policy": ("legal_cd", "policy_id"),
+    "discount_group": ("group_id", "policy_id"),
+    "group_brand_group": ("group_id", "brand_group_id"),
+    "brand_group": ("brand_group_id", "discount_ratio"),
+    "brand_group_brand": ("brand_group_id", "brand_id"),
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column."""
@@ -109,6 +119,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def subset(columns: Columns, names: Sequence[str]) -> Columns:
+    """The named columns, in the given order."""
+    return {name: columns[name] for name in names}
+
+
 def require_columns(table: str, present: list[str], columns: Columns) -> None:
     """Reject a table that lacks any of the declared columns. Letter case does not matter."""
     found = {name.lower() for name in present}

@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from threading import RLock
+from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -86,9 +87,11 @@ class Snapshot:
         self._store = store
         self._manifest = manifest
 
-    def has(self, table: Table) -> bool:
-        """Whether the table was ever written, even without rows."""
-        return table.name in self._manifest["tables"]
+    def require(self, table: Table) -> Self:
+        """Insist that a table was written at some time. A mistyped store would otherwise just look empty."""
+        if table.name not in self._manifest["tables"]:
+            raise LookupError(f"the store has no table {table.name}")
+        return self
 
     def folders(self, table: Table, parts: PartFilter = every_part) -> list[str]:
         """The Parquet folders that hold the selected parts of a table."""

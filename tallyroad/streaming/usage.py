@@ -15,7 +15,7 @@ from tallyroad.operators.policy import policy_chains
 from tallyroad.operators.usage import limits, visits
 from tallyroad.operators.usage.audit import PURCHASE
 from tallyroad.operators.usage.monthly import added_up, attribute_usage, count_and_amount, group_usage, monthly_usage
-from tallyroad.sources.schemas import INPUT_COLUMNS
+from tallyroad.sources.schemas import INPUT_COLUMNS, subset
 from tallyroad.sources.store import Release, Store, Table, month_of, with_parts
 from tallyroad.streaming.batches import commit_each_batch
 
@@ -25,7 +25,7 @@ _ACCOUNT = dict.fromkeys(limits.ACCOUNT, "string")
 _ACROSS_MONTHS = "across"
 
 LIVE_DISCOUNT_USAGE = Table("live_discount_usage", DISCOUNT_USAGE.columns, DISCOUNT_USAGE.divided_by)
-PURCHASES = Table("purchase", {name: _USAGE[name] for name in PURCHASE}, divided_by=month_of("used_at"))
+PURCHASES = Table("purchase", subset(_USAGE, PURCHASE), divided_by=month_of("used_at"))
 BALANCES = Table("limit_balance", {**_ACCOUNT, "amount": TOTAL}, divided_by="use_month")
 ALERTS = Table(
     "limit_alert", {**_ACCOUNT, "level": "int", "alerted_at": "timestamp_ntz", "balance": TOTAL}, divided_by="use_month"

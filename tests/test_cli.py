@@ -8,6 +8,7 @@ import pytest
 
 from tallyroad import cli
 from tallyroad.jobs import addresses, ledger, rollup, stock
+from tallyroad.operators.policy import setup_table
 from tallyroad.plans.gazetteer import GAZETTEER_MATCH_SQL
 from tallyroad.plans.ledger import EMPLOYEE_ORDER_LEDGER_SQL
 from tallyroad.plans.order_reports import SEGMENT_SETTLEMENT_SQL
@@ -15,6 +16,7 @@ from tallyroad.plans.rollup import GROUP_USAGE_SQL, USAGE_COUNTS_SQL
 from tallyroad.plans.stock import PATCH_STOCK_LOT_SQL, STOCK_LOT_SPANS_SQL
 from tallyroad.plans.streams import STREAM_USAGE_DEDUP_SQL
 from tallyroad.sources.inputs import Inputs
+from tallyroad.sources.schemas import SETUP_COLUMNS
 from tallyroad.streaming.usage import PURCHASES
 from tests.support import bag, create_table, embedded_database, run_sql
 
@@ -77,6 +79,36 @@ def test_an_extracted_table_serves_as_input(spark, store, odd_dir, database, agr
     assert agrees(store.read(stock.STOCK_LOTS), PATCH_STOCK_LOT_SQL)
 
 
+def test_the_rollup_and_the_ledger_run_from_database_to_database(spark, store, odd_dir, tmp_path, agrees):
+    tables, database = Inputs(spark, odd_dir), embedded_database(spark)
+    claims = tables.claim_line.withColumn("claim_id", tables.claim_line.order_id)
+    relations = {
+        **{kind: setup_table(tables.discount_setup, kind) for kind in SETUP_COLUMNS},
+        "usage_history": tables.usage_history.drop("loaded_at"),
+        "employee": tables.employee.drop("segments"),
+        "member_segment": tables.employee.selectExpr("employee_cd", "inline(segments)"),
+        "order_header": tables.order_header.drop("used_at"),
+        "order_date": tables.order_header.select("order_id", "used_at"),
+        "order_line": tables.order_line,
+        "line_discount": tables.line_discount,
+        "claim": claims.select("claim_id", "order_id").distinct(),
+        "claim_line": claims.drop("order_id", "claimed_at"),
+    }
+    for name, rows in relations.items():
+        database.create(name, rows)
+    create_table(database, "stage", rollup.USAGE_STAGE.columns)
+    create_table(database, "final", rollup.DISCOUNT_USAGE.columns)
+    settings = tmp_path / "shop.json"
+    settings.write_text(json.dumps({"url": database.url, "relations": {name: {"table": name} for name in relations}}))
+
+    everything = ["--store", store.root, "--from-month", "1900-01"]
+    cli.main(["rollup", *everything, "--databases", str(settings)])
+    cli.main(["export-rollup", *everything, f"--target={settings}", "--stage-table=stage", "--final-table=final"])
+    cli.main(["ledger", "--store", store.root, "--databases", str(settings)])
+    assert agrees(database.read("final", rollup.DISCOUNT_USAGE.columns), GROUP_USAGE_SQL)
+    assert agrees(store.read(ledger.LEDGER), EMPLOYEE_ORDER_LEDGER_SQL)
+
+
 def test_stream(store, places, odd_dir, tmp_path, agrees):
     inbox = tmp_path / "inbox" / "usage_history"
     inbox.mkdir(parents=True)

@@ -129,5 +129,5 @@ def test_an_input_without_a_declared_column_is_rejected(spark, odd_dir, tmp_path
 
 
 def test_an_input_that_was_never_landed_is_not_taken_for_empty(store):
-    with pytest.raises(AttributeError, match="employee"):
+    with pytest.raises(LookupError, match="employee"):
         StoredInputs(store).employee.count()
