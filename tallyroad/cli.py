@@ -127,7 +127,7 @@ def run_ledger(run: Run) -> None:
 
 def run_statement(run: Run) -> None:
     """Charge the stored ledger's discounts to accounting segments, in one folder per month."""
-    ledger.publish_statement(run.store.read(ledger.LEDGER), run.store)
+    ledger.publish_statement(run.store.snapshot().require(ledger.LEDGER).read(ledger.LEDGER), run.store)
 
 
 def run_settle(run: Run) -> None:

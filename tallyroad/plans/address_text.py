@@ -72,13 +72,7 @@ FROM (
            coalesce(active AND regexp_matches(addr, '[길로] [0-9]'), false) AS eligible,
            nullif(regexp_extract(cleaned, '[가-힣0-9]+[로|길] [\p{{Nd}}-]+'), '') AS road_part,
            regexp_replace(split_part(cleaned, ' ', 1), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS word,
-           CASE WHEN word = '서울' THEN word || '특별시'
-                WHEN word IN ('부산', '대구', '인천', '광주', '대전', '울산') THEN word || '광역시'
-                WHEN word IN ('경기', '강원', '제주') THEN word || '도'
-                WHEN word IN ('충북', '충남') THEN '충청' || word[2] || '도'
-                WHEN word IN ('전북', '전남') THEN '전라' || word[2] || '도'
-                WHEN word IN ('경북', '경남') THEN '경상' || word[2] || '도'
-                ELSE word END AS province
+           coalesce(MAP {address.PROVINCE_ALIASES}[word], word) AS province
     FROM ({_TEXTS}))
 """
 ELIGIBLE_TEXTS = f"SELECT * FROM ({NORMALIZED_TEXTS}) WHERE eligible"

@@ -1,10 +1,13 @@
 """Sessions, stores and data folders for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
+from tallyroad.plans import named_queries
 from tallyroad.session import build_session
 from tallyroad.sources import files
 from tallyroad.sources.store import Store
@@ -17,6 +20,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change, so that nothing can come to depend on UTC.
         "spark.sql.session.timeZone": "America/New_York",
@@ -45,24 +51,52 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, spark, large_spark, data_root, odd_dir, tmp_path_factory):
+    """Start the named queries that the selected tests will ask for, since one test leaves most cores idle."""
+    settings = {
+        "odd": (spark, odd_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+        "sample": (spark, f"{data_root}/sf0.01"),
+        "large": (large_spark, f"{data_root}/sf0.01"),
+    }
+    queries = named_queries()
+
+    def compute(name, setting):
+        session, data_dir = settings[setting]
+        rows = queries[name](session, data_dir)
+        return data_dir, rows.columns, rows.collect()
+
+    pool = ThreadPoolExecutor(3)
+    asking = (item for item in request.session.items if "query_result" in item.fixturenames)
+    yield {item.nodeid: pool.submit(compute, **item.callspec.params) for item in asking}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(request, running_queries):
+    """The data folder, columns and rows of the query and setting that the test is parametrised with."""
+    return running_queries.pop(request.node.nodeid).result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
-def stop_at_commit(monkeypatch):
-    """A context in which the job dies just before, or just after, its n-th commit."""
+def stop_at_commit(monkeypatch, store):
+    """A context in which the job dies just before, or just after, its n-th commit to the test's store."""
 
     @contextmanager
     def stopping(nth: int = 1, after: bool = False):
-        publish, calls = files.publish_text, []
+        publish, commits = files.publish_text, count(1)
 
-        def publish_or_die(*arguments):
-            calls.append(arguments)
-            if len(calls) < nth or (len(calls) == nth and after):
-                publish(*arguments)
-            if len(calls) >= nth:
+        def publish_or_die(spark, path, text):
+            fatal = path.startswith(store.root) and next(commits) >= nth
+            if after or not fatal:
+                publish(spark, path, text)
+            if fatal:
                 raise Stopped("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):

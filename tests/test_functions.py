@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyroad.functions import address, dates, money, text
 from tallyroad.sources.schemas import small_table
+from tests.support import run_sql
 
 # Typed text, whether the jobs take it, and its lookup key.
 KEY_CASES = [
@@ -47,6 +48,12 @@ def test_eligibility_and_lookup_keys(spark):
     assert evaluate(spark, address.lookup_key, texts) == keys
 
 
+def test_every_official_province_of_the_samples_but_one_has_an_alias(data_root):
+    _, provinces = run_sql(f"{data_root}/sf0.1", "SELECT DISTINCT province FROM gazetteer WHERE province IS NOT NULL")
+    assert {name for (name,) in provinces} - set(address.PROVINCE_ALIASES.values()) == {"세종특별자치시"}
+    assert all(short in (name[:2], name[0] + name[2]) for short, name in address.PROVINCE_ALIASES.items())
+
+
 def test_province_aliases_can_be_replaced(spark):
     typed = ["세종 가람로 1", "서울 가람로 1"]
     own = evaluate(spark, lambda value: address.lookup_key(value, {"세종": "세종특별자치시"}), typed)

@@ -1,13 +1,11 @@
 """Every named query that SQL can state gives exactly the rows of its statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyroad.plans import named_queries, sql_of
 from tests.support import bag, run_sql
 
-QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
+QUERIES = named_queries()
 
 # These take other ways when tables are large: salted joins, and groups that span several slices.
 SIZE_DEPENDENT = (
@@ -20,30 +18,21 @@ SIZE_DEPENDENT = (
     "pending_pages",
     "usage_outliers",
 )
-CASES = [(name, tables) for tables in ("odd", "sample") for name in QUERIES]
+CASES = [(name, setting) for setting in ("odd", "sample") for name, query in QUERIES.items() if sql_of(query)]
 CASES += [(name, "large") for name in SIZE_DEPENDENT]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, large_spark, data_root, odd_dir):
-    """The selected cases, computed several at a time, since one small query leaves most cores idle."""
-    sample = f"{data_root}/sf0.01"
-    settings = {"odd": (spark, odd_dir), "sample": (spark, sample), "large": (large_spark, sample)}
-
-    def compute(name, tables):
-        session, data_dir = settings[tables]
-        rows = QUERIES[name](session, data_dir)
-        return rows.columns, rows.collect(), *run_sql(data_dir, sql_of(QUERIES[name]))
-
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_matches_sql(results, name, tables):
-    columns, rows, expected_columns, expected_rows = results[name, tables].result()
+@pytest.mark.parametrize(("name", "setting"), CASES)
+def test_query_matches_sql(query_result, name, setting):
+    data_dir, columns, rows = query_result
+    expected_columns, expected_rows = run_sql(data_dir, sql_of(QUERIES[name]))
     assert columns == expected_columns
     assert expected_rows, "the tables give this query nothing to do"
     assert bag(rows) == bag(expected_rows)
+
+
+@pytest.mark.parametrize(("name", "setting"), [(name, "empty") for name in QUERIES])
+def test_query_runs_on_empty_tables(query_result, name, setting):
+    data_dir, _, rows = query_result
+    if sql := sql_of(QUERIES[name]):
+        assert bag(rows) == bag(run_sql(data_dir, sql)[1])
