@@ -1,16 +1,20 @@
-"""Sets of articles that are often ordered together, by parallel FP-growth. Every order counts, however large."""
+"""Sets of articles that are often ordered together. Every order counts, however large.
+
+Parallel FP-growth does the mining. It recurses once per article of a basket and overflows the stack
+at about 300, so long baskets never go to it.
+"""
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.operators.joins import lookup_join, shuffle_partitions
-from tallyroad.operators.ordered import running_sum, scan_in_order
 from tallyroad.operators.orders.ledger import live_lines
-from tallyroad.sources.scratch import materialize, materialize_with
+from tallyroad.sources.scratch import materialize, materialize_counted, materialize_with
 
 LONG_BASKET = 128
 
@@ -27,24 +31,32 @@ def frequent_sets(
     orders = items.select("order_id").distinct().count()
     needed = max(min_orders, math.ceil(orders * min_share))
     frequent = materialize(items.groupBy("goods_id").count().where(F.col("count") >= needed).select("goods_id"))
-    baskets, (count, long_count) = materialize_with(
+    is_long = F.size("items") > long_basket
+    baskets, (short_count, long_count) = materialize_with(
         lookup_join(items, frequent, ["goods_id"])
         .groupBy("order_id")
         .agg(F.collect_list("goods_id").alias("items"))
         .where(F.size("items") > 1),
-        F.array(F.count("items"), F.count_if(F.size("items") > long_basket)),
-    )
-    set_aside = min(long_count, needed // 2)
-    found = _mine_around_longest(baskets, count, needed, set_aside) if set_aside else _mine(baskets, count, needed)
-    return found.select(
-        "goods_ids",
-        F.size("goods_ids").alias("set_size"),
-        "support",
-        F.try_divide("support", F.lit(orders)).alias("share"),
+        F.array(F.count_if(~is_long), F.count_if(is_long)),
     )
 
+    if not long_count:
+        found = _fp_growth(baskets, short_count, needed)
+    elif long_count <= needed // 2:
+        # Without n baskets a frequent set loses at most n of its support.
+        hopeful = _fp_growth(baskets.where(~is_long), short_count, needed - long_count)
+        found = _add_support(hopeful, baskets.where(is_long)).where(F.col("support") >= needed)
+    else:
+        found = _grow_by_joins(baskets, needed)
+    share = F.try_divide("support", F.lit(orders)).alias("share")
+    return found.select("goods_ids", F.size("goods_ids").alias("set_size"), "support", share)
+
+
+def _articles(baskets: DataFrame) -> DataFrame:
+    return materialize(baskets.select("order_id", F.explode("items").alias("goods_id")))
+
 
-def _mine(baskets: DataFrame, count: int, needed: int) -> DataFrame:
+def _fp_growth(baskets: DataFrame, count: int, needed: int) -> DataFrame:
     """The sets of two or more that ``needed`` of the ``count`` baskets hold, with their ``support``."""
     if count < needed:
         found = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
@@ -55,27 +67,33 @@ def _mine(baskets: DataFrame, count: int, needed: int) -> DataFrame:
     return found.where(F.size("items") > 1).select(F.sort_array("items"), "freq").toDF("goods_ids", "support")
 
 
-def _mine_around_longest(baskets: DataFrame, count: int, needed: int, set_aside: int) -> DataFrame:
-    """Like :func:`_mine`, but keeps the longest baskets out of FP-growth, which recurses once per article.
-
-    Without n baskets a frequent set loses at most n of its support. So the rest is mined with that
-    much less, and the long baskets are then only asked which of the sets found they hold.
-    """
-    sized = baskets.withColumn("shortness", -F.size("items"))
-    ranked = scan_in_order(sized, [], ["shortness", "order_id"], rank=running_sum(F.lit(1)))
-    is_long = F.col("rank") <= set_aside
-    hopeful = materialize(_mine(ranked.where(~is_long), count - set_aside, needed - set_aside))
-    in_long_baskets = (
-        lookup_join(
-            ranked.where(is_long).select("order_id", F.explode("items").alias("goods_id")),
-            hopeful.select("goods_ids", F.explode("goods_ids").alias("goods_id")),
-            ["goods_id"],
-            costly=True,
-        )
+def _add_support(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Raise each set's support by the number of further baskets that hold it."""
+    sets = materialize(sets)
+    members = materialize(sets.select("goods_ids", F.explode("goods_ids").alias("goods_id")))
+    held = (
+        lookup_join(_articles(baskets), members, ["goods_id"])
         .groupBy("goods_ids", "order_id")
         .count()
         .where(F.col("count") == F.size("goods_ids"))
         .select("goods_ids", F.lit(1).alias("support"))
     )
-    supported = hopeful.unionByName(in_long_baskets).groupBy("goods_ids").agg(F.sum("support").alias("support"))
-    return supported.where(F.col("support") >= needed)
+    return sets.unionByName(held).groupBy("goods_ids").agg(F.sum("support").alias("support"))
+
+
+def _grow_by_joins(baskets: DataFrame, needed: int) -> DataFrame:
+    """The slower way, for when long baskets are common: each pass extends the frequent sets by one article."""
+    articles, found = _articles(baskets), []
+    held = articles.select("order_id", F.array("goods_id").alias("goods_ids"))
+    while True:
+        longer = (
+            lookup_join(held, articles, ["order_id"])
+            .where(F.col("goods_id") > F.element_at("goods_ids", -1))
+            .select("order_id", F.array_append("goods_ids", F.col("goods_id")).alias("goods_ids"))
+        )
+        counted = longer.groupBy("goods_ids").agg(F.count("order_id").alias("support"))
+        frequent, count = materialize_counted(counted.where(F.col("support") >= needed))
+        found.append(frequent)
+        if not count:
+            return reduce(DataFrame.unionByName, found)
+        held = materialize(lookup_join(longer, frequent.select("goods_ids"), ["goods_ids"], costly=True))

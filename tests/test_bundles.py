@@ -1,24 +1,32 @@
-"""Frequent sets of articles are exact also when some orders are too long to be mined directly."""
+"""Frequent sets of articles are exact whether no, a few or many orders are too long for FP-growth."""
 
 import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tallyroad.operators.orders.bundles import frequent_sets
 from tests.support import bag, table
 
 
-def test_setting_long_baskets_aside_equals_brute_force(spark):
+@pytest.mark.parametrize("long_basket", [9, 4, 2])
+def test_every_way_of_mining_equals_brute_force(spark, long_basket):
     dice = random.Random(5)
-    baskets = [sorted(dice.sample(range(12), dice.choice([1, 2, 3, 3, 4, 9]))) for _ in range(60)]
+    sizes = [9, 9, 9, *dice.choices([1, 2, 3, 4, 4], k=57)]
+    baskets = [sorted(dice.sample(range(10), size)) for size in sizes]
     lines = [{"order_id": n, "goods_id": item, "order_qty": 1} for n, basket in enumerate(baskets) for item in basket]
     support = Counter(held for basket in baskets for size in range(2, 10) for held in combinations(basket, size))
-    found = frequent_sets(table(spark, "order_line", lines * 2), min_orders=6, long_basket=4)
-    assert bag(found) == bag((held, len(held), n, n / 60) for held, n in support.items() if n >= 6)
+    expected = [(held, len(held), n, n / 60) for held, n in support.items() if n >= 6]
+    assert {size for _, size, _, _ in expected} == {2, 3}
+    found = frequent_sets(table(spark, "order_line", lines * 2), min_orders=6, long_basket=long_basket)
+    assert bag(found) == bag(expected)
 
 
-def test_an_order_with_thousands_of_frequent_articles_counts_like_any_other(spark):
-    pairs_four_times = spark.range(12_000).selectExpr("id div 2 AS order_id", "id % 3000 AS goods_id")
-    everything = spark.range(3000).selectExpr("-1 AS order_id", "id AS goods_id")
-    lines = pairs_four_times.union(everything).selectExpr("*", "1 AS order_qty", "0 AS cancel_qty")
-    assert bag(frequent_sets(lines), "goods_ids", "support") == bag(((n, n + 1), 5) for n in range(0, 3000, 2))
+@pytest.mark.parametrize(("articles", "long_orders"), [(3000, 1), (400, 3)])
+def test_orders_with_hundreds_of_frequent_articles_count_like_any_other(spark, articles, long_orders):
+    article = f"id % {articles} AS goods_id"
+    pairs = spark.range(articles * (5 - long_orders)).selectExpr("id div 2 AS order_id", article)
+    everything = spark.range(articles * long_orders).selectExpr(f"-1 - id div {articles} AS order_id", article)
+    lines = pairs.union(everything).selectExpr("*", "1 AS order_qty", "0 AS cancel_qty")
+    assert bag(frequent_sets(lines), "goods_ids", "support") == bag(((n, n + 1), 5) for n in range(0, articles, 2))
