@@ -150,6 +150,12 @@ def run_correct_lot(run: Run) -> None:
     stock.correct_lot(run.store, run.args.sku, run.args.ymd, run.args.lot)
 
 
+def run_correct_database_lot(run: Run) -> None:
+    """Set the lot of one article on one day in a database's stock table."""
+    args = run.args
+    stock.correct_lot_in_database(run.database(args.target), args.table, args.sku, args.ymd, args.lot)
+
+
 def run_extract(run: Run) -> None:
     """Land a database table in the store as one of the input tables."""
     args = run.args
@@ -283,6 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_check_orders, _job_options, _output_options)
     command(run_import_stock, _job_options)
     command(run_correct_lot, _store_options, needs=["--sku", "--ymd", "--lot"])
+    command(run_correct_database_lot, needs=["--target", "--table", "--sku", "--ymd", "--lot"])
     extract = command(run_extract, _store_options, needs=["--source", "--table"])
     extract.add_argument("name", choices=INPUT_COLUMNS, help="the input table that it becomes")
     extract.add_argument("--slice-by", help="integer or time column by whose ranges to read in parallel")

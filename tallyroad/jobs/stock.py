@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.operators.rows import patch_rows
+from tallyroad.sources.jdbc import Database
 from tallyroad.sources.schemas import INPUT_COLUMNS
 from tallyroad.sources.store import Store, Table
 
@@ -25,3 +26,9 @@ def correct_lot(store: Store, sku: str, ymd: str, lot: str) -> None:
     with store.release() as release:
         stored = release.require(STOCK_LOTS).read(STOCK_LOTS, month)
         release.replace(STOCK_LOTS, patch_rows(stored, {"sku": sku, "ymd": ymd}, {"lot": lot}), month)
+
+
+def correct_lot_in_database(database: Database, table: str, sku: str, ymd: str, lot: str) -> None:
+    """The same correction for a stock table that lives in a database, which can update it in place."""
+    with database.transaction() as transaction:
+        transaction.patch(table, {"sku": sku, "ymd": ymd}, {"lot": lot})

@@ -82,7 +82,7 @@ class RiskModel:
         return scored
 
     def _values(self, rows: DataFrame, fold: Column) -> DataFrame:
-        """One row per row and trait value. All rows share one more value, whose record is the base rate."""
+        """Unfold examples into their trait values. All share one more value, whose record is the base rate."""
 
         def tagged(trait: str, values: Column) -> Column:
             return F.transform(values, lambda v: F.struct(F.lit(trait).alias("trait"), F.xxhash64(v).alias("value")))
@@ -92,7 +92,7 @@ class RiskModel:
         return rows.select(*kept, fold.alias("fold"), F.inline(F.concat(tagged(_EVERY_ROW, F.lit([""])), *lists)))
 
     def _describe(self, values: DataFrame, records: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Back to one row per row, now with numeric features; also returns their names."""
+        """Fold trait values back into examples with numeric features; also returns the features' names."""
 
         def total(counts: str) -> Column:
             return F.expr(" + ".join(f"{counts}[{fold}]" for fold in range(_FOLDS)))

@@ -55,7 +55,7 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose unique key is not stored. For a few rows, a large table is scanned but not shuffled."""
+    """The rows whose key is not stored. For a few rows, a large table is scanned but not shuffled."""
     present = stored.select(*keys)
     if not fits_broadcast(present):
         present = prefilter(present, rows.select(*keys))

@@ -11,14 +11,15 @@ from tallyroad.jobs import addresses, ledger, rollup, stock
 from tallyroad.operators.policy import setup_table
 from tallyroad.plans.gazetteer import GAZETTEER_MATCH_SQL
 from tallyroad.plans.ledger import EMPLOYEE_ORDER_LEDGER_SQL
-from tallyroad.plans.order_reports import SEGMENT_SETTLEMENT_SQL
-from tallyroad.plans.rollup import GROUP_USAGE_SQL, USAGE_COUNTS_SQL
+from tallyroad.plans.order_reports import ORDER_INTEGRITY_REPORT_SQL, SEGMENT_SETTLEMENT_SQL
+from tallyroad.plans.rollup import GROUP_USAGE_SQL, MONTHS_SINCE_SQL, USAGE_COUNTS_SQL
 from tallyroad.plans.stock import PATCH_STOCK_LOT_SQL, STOCK_LOT_SPANS_SQL
 from tallyroad.plans.streams import STREAM_USAGE_DEDUP_SQL
+from tallyroad.plans.usage_reports import USAGE_VALIDATED_LOAD_SQL
 from tallyroad.sources.inputs import Inputs
 from tallyroad.sources.schemas import SETUP_COLUMNS
 from tallyroad.streaming.usage import PURCHASES
-from tests.support import bag, create_table, embedded_database, run_sql
+from tests.support import bag, candidate, create_table, embedded_database, reply, run_sql
 
 
 @pytest.fixture
@@ -109,6 +110,40 @@ def test_the_rollup_and_the_ledger_run_from_database_to_database(spark, store, o
     assert agrees(store.read(ledger.LEDGER), EMPLOYEE_ORDER_LEDGER_SQL)
 
 
+def test_commands_that_change_a_database_directly(spark, odd_dir, database, agrees):
+    shop, settings = database
+    tables = Inputs(spark, odd_dir)
+    shop.create("purchases", tables.usage_history)
+    create_table(shop, "stage", rollup.USAGE_STAGE.columns)
+    create_table(shop, "stock", stock.STOCK_LOTS.columns)
+    shop.execute(("INSERT INTO stock VALUES ('7', '20210505', 'A'), ('8', '20210505', 'A')", ()))
+
+    source, target = [f"--source={settings}", "--source-table=purchases"], f"--target={settings}"
+    cli.main(["copy-usage", *source, target, "--target-table=stage", "--as-of=2021-06-30", "--inclusive"])
+    cli.main(["correct-database-lot", target, "--table=stock", "--sku=7", "--ymd=20210505", "--lot=B"])
+    recent_totals = f"SELECT * EXCLUDE (row_count) FROM ({MONTHS_SINCE_SQL})"
+    assert agrees(shop.read("stage", rollup.USAGE_STAGE.columns), recent_totals)
+    assert bag(shop.read("stock", stock.STOCK_LOTS.columns), "sku", "lot") == bag([("7", "B"), ("8", "A")])
+
+
+def test_checks_store_the_rejects_and_give_a_summary(spark, places, tmp_path, agrees):
+    for command, sql in (("load-usage", USAGE_VALIDATED_LOAD_SQL), ("check-orders", ORDER_INTEGRITY_REPORT_SQL)):
+        cli.main([command, *places, "--output", str(tmp_path / command)])
+        assert agrees(spark.read.parquet(str(tmp_path / command)), sql)
+
+
+def test_fetched_replies_feed_the_address_jobs(store, places, monkeypatch):
+    body = reply([candidate()])
+    # The service, its address and its access key are made up for the test.
+    monkeypatch.setenv("SEARCH_KEY", "made-up")
+    monkeypatch.setattr(cli, "http_search_service", lambda _: lambda _, key: body if key == "made-up" else None)
+    service = ["--endpoint=https://search.invalid", "--access-key-variable=SEARCH_KEY"]
+    cli.main(["fetch", *places, *service, "--again=errors"])
+    cli.main(["addresses", *places, "--lookup=fetched"])
+    hits = store.read(addresses.BOOK_RESULTS).where("outcome = 'matched'")
+    assert set(bag(hits, "lookup_key", "building_code")) == {("서울특별시 가람로 12", "B1")}
+
+
 def test_stream(store, places, odd_dir, tmp_path, agrees):
     inbox = tmp_path / "inbox" / "usage_history"
     inbox.mkdir(parents=True)
