@@ -1,11 +1,12 @@
 """Connected components by randomised contraction.
 
-Every node moves to the node with the lowest hash among those it is seen to be connected with, the
-links are rewritten between the survivors, and this repeats with a new hash until no link is left.
+A union-find over each bounded chunk of links moves every node to the lowest-hashed node of its set.
+The links are rewritten between the survivors, and this repeats with a new hash until none is left.
 Each level shrinks the graph by a constant factor, so long chains take a logarithmic number of
 levels (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,12 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     levels = []
     links, remaining = materialize_counted(_simplified(links))
     while remaining:
-        leaders = materialize(_leaders(links, len(levels), links_per_chunk))
+        # The fuller a chunk is, the more it contracts; a single one leaves no link over.
+        chunks = math.ceil(remaining / links_per_chunk)
+        leaders = materialize(_leaders(links.coalesce(chunks), len(levels), links_per_chunk))
         levels.append(leaders)
+        if chunks == 1:
+            break
         moved = _follow(_follow(links, "a", leaders), "b", leaders, costly=True)
         links, remaining = materialize_counted(_simplified(moved))
     if not levels:

@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its full name with the file system's."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -43,15 +50,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replaces another."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    file_system, location = _locate(spark, draft)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file under a name that must still be free."""
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
     move(spark, draft, path)
 
 
