@@ -1,7 +1,7 @@
 """Forecasting each employee's discount use for a month.
 
 Most employees buy seldom and a few all the time, so no one rule suits all. Several rules are tried
-on the latest months of the history, and for each level of activity the rule with the least absolute
+on every month of the history, and for each level of activity the rule with the least absolute
 error is kept. All rules are judged in a single pass over monthly totals.
 """
 
@@ -21,16 +21,17 @@ from tallyroad.sources.store import Store, Table
 NAME = "usage_forecast"
 FORECAST_RULES = Table(f"{NAME}_rule", {"activity": "int", "level": "string", "factor": "double"})
 
-_LOOKBACK = 12
-_TRIAL_MONTHS = 4
+_WINDOW_MONTHS = (3, 6, 12)
+_DECAYS = (0.7, 0.85, 1.0)
 _FACTORS = (0.6, 0.7, 0.8, 0.9, 1.0, 1.1)
 _DEFAULT_RULE = {"level": "median_6", "factor": 1.0}
 
 
 def monthly_series(usage: DataFrame, month: str) -> DataFrame:
-    """Per employee known before a month: the ``past`` amounts, latest first, ``previous`` and ``actual``.
+    """Per employee known before a month: the ``past``, the ``tenure``, ``previous`` and ``actual``.
 
-    The past holds only what had been both used and loaded when the month began.
+    The past maps how many months ago to an amount. It holds all and only what had been both used
+    and loaded when the month began.
     """
     start = first_midnight(month)
     known = (F.col("used_at") < wall_clock(start)) & (F.col("loaded_at") < wall_clock(start))
@@ -41,37 +42,32 @@ def monthly_series(usage: DataFrame, month: str) -> DataFrame:
         .groupBy("employee_cd", age.alias("age"))
         .agg(F.sum(discount_amount()).alias("amount"))
     )
-
-    def amount_at(months_ago: Column) -> Column:
-        return or_zero(F.try_element_at("amounts", months_ago))
-
-    ages = F.sequence(F.lit(1), F.lit(_LOOKBACK + _TRIAL_MONTHS))
     return (
         monthly.groupBy("employee_cd")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("age", "amount"))).alias("amounts"),
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("age", "amount")))).alias("amounts"),
             F.max("age").alias("tenure"),
         )
         .where(F.col("tenure") > 0)
         .select(
             "employee_cd",
             "tenure",
-            F.transform(ages, lambda months_ago: amount_at(months_ago).cast("double")).alias("past"),
-            amount_at(F.lit(1)).alias("previous"),
-            amount_at(F.lit(0)).alias("actual"),
+            _seen_from("amounts", F.lit(0)).alias("past"),
+            _amount_at("amounts", F.lit(1)).alias("previous"),
+            _amount_at("amounts", F.lit(0)).alias("actual"),
         )
     )
 
 
 def fit_rules(series: DataFrame, store: Store) -> None:
-    """Store the level and the factor that would have forecast the latest known months best."""
+    """Store the level and the factor that would have forecast all known months best, each from its own past."""
     back = F.col("back")
     trials = (
-        series.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(_TRIAL_MONTHS))))
-        .where(F.col("tenure") > back)
+        series.where(F.col("tenure") > 1)
+        .withColumn("back", F.explode(F.sequence(F.lit(1), F.col("tenure") - 1)))
         .select(
-            F.element_at("past", back).alias("truth"),
-            F.slice("past", back + 1, _LOOKBACK).alias("past"),
+            _amount_at("past", back).alias("truth"),
+            _seen_from("past", back).alias("past"),
             (F.col("tenure") - back).alias("tenure"),
         )
     )
@@ -105,21 +101,39 @@ def forecast_month(usage: DataFrame, month: str, store: Store) -> DataFrame:
     return forecasts
 
 
+def _amount_at(amounts: str, months_ago: Column) -> Column:
+    return or_zero(F.try_element_at(amounts, months_ago))
+
+
+def _seen_from(amounts: str, months_ago: Column) -> Column:
+    """The past as it was some months ago."""
+    earlier = F.map_filter(amounts, lambda age, _: age > months_ago)
+    return F.transform_keys(earlier, lambda age, _: age - months_ago).cast("map<int, double>")
+
+
 def _activity() -> Column:
     """In how many of the last six months the employee bought anything."""
-    return F.size(F.array_remove(F.slice("past", 1, 6), 0.0)).alias("activity")
+    return F.size(F.map_filter("past", lambda age, amount: (age <= 6) & (amount != 0))).alias("activity")
 
 
 def _levels() -> Column:
-    """A map of candidate levels: median and mean of the last months, none from before the first purchase."""
+    """A map of candidate levels: medians and means of the last months, and decayed means of all months.
+
+    No month from before an employee's first purchase counts.
+    """
 
-    def level(statistic: str, months: int) -> Column:
+    def recent(statistic: str, months: int) -> Column:
         count = F.least(F.lit(months), "tenure")
-        recent = F.slice("past", 1, count)
+        amounts = F.transform(F.sequence(F.lit(1), count), lambda age: _amount_at("past", age))
         if statistic == "mean":
-            return F.aggregate(recent, F.lit(0.0), lambda total, amount: total + amount) / count
-        middle = (F.get(F.sort_array(recent), F.shiftright(at, 1)) for at in (count - 1, count))
-        return sum(middle) / 2
+            return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount) / count
+        return sum(F.get(F.sort_array(amounts), F.shiftright(at, 1)) for at in (count - 1, count)) / 2
+
+    def decayed(decay: float) -> Column:
+        weighted = F.map_values(F.transform_values("past", lambda age, amount: amount * F.pow(decay, age - 1)))
+        weights = F.col("tenure") if decay == 1 else (1 - F.pow(decay, "tenure")) / (1 - decay)
+        return F.aggregate(weighted, F.lit(0.0), lambda total, amount: total + amount) / weights
 
-    pairs = ((F.lit(f"{s}_{months}"), level(s, months)) for s, months in product(("median", "mean"), (3, 6, _LOOKBACK)))
-    return F.create_map(*(item for pair in pairs for item in pair))
+    levels = {f"{s}_{months}": recent(s, months) for s, months in product(("median", "mean"), _WINDOW_MONTHS)}
+    levels |= {f"decayed_{decay}": decayed(decay) for decay in _DECAYS}
+    return F.create_map(*(item for name, level in levels.items() for item in (F.lit(name), level)))

@@ -6,12 +6,12 @@ linear in the purchases: no employee is scored against every article, and no art
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.functions.money import or_zero
 from tallyroad.models.quality import report_quality
+from tallyroad.models.vectors import sparse_vector_agg
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ordered import running_sum, scan_in_order
 from tallyroad.operators.ranking import top_per_group
@@ -24,8 +24,7 @@ BESTSELLERS = Table("bestseller_recommendation", RECOMMENDATIONS.columns)
 
 _PAIR = ["employee_cd", "goods_id"]
 _NO_TASTE = -1
-_TELLING_ARTICLES = 1024
-_STAPLE_SHARE = 0.25
+_DIMENSIONS = 1 << 15
 
 
 def recommend(purchases: DataFrame, store: Store, count: int = 10, tastes: int = 24) -> None:
@@ -33,8 +32,7 @@ def recommend(purchases: DataFrame, store: Store, count: int = 10, tastes: int =
     owned = materialize(purchases.select(*_PAIR).distinct())
     owners, buyers = materialize_counted(owned.groupBy("employee_cd").agg(F.count(F.lit(1)).alias("owns")))
     articles = owned.groupBy("goods_id").agg(F.count(F.lit(1)).alias("buyers"))
-    clustered = owners.join(_tastes(owned, articles, buyers, tastes), "employee_cd", "left")
-    members = materialize(clustered.fillna({"taste": _NO_TASTE}))
+    members = materialize(owners.join(_tastes(owned, articles, buyers, tastes), "employee_cd"))
 
     both_lists = F.posexplode(F.array("taste", F.lit(_NO_TASTE))).alias("list", "taste")
     lists = members.select("employee_cd", "owns", both_lists)
@@ -59,24 +57,30 @@ def validate_recommendations(later_purchases: DataFrame, store: Store) -> None:
 
 
 def _tastes(owned: DataFrame, articles: DataFrame, buyers: int, tastes: int) -> DataFrame:
-    """Cluster employees by their popular articles, leaving out staples that nearly everybody buys."""
-    telling = articles.where(F.col("buyers") <= buyers * _STAPLE_SHARE).orderBy(F.desc("buyers"), "goods_id")
-    baskets, described = materialize_counted(
-        lookup_join(owned, telling.limit(_TELLING_ARTICLES), ["goods_id"])
+    """Cluster employees by all their articles, hashed into a sparse vector.
+
+    Articles are weighted by inverse frequency, so a staple says little about a taste. The weight
+    fades for articles with fewer buyers than there are clusters, which are mostly chance.
+    """
+    if not buyers:
+        return owned.select("employee_cd", F.lit(_NO_TASTE).alias("taste"))
+    weight = F.log((buyers + 1) / F.col("buyers")) * F.col("buyers") / (F.col("buyers") + tastes)
+    slot = F.pmod(F.xxhash64("goods_id"), F.lit(_DIMENSIONS))
+    vectors = materialize(
+        lookup_join(owned, articles, ["goods_id"])
+        .groupBy("employee_cd", slot.alias("slot"))
+        .agg(F.max(weight).alias("weight"))
         .groupBy("employee_cd")
-        .agg(F.collect_list("goods_id").alias("goods"))
+        .agg(sparse_vector_agg(_DIMENSIONS, "slot", "weight").alias("features"))
         .sortWithinPartitions("employee_cd")
     )
-    if not described:
-        return baskets.select("employee_cd", F.lit(_NO_TASTE).alias("taste"))
-    vectors = HashingTF(inputCol="goods", outputCol="features", numFeatures=8 * _TELLING_ARTICLES).transform(baskets)
     model = KMeans(k=tastes, distanceMeasure="cosine", maxIter=10, seed=0, predictionCol="taste").fit(vectors)
     return model.transform(vectors).select("employee_cd", "taste")
 
 
 def _rankings(owned: DataFrame, members: DataFrame, articles: DataFrame, tastes: int) -> DataFrame:
     """Every article's ``rank`` in each cluster, by its buyers there and then by its buyers overall."""
-    clustered = lookup_join(owned, members.where(F.col("taste") != _NO_TASTE), ["employee_cd"])
+    clustered = lookup_join(owned, members, ["employee_cd"])
     ordered = (
         articles.withColumn("taste", F.explode(F.sequence(F.lit(_NO_TASTE), F.lit(tastes - 1))))
         .join(clustered.groupBy("taste", "goods_id").count(), ["taste", "goods_id"], "left")

@@ -1,24 +1,23 @@
 """Grouping employees by the channels on which they use their discount."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroad.models.vectors import sparse_vector_agg
 from tallyroad.operators.joins import lookup_join
-from tallyroad.sources.scratch import materialize
+from tallyroad.operators.ordered import running_sum, scan_in_order
+from tallyroad.sources.scratch import materialize, materialize_counted
 from tallyroad.sources.store import Store, Table
 
 CLUSTER_MEMBERS = Table("usage_cluster", {"employee_cd": "string", "row_count": "bigint", "cluster_id": "int"})
 CLUSTER_PROFILES = Table("usage_cluster_profile", {"cluster_id": "int", "channel": "string", "mean_share": "double"})
 
-_MOST_DIMENSIONS = 512
-
 
 def cluster_employees(usage: DataFrame, employee: DataFrame, store: Store, clusters: int = 5, starts: int = 2) -> None:
     """Store each employee's cluster by k-means on their shares of purchases, and each cluster's mean shares.
 
-    Every channel is a dimension. Should there be more than 512, the rarest share the last one.
+    Every channel is a dimension of its own, in sparse vectors.
     """
     counts = materialize(
         usage.where(F.col("channel").isNotNull())
@@ -26,28 +25,23 @@ def cluster_employees(usage: DataFrame, employee: DataFrame, store: Store, clust
         .count()
         .join(employee.select("employee_cd"), "employee_cd")
     )
-    by_size = counts.groupBy("channel").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "channel")
-    channels = [row.channel for row in by_size.limit(_MOST_DIMENSIONS).collect()]
+    numbered = scan_in_order(counts.select("channel").distinct(), [], ["channel"], number=running_sum(F.lit(1)))
+    dimensions, channels = materialize_counted(numbered.select("channel", (F.col("number") - 1).alias("dimension")))
     with store.release() as release:
         release.clear(CLUSTER_MEMBERS)
         if channels:
-            profiles = materialize(_profiles(counts, channels).sortWithinPartitions("employee_cd"))
+            profiles = materialize(_profiles(counts, dimensions, channels).sortWithinPartitions("employee_cd"))
             learner = KMeans(k=clusters, tol=1e-3, predictionCol="cluster_id")
             models = [learner.fit(profiles, {learner.seed: seed}) for seed in range(starts)]
             release.append(CLUSTER_MEMBERS, min(models, key=lambda m: m.summary.trainingCost).transform(profiles))
         release.replace(CLUSTER_PROFILES, _mean_profiles(counts, release.read(CLUSTER_MEMBERS)))
 
 
-def _profiles(counts: DataFrame, channels: list[str]) -> DataFrame:
-    listed = F.when(F.col("channel").isin(channels), F.struct("channel", "count"))
-    employees = counts.groupBy("employee_cd").agg(
-        F.sum("count").alias("row_count"),
-        F.map_from_entries(F.collect_list(listed)).alias("listed"),
-        F.sum(F.when(listed.isNull(), F.col("count"))).alias("elsewhere"),
-    )
-    rows = F.array_append(F.transform(F.lit(channels), lambda c: F.try_element_at("listed", c)), F.col("elsewhere"))
-    shares = F.transform(rows, lambda count: F.coalesce(count / F.col("row_count"), F.lit(0.0)))
-    return employees.select("employee_cd", "row_count", array_to_vector(shares).alias("features"))
+def _profiles(counts: DataFrame, dimensions: DataFrame, channels: int) -> DataFrame:
+    rows = F.sum("count")
+    shares = sparse_vector_agg(channels, "dimension", "count", divisor=rows)
+    placed = lookup_join(counts, dimensions, ["channel"])
+    return placed.groupBy("employee_cd").agg(rows.alias("row_count"), shares.alias("features"))
 
 
 def _mean_profiles(counts: DataFrame, members: DataFrame) -> DataFrame:

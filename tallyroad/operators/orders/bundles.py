@@ -1,99 +1,90 @@
 """Sets of articles that are often ordered together. Every order counts, however large.
 
-Parallel FP-growth does the mining. It recurses once per article of a basket and overflows the stack
-at about 300, so long baskets never go to it.
+As in parallel FP-growth (Li et al., 2008), the articles are dealt into shards, and a shard finds the
+sets whose rarest article is its own. With a basket sorted from rare to common, a shard needs only
+the tail from its first article on. A bestseller comes last, so its tails are short and mostly alike,
+and are counted before the shuffle. The shards mine without recursion; MLlib's own miner overflows
+its stack on a basket of about 300 articles.
 """
 
 import math
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.operators.joins import lookup_join, shuffle_partitions
 from tallyroad.operators.orders.ledger import live_lines
-from tallyroad.sources.scratch import materialize, materialize_counted, materialize_with
+from tallyroad.sources.scratch import materialize, materialize_with
 
-LONG_BASKET = 128
+_ITEMS_PER_SHARD = 1_000_000
 
 
 def frequent_sets(
-    lines: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(5, 10_000), long_basket: int = LONG_BASKET
+    lines: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(5, 10_000), shards: int | None = None
 ) -> DataFrame:
     """All sets of two or more articles that at least ``min_orders`` and ``min_share`` of the orders hold.
 
     Rare articles are removed before baskets are formed. That loses no set, and bounds even the
-    largest order's basket by the number of frequent articles.
+    largest order's basket by the number of frequent articles. ``shards`` grows with the data by default.
     """
     items = materialize(live_lines(lines).select("order_id", "goods_id").dropna().distinct())
     orders = items.select("order_id").distinct().count()
     needed = max(min_orders, math.ceil(orders * min_share))
-    frequent = materialize(items.groupBy("goods_id").count().where(F.col("count") >= needed).select("goods_id"))
-    is_long = F.size("items") > long_basket
-    baskets, (short_count, long_count) = materialize_with(
+    frequent, held = materialize_with(items.groupBy("goods_id").count().where(F.col("count") >= needed), F.sum("count"))
+    baskets = (
         lookup_join(items, frequent, ["goods_id"])
         .groupBy("order_id")
-        .agg(F.collect_list("goods_id").alias("items"))
-        .where(F.size("items") > 1),
-        F.array(F.count_if(~is_long), F.count_if(is_long)),
+        .agg(F.sort_array(F.collect_list(F.struct("count", "goods_id")))["goods_id"].alias("items"))
     )
-
-    if not long_count:
-        found = _fp_growth(baskets, short_count, needed)
-    elif long_count <= needed // 2:
-        # Without n baskets a frequent set loses at most n of its support.
-        hopeful = _fp_growth(baskets.where(~is_long), short_count, needed - long_count)
-        found = _add_support(hopeful, baskets.where(is_long)).where(F.col("support") >= needed)
-    else:
-        found = _grow_by_joins(baskets, needed)
+    shards = shards or max(shuffle_partitions(lines), (held or 0) // _ITEMS_PER_SHARD)
+    found = _mine(_tails(baskets, shards), needed)
     share = F.try_divide("support", F.lit(orders)).alias("share")
     return found.select("goods_ids", F.size("goods_ids").alias("set_size"), "support", share)
 
 
-def _articles(baskets: DataFrame) -> DataFrame:
-    return materialize(baskets.select("order_id", F.explode("items").alias("goods_id")))
-
-
-def _fp_growth(baskets: DataFrame, count: int, needed: int) -> DataFrame:
-    """The sets of two or more that ``needed`` of the ``count`` baskets hold, with their ``support``."""
-    if count < needed:
-        found = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
-    else:
-        # FPGrowth rounds its share up to a count; half an order less keeps float error out of that.
-        miner = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(baskets))
-        found = miner.fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(F.sort_array("items"), "freq").toDF("goods_ids", "support")
-
-
-def _add_support(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Raise each set's support by the number of further baskets that hold it."""
-    sets = materialize(sets)
-    members = materialize(sets.select("goods_ids", F.explode("goods_ids").alias("goods_id")))
-    held = (
-        lookup_join(_articles(baskets), members, ["goods_id"])
-        .groupBy("goods_ids", "order_id")
-        .count()
-        .where(F.col("count") == F.size("goods_ids"))
-        .select("goods_ids", F.lit(1).alias("support"))
-    )
-    return sets.unionByName(held).groupBy("goods_ids").agg(F.sum("support").alias("support"))
-
-
-def _grow_by_joins(baskets: DataFrame, needed: int) -> DataFrame:
-    """The slower way, for when long baskets are common: each pass extends the frequent sets by one article."""
-    articles, found = _articles(baskets), []
-    held = articles.select("order_id", F.array("goods_id").alias("goods_ids"))
-    while True:
-        longer = (
-            lookup_join(held, articles, ["order_id"])
-            .where(F.col("goods_id") > F.element_at("goods_ids", -1))
-            .select("order_id", F.array_append("goods_ids", F.col("goods_id")).alias("goods_ids"))
-        )
-        counted = longer.groupBy("goods_ids").agg(F.count("order_id").alias("support"))
-        frequent, count = materialize_counted(counted.where(F.col("support") >= needed))
-        found.append(frequent)
-        if not count:
-            return reduce(DataFrame.unionByName, found)
-        held = materialize(lookup_join(longer, frequent.select("goods_ids"), ["goods_ids"], costly=True))
+def _tails(baskets: DataFrame, shards: int) -> DataFrame:
+    """The distinct tails of each ``shard``, with their ``count`` and a flag on the shard's ``own`` articles."""
+
+    def shard_of(article: Column) -> Column:
+        return F.pmod(F.xxhash64(article), F.lit(shards))
+
+    dealt = baskets.withColumn("shards", F.transform("items", shard_of))
+    tail = F.slice("items", F.array_position("shards", F.col("shard")), F.size("items"))
+    tails = dealt.withColumn("shard", F.explode(F.array_distinct("shards"))).select("shard", tail.alias("items"))
+    counted = tails.where(F.size("items") > 1).groupBy("shard", "items").count()
+    return counted.withColumn("own", F.transform("items", lambda article: shard_of(article) == F.col("shard")))
+
+
+def _mine(tails: DataFrame, needed: int) -> DataFrame:
+    """Grow sets depth first. A set is held as the places of its last article in the tails that have it."""
+    schema = pa.schema({"goods_ids": pa.list_(pa.int64()), "support": pa.int64()})
+
+    # Nested so that it travels with the task; executors need not have the package.
+    def mine_shard(shard: pa.Table) -> pa.Table:
+        lists = shard["items"].combine_chunks()
+        articles, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        ends, weights = np.repeat(np.cumsum(lengths), lengths), np.repeat(shard["count"].to_numpy(), lengths)
+
+        def extensions(prefix: list[int], places: np.ndarray) -> list[tuple[list[int], int, np.ndarray]]:
+            places = places[np.argsort(articles[places])]
+            distinct, starts, sizes = np.unique(articles[places], return_index=True, return_counts=True)
+            support = np.add.reduceat(weights[places], starts)
+            return [
+                ([*prefix, int(distinct[n])], int(support[n]), places[starts[n] :][: sizes[n]].copy())
+                for n in np.flatnonzero(support >= needed)
+            ]
+
+        own = shard["own"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        waiting, found = extensions([], np.flatnonzero(own)), []
+        while waiting:
+            members, support, places = waiting.pop()
+            if len(members) > 1:
+                found.append({"goods_ids": sorted(members), "support": support})
+            rest = ends[places] - places - 1
+            waiting += extensions(members, np.repeat(ends[places] - np.cumsum(rest), rest) + np.arange(rest.sum()))
+        return pa.Table.from_pylist(found, schema)
+
+    return tails.groupBy("shard").applyInArrow(mine_shard, "goods_ids array<bigint>, support bigint")

@@ -2,7 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import count
 
 import pytest
@@ -43,6 +43,8 @@ def large_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -51,31 +53,46 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+# The fixtures that give the session and the data folder of each setting.
+SETTINGS = {
+    "odd": ("spark", "odd_dir"),
+    "empty": ("spark", "empty_dir"),
+    "sample": ("spark", "sample_dir"),
+    "large": ("large_spark", "sample_dir"),
+}
+
+
 @pytest.fixture(scope="session", autouse=True)
-def running_queries(request, spark, large_spark, data_root, odd_dir, tmp_path_factory):
+def running_queries(request):
     """Start the named queries that the selected tests will ask for, since one test leaves most cores idle."""
-    settings = {
-        "odd": (spark, odd_dir),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
-        "sample": (spark, f"{data_root}/sf0.01"),
-        "large": (large_spark, f"{data_root}/sf0.01"),
-    }
-    queries = named_queries()
+    queries, pool, started = named_queries(), ThreadPoolExecutor(3), {}
 
-    def compute(name, setting):
-        session, data_dir = settings[setting]
+    def compute(name, session, data_dir):
         rows = queries[name](session, data_dir)
         return data_dir, rows.columns, rows.collect()
 
-    pool = ThreadPoolExecutor(3)
-    asking = (item for item in request.session.items if "query_result" in item.fixturenames)
-    yield {item.nodeid: pool.submit(compute, **item.callspec.params) for item in asking}
+    for item in (item for item in request.session.items if "query_result" in item.fixturenames):
+        name, needs = item.callspec.params["name"], SETTINGS[item.callspec.params["setting"]]
+        with suppress(pytest.skip.Exception):
+            started[item.nodeid] = pool.submit(compute, name, *map(request.getfixturevalue, needs))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def query_result(request, running_queries):
+def query_result(request, running_queries, setting):
     """The data folder, columns and rows of the query and setting that the test is parametrised with."""
+    request.getfixturevalue(SETTINGS[setting][1])
     return running_queries.pop(request.node.nodeid).result()
 
 

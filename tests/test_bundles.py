@@ -1,4 +1,4 @@
-"""Frequent sets of articles are exact whether no, a few or many orders are too long for FP-growth."""
+"""Frequent sets of articles are exact however many shards there are and however long the orders."""
 
 import random
 from collections import Counter
@@ -7,11 +7,11 @@ from itertools import combinations
 import pytest
 
 from tallyroad.operators.orders.bundles import frequent_sets
-from tests.support import bag, table
+from tests.support import bag, plan_of, table
 
 
-@pytest.mark.parametrize("long_basket", [9, 4, 2])
-def test_every_way_of_mining_equals_brute_force(spark, long_basket):
+@pytest.mark.parametrize("shards", [1, 3, 50])
+def test_mining_equals_brute_force(spark, shards):
     dice = random.Random(5)
     sizes = [9, 9, 9, *dice.choices([1, 2, 3, 4, 4], k=57)]
     baskets = [sorted(dice.sample(range(10), size)) for size in sizes]
@@ -19,14 +19,26 @@ def test_every_way_of_mining_equals_brute_force(spark, long_basket):
     support = Counter(held for basket in baskets for size in range(2, 10) for held in combinations(basket, size))
     expected = [(held, len(held), n, n / 60) for held, n in support.items() if n >= 6]
     assert {size for _, size, _, _ in expected} == {2, 3}
-    found = frequent_sets(table(spark, "order_line", lines * 2), min_orders=6, long_basket=long_basket)
+    found = frequent_sets(table(spark, "order_line", lines * 2), min_orders=6, shards=shards)
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize(("articles", "long_orders"), [(3000, 1), (400, 3)])
+@pytest.mark.parametrize(("articles", "long_orders"), [(3000, 1), (400, 3), (2000, 4)])
 def test_orders_with_hundreds_of_frequent_articles_count_like_any_other(spark, articles, long_orders):
     article = f"id % {articles} AS goods_id"
     pairs = spark.range(articles * (5 - long_orders)).selectExpr("id div 2 AS order_id", article)
     everything = spark.range(articles * long_orders).selectExpr(f"-1 - id div {articles} AS order_id", article)
     lines = pairs.union(everything).selectExpr("*", "1 AS order_qty", "0 AS cancel_qty")
     assert bag(frequent_sets(lines), "goods_ids", "support") == bag(((n, n + 1), 5) for n in range(0, articles, 2))
+
+
+def test_many_long_orders_are_never_paired_up(spark):
+    # An article is a point of a 149 by 149 grid, and an order is a line: two points share at most one.
+    lines = spark.range(6 * 149 * 149).selectExpr(
+        "id div 149 AS order_id",
+        "id % 149 * 149 + (id div 149 + id div (149 * 149) * id) % 149 AS goods_id",
+    )
+    bundle = spark.range(8).selectExpr("-1 - id div 2 AS order_id", "id % 2 * 149 AS goods_id")
+    found = frequent_sets(lines.union(bundle).selectExpr("*", "1 AS order_qty", "0 AS cancel_qty"))
+    assert plan_of(found).count("Join") == 1
+    assert bag(found, "goods_ids", "support") == {((0, 149), 5): 1}

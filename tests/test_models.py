@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from tallyroad.models import abuse, address_tagger, forecast, usage_clusters
+from tallyroad.models import abuse, address_tagger, forecast, recommendations, usage_clusters
 from tallyroad.models.quality import stored_quality
 from tallyroad.models.risk import RiskModel
 from tallyroad.operators.address.typed import typed_addresses
@@ -23,9 +23,9 @@ from tests.support import bag, run_sql, table, write_tables
 
 
 @pytest.fixture(params=["odd", "sample"])
-def tables(request, odd_dir, data_root):
+def tables(request, odd_dir):
     """A folder of tables, and whether there is anything in them to learn."""
-    return (odd_dir, False) if request.param == "odd" else (f"{data_root}/sf0.01", True)
+    return (odd_dir, False) if request.param == "odd" else (request.getfixturevalue("sample_dir"), True)
 
 
 def area_under_curve(labels, risks):
@@ -211,6 +211,33 @@ def test_recommendations(spark, tables):
         assert hits > 1.5 * bestseller_hits
 
 
+def test_tastes_that_show_only_in_unpopular_articles_are_found(spark, store):
+    # Each of 40 employees has all 1,100 bestsellers, and all but one of the ten articles of their circle.
+    common = spark.range(40 * 1100).selectExpr("id % 40 AS employee", "id div 40 AS goods_id")
+    rare = spark.range(400).where("id % 10 <> id div 40")
+    rare = rare.selectExpr("id % 40", "2000 + id % 40 div 10 * 10 + id div 40")
+    recommendations.recommend(common.union(rare).selectExpr("string(employee) AS employee_cd", "goods_id"), store, 1, 4)
+    offered = store.read(recommendations.RECOMMENDATIONS).collect()
+    assert sum(row.goods_id == 2000 + int(row.employee_cd) for row in offered) >= 30
+
+
+def test_clusters_that_differ_only_in_the_rarest_channels_are_told_apart(spark, store):
+    crowd = [(f"crowd{n}", f"big{channel}") for n in range(3) for channel in range(600)]
+    niches = [(f"{niche}{n}", niche) for niche in "abcd" for n in range(2)]
+    employee = table(spark, "employee", {(code, "L1") for code, _ in crowd + niches})
+    usage_clusters.cluster_employees(table(spark, "usage_history", crowd + niches), employee, store)
+    found = {(row.employee_cd[:-1], row.cluster_id) for row in store.read(usage_clusters.CLUSTER_MEMBERS).collect()}
+    assert len(found) == len({cluster for _, cluster in found}) == 5
+
+
+def test_the_forecast_learns_from_months_long_past(spark, store):
+    # The only evidence that a second month falls to 60% of the first is three years old.
+    months = [("old", "2018-01-05", 1000), ("old", "2018-02-05", 600), ("new", "2021-05-05", 5000)]
+    usage = table(spark, "usage_history", [(code, "web", day, amount, 1, day) for code, day, amount in months])
+    forecasts = dict(forecast.forecast_month(usage, "2021-06", store).select("employee_cd", "forecast").collect())
+    assert forecasts == pytest.approx({"old": 0, "new": 3000})
+
+
 def test_planted_abusers_lead_the_ranking(spark):
     codes = [f"E{number}" for number in range(60)]
     usual = [(code, "web", f"2021-05-0{day} 12:00", 1000 + 10 * n, 1) for n, code in enumerate(codes) for day in "123"]
