@@ -1,10 +1,12 @@
 """The address search service's request and reply formats."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyroad.functions.address import building_key
-from tallyroad.functions.text import form_encode
+from tallyroad.functions.text import as_column, form_encode
 
 # The query string of a search: first page, 100 candidates, JSON. The encoded keyword follows it.
 REQUEST_PREFIX = "currentPage=1&countPerPage=100&resultType=json&keyword="
@@ -25,6 +27,13 @@ _THEIR_CANDIDATE = "struct<" + ", ".join(f"{name}: string" for name in CANDIDATE
 _OUR_CANDIDATE = "struct<" + ", ".join(f"{name}: string" for name in CANDIDATE_FIELDS) + ">"
 _RESULTS = "struct<common: struct<totalCount: string, errorCode: string>, juso: array<{element}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No body can know this name, so none can imitate a field of the envelope.
+_SEAL = f"seal_{uuid4().hex}"
+
+# A field whose number the parser would respell, and any JSON number with all that precedes it.
+_RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})"""
 
 
 def search_request(lookup_key: Column | str) -> Column:
@@ -36,17 +45,23 @@ def parse_body(body: Column | str, element: str = _THEIR_CANDIDATE) -> Column:
     """Parse a body for :func:`results_in`.
 
     ``from_json`` keeps what it has read of a cut-off document and ignores trailing text. The body
-    is therefore put in an envelope whose last field the parser reaches only if neither happened.
+    is therefore put in a list before a seal, which comes second only if the body is exactly one document.
     """
-    envelope = F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}'))
-    schema = f"documents array<struct<results: {_RESULTS.format(element=element)}>>, complete boolean"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), _numbers_as_written(body), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<results: {_RESULTS.format(element=element)}, {_SEAL}: boolean>>"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def results_in(parsed: Column) -> Column:
     """The results of a parsed body; null unless the body was exactly one valid JSON document."""
-    documents = parsed["documents"]
-    return F.when(parsed["complete"] & (F.size(documents) == 1), documents[0]["results"])
+    documents = parsed[_SEAL]
+    return F.when(F.get(documents, 1)[_SEAL], F.get(documents, 0)["results"])
+
+
+def _numbers_as_written(body: Column | str) -> Column:
+    """Quote the numbers of a body in which the parser would turn ``1.50`` into ``1.5`` or ``-0`` into ``0``."""
+    body = as_column(body)
+    return F.when(body.rlike(_RESPELT_NUMBER), F.regexp_replace(body, _UP_TO_NUMBER, '$1"$2"')).otherwise(body)
 
 
 def candidate_list(results: Column, body: Column | str) -> Column:
@@ -56,8 +71,8 @@ def candidate_list(results: Column, body: Column | str) -> Column:
     element by element, so that the other elements keep their places.
     """
     one_by_one = F.transform(
-        parse_body(body, element="string")["documents"][0]["results"]["juso"],
-        lambda element: F.from_json(element, _THEIR_CANDIDATE, _STRICT_JSON),
+        parse_body(body, element="variant")[_SEAL][0]["results"]["juso"],
+        lambda element: F.from_json(F.to_json(element), _THEIR_CANDIDATE, _STRICT_JSON),
     )
     return F.when(results.isNotNull(), F.coalesce(results["juso"], one_by_one)).cast(f"array<{_OUR_CANDIDATE}>")
 

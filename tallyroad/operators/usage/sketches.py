@@ -7,6 +7,8 @@ from tallyroad.functions.dates import month_label, month_start
 from tallyroad.functions.money import TOTAL, discount_amount
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Below this a double keeps all four places of an amount.
+_EXACT_AS_DOUBLE = 10**11
 
 
 def employee_sketches(usage: DataFrame, lg_buckets: int = 14) -> DataFrame:
@@ -32,17 +34,21 @@ def active_employees(sketches: DataFrame) -> DataFrame:
 def discount_quantiles(usage: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and upper percentiles of the discount per purchase, within ``1 / accuracy`` in rank.
 
-    The sketch holds doubles, which keep all four places of any amount below 100 billion won.
+    Each is an amount of its group. The sketch holds doubles, so a second scan picks out the amounts
+    that are too large for one, and an estimate among those is traded for the amount that it came from.
     """
-    estimates = F.percentile_approx(discount_amount(), list(_QUANTILES.values()), accuracy)
+    amounts = usage.dropna(subset=["used_at", "member_price", "qty"]).select(
+        F.struct("channel", month_start("used_at").alias("month")).alias("cell"),
+        discount_amount().cast(TOTAL).alias("amount"),
+        discount_amount().cast("double").alias("estimate"),
+    )
+    estimates = F.percentile_approx("estimate", list(_QUANTILES.values()), accuracy).alias("estimates")
+    estimated = amounts.groupBy("cell").agg(F.count(F.lit(1)).alias("row_count"), estimates)
+    huge = amounts.where(F.abs("amount") >= _EXACT_AS_DOUBLE).groupBy("cell", "estimate")
+    amount = F.coalesce("amount", F.col("estimate").cast(TOTAL))
     return (
-        usage.dropna(subset=["used_at", "member_price", "qty"])
-        .groupBy("channel", month_start("used_at").alias("month"))
-        .agg(F.count(F.lit(1)).alias("row_count"), estimates.alias("estimates"))
-        .select(
-            "channel",
-            month_label("month").alias("use_month"),
-            "row_count",
-            *(F.col("estimates")[i].cast(TOTAL).alias(name) for i, name in enumerate(_QUANTILES)),
-        )
+        estimated.select("cell", "row_count", F.posexplode("estimates").alias("place", "estimate"))
+        .join(huge.agg(F.min("amount").alias("amount")), ["cell", "estimate"], "left")
+        .groupBy(F.col("cell.channel").alias("channel"), month_label("cell.month").alias("use_month"), "row_count")
+        .agg(*(F.max(F.when(F.col("place") == place, amount)).alias(name) for place, name in enumerate(_QUANTILES)))
     )

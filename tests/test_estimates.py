@@ -15,8 +15,8 @@ from tests.support import bag, run_sql
 
 
 @pytest.fixture(params=["odd", "sample"])
-def data_dir(request, odd_dir, data_root):
-    return odd_dir if request.param == "odd" else f"{data_root}/sf0.1"
+def data_dir(request, odd_dir):
+    return odd_dir if request.param == "odd" else f"{request.getfixturevalue('data_root')}/sf0.1"
 
 
 def test_active_employees(spark, data_dir):
