@@ -8,45 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.operators.address.gazetteer import keyed_buildings, preference
-from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, NO_RESULT, UNASKED, verdicts
-from tallyroad.operators.joins import lookup_join, prefilter
+from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, NO_RESULT, UNASKED, outcomes, reply_per_key
+from tallyroad.operators.joins import looks_small, lookup_join
 from tallyroad.operators.ranking import first_per_key
 from tallyroad.sources.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _best_building(buildings: DataFrame) -> DataFrame:
-    best = first_per_key(buildings, ["lookup_key"], [preference()])
-    return best.select("lookup_key", F.lit(MATCHED).alias("outcome"), *MATCH_COLUMNS)
+
+def _as_hits(buildings: DataFrame) -> DataFrame:
+    return buildings.select("lookup_key", F.lit(MATCHED).alias("outcome"), *MATCH_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Records with a lookup key, and the way to ``decide`` on one answer per key if that is still to do."""
+    """Records with a lookup key, and the steps, if still to do, that choose one per key and judge it."""
 
     records: DataFrame
-    decide: Callable[[DataFrame], DataFrame] | None
+    steps: tuple[Step, Step] | None
     outcome_if_absent: str
 
     @classmethod
     def from_replies(cls, responses: DataFrame, earliest: bool = False) -> "Lookup":
         """Answer from each key's latest or earliest reply. A key without one stays undecided."""
-        return cls(responses, partial(verdicts, earliest=earliest), UNASKED)
+        return cls(responses, (partial(reply_per_key, earliest=earliest), outcomes), UNASKED)
 
     @classmethod
     def from_gazetteer(cls, gazetteer: DataFrame) -> "Lookup":
         """Answer with each key's best building. A key without one is a miss."""
-        return cls(keyed_buildings(gazetteer), _best_building, NO_RESULT)
+        best = partial(first_per_key, keys=["lookup_key"], order=[preference()])
+        return cls(keyed_buildings(gazetteer), (best, _as_hits), NO_RESULT)
 
-    def precomputed(self) -> "Lookup":
-        """Decide all keys now. That pays when several large jobs or many batches will use the answers."""
-        return replace(self, records=materialize(self.decide(self.records)), decide=None) if self.decide else self
+    def precomputed(self, addresses: DataFrame | None = None) -> "Lookup":
+        """Decide the keys of some addresses now, or else all keys, for several jobs or batches to share."""
+        return replace(self, records=materialize(self._answers(addresses)), steps=None) if self.steps else self
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
-        """Add ``outcome``, official address, building code and postcode to every address.
-
-        For a small backlog, only the records of its own keys are shuffled and parsed.
-        """
-        answers = self.records
-        if self.decide:
-            answers = self.decide(prefilter(answers, addresses.select("lookup_key")))
-        return lookup_join(addresses, answers, ["lookup_key"], "left").fillna({"outcome": self.outcome_if_absent})
+        """Add ``outcome``, official address, building code and postcode to every address."""
+        answered = lookup_join(addresses, self._answers(addresses), ["lookup_key"], "left")
+        return answered.fillna({"outcome": self.outcome_if_absent})
+
+    def _answers(self, addresses: DataFrame | None) -> DataFrame:
+        """One answer per key. Only the records that the addresses need are judged, however many those are."""
+        if not self.steps:
+            return self.records
+        choose, judge = self.steps
+        if addresses is None:
+            return judge(choose(self.records))
+        keys = addresses.select("lookup_key").distinct()
+        if looks_small(keys):
+            return judge(choose(self.records.join(keys, "lookup_key", "left_semi")))
+        # Catalyst would move a semi join below the choice, and so shuffle every record of a hot key.
+        # An inner join to the distinct keys has the same rows, stays above it, and shares its shuffle.
+        return judge(choose(self.records).join(keys, "lookup_key"))

@@ -82,6 +82,20 @@ def with_deciding_candidate(parsed: DataFrame) -> DataFrame:
     return with_computed_once(parsed, pos=_deciding_position()).withColumn("deciding", F.get("candidates", "pos"))
 
 
+def first_exact_candidates(responses: DataFrame) -> DataFrame:
+    """Each reply's first candidate with the requested key, ``blocked`` if an incomplete one decides before it."""
+    keys = with_computed_once(parse_responses(responses), keys=F.transform("candidates", candidate_key))
+    pos = (F.array_position("keys", F.col("lookup_key")) - 1).cast("int")
+    exact = F.get("candidates", "pos")
+    return keys.withColumn("pos", pos).where(F.col("pos") >= 0).select(
+        "response_id",
+        "lookup_key",
+        "pos",
+        *(exact[name].alias(name) for name in ("road_addr", "building_code")),
+        F.exists(F.slice("keys", 1, F.col("pos")), F.isnull).alias("blocked"),
+    )
+
+
 @cache
 def _judgement() -> list[Column]:
     count, pos, deciding = F.col("total_count"), F.col("pos"), F.col("deciding")
@@ -107,14 +121,23 @@ def classify(responses: DataFrame) -> DataFrame:
     return with_deciding_candidate(parse_responses(responses)).select(*responses.columns, *_judgement())
 
 
+def reply_per_key(responses: DataFrame, earliest: bool = False) -> DataFrame:
+    """Each lookup key's latest reply, or its earliest."""
+    direction = F.asc if earliest else F.desc
+    return first_per_key(responses, ["lookup_key"], [direction("fetched_at"), direction("response_id")])
+
+
+def outcomes(responses: DataFrame) -> DataFrame:
+    """The key, outcome and building of each reply."""
+    return classify(responses).select("lookup_key", "outcome", *MATCH_COLUMNS)
+
+
 def verdicts(responses: DataFrame, earliest: bool = False) -> DataFrame:
     """One row per lookup key: the outcome and building of its latest reply, or of its earliest.
 
     Parsing a body costs far more than moving it, so the reply is chosen first.
     """
-    direction = F.asc if earliest else F.desc
-    chosen = first_per_key(responses, ["lookup_key"], [direction("fetched_at"), direction("response_id")])
-    return classify(chosen).select("lookup_key", "outcome", *MATCH_COLUMNS)
+    return outcomes(reply_per_key(responses, earliest))
 
 
 def search_requests(addresses: DataFrame) -> DataFrame:

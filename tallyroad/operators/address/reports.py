@@ -1,8 +1,9 @@
 """How well standardisation works, and how much searching it needs."""
 
+import math
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyroad.operators.address.replies import ERROR, MATCHED, NO_EXACT_MATCH, NO_RESULT, UNASKED
@@ -15,6 +16,12 @@ _COUNTED_AS = {
     ERROR: "errors",
     UNASKED: "unasked",
 }
+_MERGE_GROUPS = 256
+
+
+def _by_merge_group(rows: DataFrame) -> GroupedData:
+    """Deal whole tasks into a fixed number of groups, so that no one task merges the sketches of all."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
 
 
 def _with_outcome(per_key: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -47,12 +54,17 @@ def top_missed_keys(addresses: DataFrame, verdicts: DataFrame, limit: int = 100)
 def hot_keys(addresses: DataFrame, share: float = 0.002) -> DataFrame:
     """The keys behind at least ``share`` of all addresses, found with a fixed number of counters.
 
-    A first pass keeps ``2 / share`` counters, which cannot lose such a key. A second pass counts
-    just those suspects, with all other keys lumped together for the total. The number of counters
-    thus bounds all that is broadcast or gathered.
+    Such a key has that share in at least one group of tasks, where a sketch of ``8 / share`` counters
+    cannot lose it. A second pass counts just those suspects, with all other keys lumped together for
+    the total. Groups and counters thus bound all that is broadcast or gathered.
     """
     keys = addresses.select("lookup_key")
-    suspects = keys.freqItems(["lookup_key"], share / 2).select(F.explode("lookup_key_freqItems").alias("suspect"))
+    most = math.ceil(2 / share)
+    leaders = F.call_function("approx_top_k", F.col("lookup_key"), F.lit(most), F.lit(4 * most))
+    sketched = _by_merge_group(keys).agg(F.count(F.lit(1)).alias("rows"), leaders.alias("leaders"))
+    # The sketch never underestimates.
+    leading = sketched.select("rows", F.inline("leaders")).where(F.col("count") / F.col("rows") >= share)
+    suspects = leading.select(F.col("item").alias("suspect")).distinct()
     flagged = keys.join(F.broadcast(suspects), F.col("lookup_key") == F.col("suspect"), "left")
     counted = addresses_per_key(flagged.select(F.col("suspect").alias("lookup_key")))
     return (
@@ -67,12 +79,13 @@ def lookup_volume(addresses: DataFrame, lg_entries: int = 16) -> DataFrame:
     """Estimate each source's distinct keys, and for each two sources those of either and of both.
 
     ``keys_both`` is the number of calls that a shared cache would save. One pass fills a theta
-    sketch per source; with the default size the standard error is 0.4%.
+    sketch per source, merged in two levels; with the default size the standard error is 0.4%.
     """
     names = [source.name for source in (BOOK, DELIVERY, STREET)]
-    sketches = addresses.agg(
+    grouped = _by_merge_group(addresses).agg(
         *(F.theta_sketch_agg(F.when(F.col("source") == n, F.col("lookup_key")), lg_entries).alias(n) for n in names)
     )
+    sketches = grouped.agg(*(F.theta_union_agg(name, lg_entries).alias(name) for name in names))
     overlaps = (
         F.struct(
             F.lit(a).alias("source_a"),

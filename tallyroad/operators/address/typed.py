@@ -91,8 +91,9 @@ def normalize(typed: DataFrame, aliases: Mapping[str, str] = address.PROVINCE_AL
 
 
 def all_eligible(book: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The eligible, normalised texts of all three sources."""
-    return normalize(typed_addresses(book, delivery)).where("eligible")
+    """The eligible, normalised texts of all three sources. Flags are tested at the scans."""
+    typed = typed_addresses(book.where(BOOK.is_active), delivery.where(DELIVERY.is_active))
+    return normalize(typed.where(address.is_road_address("addr")))
 
 
 def addresses_per_key(addresses: DataFrame, *also: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Joins that check sizes before they broadcast, and that spread a key with a large share of the rows."""
+"""Joins that spread a key with a large share of the rows.
+
+Nothing here forces a broadcast, since a size estimated from files can be far too low. The estimate
+only picks the shape of a join; whether a side is broadcast is left to Spark and its threshold.
+"""
 
 from collections.abc import Sequence
 
@@ -29,9 +33,7 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of dimension rows")
     on = list(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    if fits_broadcast(facts):
+    if looks_small(dimension) or looks_small(facts):
         return facts.join(dimension, on, how)
 
     facts = materialize(facts) if costly else facts
@@ -51,21 +53,25 @@ def lookup_join(
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows with none of the keys, ahead of a join that would, if that takes no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    return rows.join(keys.distinct(), keys.columns, "left_semi") if looks_small(keys) else rows
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. For a few rows, a large table is scanned but not shuffled."""
     present = stored.select(*keys)
-    if not fits_broadcast(present):
+    if not looks_small(present):
         present = prefilter(present, rows.select(*keys))
     return rows.join(present, list(keys), "left_anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark works out from the rows' files is within the broadcast threshold."""
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the broadcast threshold.
+
+    Spark takes exploded rows to be as few as those that they came from, so these never count as small.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= threshold and "explode(" not in plan.toString()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.functions.money import TOTAL, net_quantity, or_zero, per_unit
@@ -40,6 +40,11 @@ class Orders:
         )
 
 
+def ledger_filters() -> dict[str, Column]:
+    """Conditions that every input row of the ledger meets, simple enough for any database to apply."""
+    return {"order_header": F.isnotnull("employee_cd"), "line_discount": F.col("discount_type") == STAFF_DISCOUNT}
+
+
 def employee_orders(headers: DataFrame) -> DataFrame:
     """The orders that name an employee."""
     return headers.where(has_code("employee_cd"))
@@ -57,7 +62,7 @@ def live_lines(lines: DataFrame) -> DataFrame:
 
 def staff_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The live lines of staff orders, each with its order's columns."""
-    return lookup_join(live_lines(lines), employee_orders(headers), ["order_id"])
+    return live_lines(lines).join(employee_orders(headers), "order_id")
 
 
 def claim_totals(claims: DataFrame) -> DataFrame:
@@ -70,13 +75,13 @@ def claim_totals(claims: DataFrame) -> DataFrame:
 
 
 def attach_claims(lines: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add :func:`claim_totals` to lines, null where there is no claim. Both sides are unique per line."""
+    """Add :func:`claim_totals` to lines, null where there is no claim."""
     return lines.join(claim_totals(claims), list(LINE), "left")
 
 
 def discounted_lines(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     """One row per staff discount, with its line's columns. A line discounted twice appears twice."""
-    return lookup_join(employee_discounts(discounts).drop("discount_type"), lines, LINE)
+    return employee_discounts(discounts).drop("discount_type").join(lines, list(LINE))
 
 
 def net_amounts(lines: DataFrame) -> DataFrame:
@@ -112,10 +117,12 @@ def update_segments(rows: DataFrame, employee: DataFrame) -> DataFrame:
 def ledger_entries(orders: Orders, setup: DataFrame) -> DataFrame:
     """One row per staff discount, channel and rate, with all columns of its order and line.
 
-    Everything that is unique per line is joined first, and the setup, which multiplies rows, last.
+    Orders are joined to the narrow discounts, so the wide lines are shuffled only once, and the setup,
+    which multiplies rows, comes last. An order or line that is hot is split by adaptive execution.
     """
-    lines = attach_claims(staff_lines(orders.headers, orders.lines), orders.claims)
-    priced = unit_prices(net_amounts(discounted_lines(lines, orders.discounts)))
+    of_staff = orders.discounts.join(employee_orders(orders.headers), "order_id")
+    lines = attach_claims(discounted_lines(live_lines(orders.lines), of_staff), orders.claims)
+    priced = unit_prices(net_amounts(lines))
     return with_rates(with_channels(priced, setup), setup).withColumnRenamed("discount_ratio", "member_rate")
 
 

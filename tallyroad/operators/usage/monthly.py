@@ -41,9 +41,9 @@ def on_channels(usage: DataFrame, channels: Sequence[str] | None) -> DataFrame:
     return usage if channels is None else usage.where(F.col("channel").isin(list(channels)))
 
 
-def months_since(monthly: DataFrame, cutoff: str) -> DataFrame:
-    """The monthly rows of the cutoff month and later."""
-    return monthly.where(F.col("use_month") >= cutoff)
+def months_since(usage: DataFrame, cutoff: str) -> DataFrame:
+    """The monthly totals of the cutoff month and later. The filter is on the time, so it reaches the scan."""
+    return monthly_usage(usage_since(usage, cutoff, inclusive=True))
 
 
 def monthly_usage(usage: DataFrame, by: Sequence[str] = ("employee_cd", "channel")) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroad.functions.replies import candidate_key
 from tallyroad.jobs import addresses, lookups
 from tallyroad.operators.address import replies, reports
 from tallyroad.operators.address.typed import all_eligible
@@ -56,11 +55,22 @@ FROM (
 
 
 def first_exact_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reply that has one, the first listed building with exactly the requested key."""
-    parsed = replies.parse_responses(Inputs(spark, data_dir).lookup_response)
-    exact = replies.with_deciding_candidate(parsed).where(candidate_key(F.col("deciding")).isNotNull())
-    return exact.select("response_id", "lookup_key", "pos", "deciding.road_addr", "deciding.building_code")
+    """For each reply that has one, the first listed building with exactly the requested key.
 
+    It is ``blocked`` if an incomplete candidate comes before it, in which case the jobs do not use it.
+    """
+    return replies.first_exact_candidates(Inputs(spark, data_dir).lookup_response)
+
+
+FIRST_EXACT_CANDIDATE_SQL = f"""
+SELECT response_id, lookup_key, pos, road_addr, building_code, blocked
+FROM (
+    SELECT *, bool_or(candidate_key IS NULL) OVER (PARTITION BY response_id ORDER BY pos) AS blocked
+    FROM ({RESPONSE_CANDIDATES_SQL}))
+JOIN lookup_response USING (response_id)
+WHERE candidate_key = lookup_key
+QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY pos) = 1
+"""
 
 _DECIDING = f"""
 SELECT c.*, r.lookup_key
@@ -69,10 +79,6 @@ WHERE candidate_key = lookup_key OR candidate_key IS NULL
 QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY pos) = 1
 """
 
-FIRST_EXACT_CANDIDATE_SQL = f"""
-SELECT response_id, lookup_key, pos, road_addr, building_code FROM ({_DECIDING}) WHERE candidate_key IS NOT NULL
-"""
-
 
 def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply judged as a hit, one of two kinds of miss, or an error."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroad.functions.money import or_zero
 from tallyroad.jobs.ledger import LEDGER, LEDGER_CHANGES, LEDGER_COLUMNS, publish_changes, rebuild_ledger
 from tallyroad.jobs.rollup import USAGE_STAGE, Scope, refresh_stage
 from tallyroad.operators import policy
@@ -159,8 +160,9 @@ def mapping_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
 
     def applied(facts: DataFrame, key: str, direction: str) -> DataFrame:
-        counted = policy.channel_map(tables.discount_setup, direction).join(facts.groupBy(key).count(), key)
-        return counted.select(F.lit(direction).alias("direction"), "channel", "brand_id", F.col("count").alias("uses"))
+        counted = policy.channel_map(tables.discount_setup, direction).join(facts.groupBy(key).count(), key, "left")
+        uses = or_zero("count").alias("uses")
+        return counted.select(F.lit(direction).alias("direction"), "channel", "brand_id", uses)
 
     purchases = applied(tables.usage_history, "channel", policy.CHANNEL_TO_BRAND)
     discounts = applied(ledger.employee_discounts(tables.line_discount), "brand_id", policy.BRAND_TO_CHANNEL)
@@ -169,12 +171,12 @@ def mapping_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MAPPING_DIRECTION_SQL = f"""
 WITH pairs AS (SELECT direction, channel, brand_id FROM discount_setup WHERE kind = 'channel_brand_map')
-SELECT pairs.*, uses
-FROM pairs JOIN (SELECT channel, count(*) AS uses FROM usage_history GROUP BY ALL) USING (channel)
+SELECT pairs.*, coalesce(uses, 0) AS uses
+FROM pairs LEFT JOIN (SELECT channel, count(*) AS uses FROM usage_history GROUP BY ALL) USING (channel)
 WHERE direction = 'N'
 UNION ALL
-SELECT pairs.*, uses
-FROM pairs JOIN (SELECT brand_id, count(*) AS uses FROM ({EMPLOYEE_DISCOUNTS_SQL}) GROUP BY ALL) USING (brand_id)
+SELECT pairs.*, coalesce(uses, 0) AS uses
+FROM pairs LEFT JOIN (SELECT brand_id, count(*) AS uses FROM ({EMPLOYEE_DISCOUNTS_SQL}) GROUP BY ALL) USING (brand_id)
 WHERE direction = 'R'
 """
 

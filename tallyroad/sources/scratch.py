@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,10 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyroad-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

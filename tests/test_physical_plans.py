@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tallyroad.jobs.rollup import Scope
-from tallyroad.operators.address import repair, replies, typed
+from tallyroad.operators import joins
+from tallyroad.operators.address import repair, replies, reports, typed
 from tallyroad.operators.address.gazetteer import match_buildings
+from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.orders.ledger import Orders, order_ledger
 from tallyroad.operators.policy import policy_chains
 from tallyroad.operators.usage import monthly
@@ -77,3 +79,48 @@ def test_large_inputs_are_joined_without_broadcasts_products_or_python(large_spa
         replies.verdicts(tables.lookup_response),
     ):
         assert not re.search("Broadcast|CartesianProduct|Python|SinglePartition", plan_of(rows))
+
+
+def test_the_cutoff_month_and_the_address_flags_reach_the_scans(tables):
+    recent = monthly.months_since(tables.usage_history, "2021-05")
+    assert "GreaterThanOrEqual(used_at,2021-05-01T00:00)" in scan_of(recent, "usage_history")
+    eligible = typed.all_eligible(tables.address_book, tables.delivery_address)
+    assert "EqualTo(in_use,Y)" in scan_of(eligible, "address_book")
+    assert "EqualTo(addr_kind,0001)" in scan_of(eligible, "delivery_address")
+
+
+def test_only_the_replies_of_a_large_backlog_are_parsed(large_spark, odd_dir):
+    tables = Inputs(large_spark, odd_dir)
+    backlog = typed.eligible_addresses(tables.address_book, typed.BOOK)
+    plan = plan_of(Lookup.from_replies(tables.lookup_response).resolve(backlog))
+    below_parsing = plan[plan.rindex("from_json") :]
+    assert re.search(r"SortMergeJoin \[lookup_key.*WindowGroupLimit.*Partial.*in_use", below_parsing, re.DOTALL)
+    assert below_parsing.count("Exchange") == 2
+
+
+def test_a_backlog_on_one_key_broadcasts_one_row(spark):
+    kept = joins.prefilter(spark.range(10_000_000), spark.range(50_000).selectExpr("id div 50000 AS id"))
+    assert len(kept.collect()) == 1
+    explained = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert re.search(r"BroadcastQueryStage .*rowCount=1\)", explained)
+
+
+def test_exploded_rows_never_pass_for_small(spark):
+    assert not joins.looks_small(spark.range(1000).selectExpr("explode(sequence(id, id + 1000000))"))
+
+
+@pytest.mark.parametrize("report", [reports.lookup_volume, reports.hot_keys])
+def test_sketches_are_merged_in_groups_first(tables, report):
+    plan = plan_of(report(typed.all_eligible(tables.address_book, tables.delivery_address)))
+    assert re.search(r"Exchange hashpartitioning\(merge_group.*\n.*partial_(theta_sketch_agg|approx_top_k)", plan)
+
+
+def test_a_large_ledger_shuffles_its_lines_once_and_samples_no_order_key(large_spark, odd_dir, monkeypatch):
+    # Only the setup and the employees count as small.
+    monkeypatch.setattr(joins, "looks_small", lambda rows: "order_id" not in rows.columns)
+    monkeypatch.setattr(joins, "_hot_values", None)
+    tables = Inputs(large_spark, odd_dir)
+    plan = plan_of(order_ledger(Orders.of(tables), tables.discount_setup, tables.employee))
+    by_line = r"Exchange hashpartitioning\(order_id\S+, line_id"
+    assert re.search(by_line + r".*\n.*Filter.*\n.*FileScan.*goods_name", plan)
+    assert len(re.findall(by_line, plan)) == 3
