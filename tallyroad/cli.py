@@ -9,13 +9,14 @@ from datetime import date, datetime
 from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyroad.functions.dates import first_midnight
 from tallyroad.jobs import addresses, ledger, lookups, rollup, stock, transfer, usage
 from tallyroad.operators.address.lookup import Lookup
-from tallyroad.operators.address.replies import search_requests
-from tallyroad.operators.address.typed import BOOK, DELIVERY, all_eligible
-from tallyroad.operators.orders.ledger import Orders
+from tallyroad.operators.address.typed import BOOK, DELIVERY
+from tallyroad.operators.orders.ledger import Orders, ledger_filters
 from tallyroad.operators.policy import policy_chains
 from tallyroad.operators.usage.monthly import usage_counts
 from tallyroad.plans import named_queries
@@ -32,6 +33,8 @@ from tallyroad.streaming import claims as claim_streams
 from tallyroad.streaming import usage as usage_streams
 from tallyroad.streaming.batches import drain
 
+_SHOPS = {source.name: source for source in (BOOK, DELIVERY)}
+
 
 class Run:
     """The parsed arguments of one command, and the things that they name."""
@@ -46,18 +49,34 @@ class Run:
 
     @cached_property
     def tables(self) -> InputTables:
+        return self.tables_with()
+
+    def tables_with(self, usage_from: datetime | None = None, **wanted: Column) -> InputTables:
+        """The inputs. A database is spared the rows that the job says it would not use."""
         if self.args.data:
             return Inputs(self.spark, self.args.data, verify=True)
         if not self.args.databases:
             return StoredInputs(self.store)
-        return DatabaseInputs(
-            {
-                name: Relation(self.database(settings_file), **relation)
-                for settings_file in self.args.databases
-                for name, relation in json.loads(settings_file.read_text())["relations"].items()
-            }
+        relations = {
+            name: Relation(self.database(settings_file), **relation)
+            for settings_file in self.args.databases
+            for name, relation in json.loads(settings_file.read_text())["relations"].items()
+        }
+        return DatabaseInputs(relations, wanted, usage_from)
+
+    @property
+    def address_tables(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The address book and the deliveries; the one that ``--only`` leaves out is not opened."""
+        tables = self.tables_with(address_book=BOOK.is_active, delivery_address=DELIVERY.is_active)
+        return (
+            None if self.args.only == DELIVERY.name else tables.address_book,
+            None if self.args.only == BOOK.name else tables.delivery_address,
         )
 
+    def fetch(self, requests: DataFrame) -> None:
+        service, access_key = http_search_service(self.args.endpoint), os.environ[self.args.access_key_variable]
+        lookups.fetch_replies(requests, service, access_key, self.store, self.args.concurrency)
+
     @property
     def scope(self) -> rollup.Scope:
         args = self.args
@@ -91,22 +110,33 @@ def run_addresses(run: Run) -> None:
     """Standardise the pending saved, delivery and street addresses."""
     if run.args.purge_misses:
         addresses.purge_misses(run.store)
-    addresses.launch(run.tables.address_book, run.tables.delivery_address, run.lookup, run.store)
+    addresses.launch(*run.address_tables, run.lookup, run.store)
 
 
 def run_fetch(run: Run) -> None:
-    """Ask the search service about every lookup key that has no stored reply."""
+    """Ask the search service about the keys of pending addresses that have no stored reply."""
     if run.args.again:
         lookups.forget_replies(run.store, misses_too=run.args.again == "misses")
-    requests = search_requests(all_eligible(run.tables.address_book, run.tables.delivery_address))
-    service, access_key = http_search_service(run.args.endpoint), os.environ[run.args.access_key_variable]
-    lookups.fetch_replies(requests, service, access_key, run.store, run.args.concurrency)
+    if run.args.purge_misses:
+        addresses.purge_misses(run.store)
+    run.fetch(addresses.backlog_requests(*run.address_tables, run.store))
+
+
+def run_import_results(run: Run) -> None:
+    """Take over the address results that a database already holds, so that they count as done."""
+    transfer.import_address_results(run.database(run.args.source), run.args.table, _SHOPS[run.args.what], run.store)
+
+
+def run_database_addresses(run: Run) -> None:
+    """Search for one shop's addresses that its database has no result for, and append the results there."""
+    jobs, target = addresses.jobs_for(*run.address_tables), run.database(run.args.target)
+    transfer.standardize_in_database(jobs, target, run.args.table, run.fetch, run.store)
 
 
 def run_rollup(run: Run) -> None:
     """Recompute monthly staff discounts from last month, or from a given month, onward."""
-    chains = policy_chains(run.tables.discount_setup)
-    rollup.run_rollup(run.tables.usage_history, run.tables.employee, chains, run.store, run.scope)
+    tables = run.tables_with(usage_from=first_midnight(run.scope.cutoff))
+    rollup.run_rollup(tables.usage_history, tables.employee, policy_chains(tables.discount_setup), run.store, run.scope)
 
 
 def run_load_usage(run: Run) -> None:
@@ -116,13 +146,15 @@ def run_load_usage(run: Run) -> None:
 
 def run_usage_counts(run: Run) -> None:
     """Count one employee's purchases per month and channel."""
-    run.emit(usage_counts(run.tables.usage_history, run.args.employee).orderBy("use_month", "channel"))
+    tables = run.tables_with(usage_history=F.col("employee_cd") == run.args.employee)
+    run.emit(usage_counts(tables.usage_history, run.args.employee).orderBy("use_month", "channel"))
 
 
 def run_ledger(run: Run) -> None:
     """Rebuild the staff order ledger."""
     job = ledger.merge_ledger if run.args.keep_settlements else ledger.rebuild_ledger
-    job(Orders.of(run.tables), run.tables.discount_setup, run.tables.employee, run.store)
+    tables = run.tables_with(**ledger_filters())
+    job(Orders.of(tables), tables.discount_setup, tables.employee, run.store)
 
 
 def run_statement(run: Run) -> None:
@@ -181,8 +213,7 @@ def run_export(run: Run) -> None:
     if run.args.what == "ledger":
         transfer.export_ledger(run.store, target, run.args.table)
     else:
-        source = BOOK if run.args.what == BOOK.name else DELIVERY
-        transfer.export_address_results(run.store, source, target, run.args.table, run.args.purge_misses)
+        transfer.export_address_results(run.store, _SHOPS[run.args.what], target, run.args.table, run.args.purge_misses)
 
 
 def _ledger_claims(run: Run) -> list:
@@ -219,6 +250,16 @@ def run_stream(run: Run) -> None:
     run.spark.streams.awaitAnyTermination()
 
 
+def run_compact(run: Run) -> None:
+    """Fold what batches have appended into the tables, and print the folders that may now be removed."""
+    for journal in (usage.USAGE_TOTALS, usage_streams.LIVE_DISCOUNT_USAGE, usage_streams.VISITS):
+        journal.compact(run.store)
+    claim_streams.compact_line_totals(run.store)
+    addresses.absorb_streamed_results(run.store)
+    for folder in run.store.retired_folders():
+        print(folder)
+
+
 def run_query(run: Run) -> None:
     """Run any named query on a folder of input tables."""
     run.emit(named_queries()[run.args.name](run.spark, run.args.data))
@@ -235,6 +276,23 @@ def _job_options(parser: argparse.ArgumentParser) -> None:
     inputs.add_argument("--databases", nargs="+", type=Path, help="JSON files of the databases that hold the inputs")
 
 
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    inputs = parser.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--data", help="folder of the input tables")
+    inputs.add_argument("--databases", nargs="+", type=Path, help="JSON files of the databases that hold the inputs")
+
+
+def _backlog_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--only", choices=_SHOPS, help="take just the address book, or just the deliveries")
+    parser.add_argument("--purge-misses", action="store_true", help="first drop stored misses, to retry them")
+
+
+def _service_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--endpoint", required=True, help="address of the search service")
+    parser.add_argument("--access-key-variable", required=True, help="environment variable that holds the key")
+    parser.add_argument("--concurrency", type=int, default=8, help="calls that may be under way at once")
+
+
 def _data_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of the input tables")
 
@@ -272,15 +330,15 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(flag, **(database if flag in ("--source", "--target") else {"required": True}))
         return added
 
-    launch = command(run_addresses, _job_options, _lookup_options)
-    launch.add_argument("--purge-misses", action="store_true", help="first drop stored misses, to retry them")
-    fetch = command(run_fetch, _job_options, needs=["--endpoint"])
-    fetch.add_argument("--access-key-variable", required=True, help="environment variable that holds the key")
-    fetch.add_argument("--concurrency", type=int, default=8, help="calls that may be under way at once")
+    command(run_addresses, _job_options, _lookup_options, _backlog_options)
+    command(run_import_results, _store_options, needs=["--source", "--table"]).add_argument("what", choices=_SHOPS)
+    in_place = command(run_database_addresses, _job_options, _service_options, needs=["--target", "--table"])
+    in_place.add_argument("only", choices=_SHOPS)
+    fetch = command(run_fetch, _job_options, _service_options, _backlog_options)
     fetch.add_argument("--again", choices=("errors", "misses"), help="also repeat errors, or errors and misses")
     command(run_rollup, _job_options, _scope_options)
     command(run_load_usage, _job_options, _output_options)
-    command(run_usage_counts, _data_options, _output_options, needs=["--employee"])
+    command(run_usage_counts, _source_options, _output_options, needs=["--employee"])
     rebuild = command(run_ledger, _job_options)
     rebuild.add_argument("--keep-settlements", action="store_true", help="leave unchanged lines settled")
     command(run_statement, _store_options)
@@ -292,15 +350,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_correct_database_lot, needs=["--target", "--table", "--sku", "--ymd", "--lot"])
     extract = command(run_extract, _store_options, needs=["--source", "--table"])
     extract.add_argument("name", choices=INPUT_COLUMNS, help="the input table that it becomes")
-    extract.add_argument("--slice-by", help="integer or time column by whose ranges to read in parallel")
+    extract.add_argument("--slice-by", action="append", help="indexed column by which to read in parallel")
     command(run_copy_usage, _scope_options, needs=["--source", "--source-table", "--target", "--target-table"])
     command(run_export_rollup, _store_options, needs=["--from-month", "--target", "--stage-table", "--final-table"])
     export = command(run_export, _store_options, needs=["--target", "--table"])
-    export.add_argument("what", choices=("ledger", BOOK.name, DELIVERY.name))
+    export.add_argument("what", choices=("ledger", *_SHOPS))
     export.add_argument("--purge-misses", action="store_true", help="replace the table's misses by what is stored")
     stream = command(run_stream, _job_options, _lookup_options, needs=["--inbox"])
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of stopping when drained")
+    command(run_compact, _store_options)
     query = command(run_query, _data_options, _output_options)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     return parser

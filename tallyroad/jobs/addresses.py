@@ -5,14 +5,17 @@ error get no result, are listed in a table of failures, and are taken up again b
 """
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.operators.address import typed
 from tallyroad.operators.address.lookup import Lookup
-from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, is_decided, retry_until_decided
+from tallyroad.operators.address.repair import UNRESOLVED, repair_addresses
+from tallyroad.operators.address.replies import MATCH_COLUMNS, MATCHED, is_decided, retry_until_decided, search_requests
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, AddressSource
 from tallyroad.operators.rows import upsert
 from tallyroad.sources.schemas import subset
@@ -34,6 +37,13 @@ def _result_table(name: str, source: AddressSource) -> Table:
 
 BOOK_RESULTS = _result_table("address_book_result", BOOK)
 DELIVERY_RESULTS = _result_table("delivery_result", DELIVERY)
+STREAMED_RESULTS = _result_table("streamed_delivery_result", DELIVERY)
+
+_REPAIR = {"address_id": "bigint", "method": "string"}
+REPAIRED_ADDRESSES = Table(
+    "repaired_address", {**_REPAIR, **dict.fromkeys(("building_code", "road_addr", "zip_code"), "string")}
+)
+UNRESOLVED_ADDRESSES = Table("unresolved_address", {**_REPAIR, "addr": "string"})
 
 _RETRY_COLUMNS = {"address_id": "bigint", "attempts": "int", "outcome": "string", "building_code": "string"}
 SETTLED_RETRIES = Table("retry_settled", _RETRY_COLUMNS)
@@ -63,15 +73,40 @@ class RunReport:
     failed: int
     stored: int
 
+    @classmethod
+    def of(cls, run_no: int, source: AddressSource, counts: Mapping[str, int], stored_before: int) -> "RunReport":
+        """A report from the number of pending ``rows`` and their :func:`tallies`."""
+        pending, decided, matched = counts["rows"], counts["decided"], counts["matched"]
+        return cls(
+            run_no=run_no,
+            job=source.name,
+            pending=pending,
+            pages=pending // typed.PAGE_SIZE + 1,
+            matched=matched,
+            missed=decided - matched,
+            failed=pending - decided,
+            stored=stored_before + decided,
+        )
+
+
+def tallies() -> dict[str, Column]:
+    """The conditions on resolved addresses that a report counts."""
+    return {"decided": is_decided(), "matched": F.col("outcome") == MATCHED}
+
 
 def as_new_results(resolved: DataFrame, run_no: int | None) -> DataFrame:
     """Stamp resolved addresses with the run that adds them."""
     return resolved.withColumns({"run_no": F.lit(run_no).cast("int"), "action": F.lit("inserted")})
 
 
+def pending_addresses(rows: DataFrame, source: AddressSource, store: Store) -> DataFrame:
+    """A source's eligible addresses that have no stored result."""
+    return typed.pending(typed.eligible_addresses(rows, source), store.read(results_of(source)), source.keys)
+
+
 def standardize(rows: DataFrame, source: AddressSource, lookup: Lookup, store: Store, run_no: int = 1) -> RunReport:
     """Look up all of a source's eligible addresses that have no result yet, and store what is decided."""
-    return _work_off(typed.eligible_addresses(rows, source), source, lookup, store, run_no)
+    return _work_off(*materialize_counted(pending_addresses(rows, source, store)), source, lookup, store, run_no)
 
 
 def standardize_preferred(delivery: DataFrame, lookup: Lookup, store: Store, run_no: int = 1) -> RunReport:
@@ -79,57 +114,87 @@ def standardize_preferred(delivery: DataFrame, lookup: Lookup, store: Store, run
 
     With a gazetteer, which never fails, this equals running the two delivery jobs in order.
     """
-    return _work_off(typed.preferred_delivery_addresses(delivery), DELIVERY, lookup, store, run_no)
+    backlog = typed.pending(typed.preferred_delivery_addresses(delivery), store.read(DELIVERY_RESULTS), DELIVERY.keys)
+    return _work_off(*materialize_counted(backlog), DELIVERY, lookup, store, run_no)
 
 
-def _work_off(addresses: DataFrame, source: AddressSource, lookup: Lookup, store: Store, run_no: int) -> RunReport:
+def _work_off(
+    backlog: DataFrame, pending: int, source: AddressSource, lookup: Lookup, store: Store, run_no: int
+) -> RunReport:
+    log.info("%s job: %d addresses are pending", source.name, pending)
     results, failures = results_of(source), failures_of(source)
     with store.release() as release:
         earlier = release.read(results)
-        backlog, pending = materialize_counted(typed.pending(addresses, earlier, source.keys))
-        log.info("%s job: %d addresses are pending", source.name, pending)
         release.clear(failures)
-        counts = release.split(
-            as_new_results(lookup.resolve(backlog), run_no),
-            is_decided(),
-            results,
-            failures,
-            decided=is_decided(),
-            matched=F.col("outcome") == MATCHED,
-        )
-    report = RunReport(
-        run_no=run_no,
-        job=source.name,
-        pending=pending,
-        pages=pending // typed.PAGE_SIZE + 1,
-        matched=counts["matched"],
-        missed=counts["decided"] - counts["matched"],
-        failed=pending - counts["decided"],
-        stored=earlier.count() + counts["decided"],
-    )
+        resolved = as_new_results(lookup.resolve(backlog), run_no)
+        counts = release.split(resolved, is_decided(), results, failures, **tallies())
+    report = RunReport.of(run_no, source, counts, earlier.count())
     log.info("%s; the failed addresses are in %s", report, failures.name)
     return report
 
 
-def launch(book: DataFrame, delivery: DataFrame, lookup: Lookup, store: Store) -> list[RunReport]:
-    """Run the book, delivery and street jobs, in this order, each with a commit of its own.
+def jobs_for(book: DataFrame | None, delivery: DataFrame | None) -> dict[AddressSource, DataFrame]:
+    """The sources of the given tables, in the order in which they must run."""
+    sources = {BOOK: book, DELIVERY: delivery, STREET: delivery}
+    return {source: rows for source, rows in sources.items() if rows is not None}
+
+
+def backlog_requests(book: DataFrame | None, delivery: DataFrame | None, store: Store) -> DataFrame:
+    """The searches that the next launch may need. An address that has a result causes none."""
+    backlogs = (pending_addresses(rows, source, store) for source, rows in jobs_for(book, delivery).items())
+    return search_requests(_lookup_keys(backlogs))
+
+
+def _lookup_keys(backlogs: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (backlog.select("lookup_key") for backlog in backlogs))
+
+
+def launch(book: DataFrame | None, delivery: DataFrame | None, lookup: Lookup, store: Store) -> list[RunReport]:
+    """Run the book, delivery and street jobs, each with a commit of its own. Either table may be left out.
 
     The order matters: the street job takes only the delivery rows that are still without a result.
-    A launch that was stopped keeps its number when it is repeated.
+    The jobs share their answers, so no reply is parsed twice. A launch that was stopped keeps its
+    number when it is repeated.
     """
+    absorb_streamed_results(store)
     run_no = (store.snapshot().last_applied(_LAUNCHES) or 0) + 1
-    jobs = ((book, BOOK), (delivery, DELIVERY), (delivery, STREET))
-    reports = [standardize(rows, source, lookup, store, run_no) for rows, source in jobs]
+    jobs = jobs_for(book, delivery).items()
+    backlogs = {source: materialize_counted(pending_addresses(rows, source, store)) for source, rows in jobs}
+    lookup, reports = lookup.precomputed(_lookup_keys(backlog for backlog, _ in backlogs.values())), []
+    for source, (backlog, pending) in backlogs.items():
+        if source == STREET:
+            backlog, pending = materialize_counted(typed.pending(backlog, store.read(DELIVERY_RESULTS), source.keys))
+        reports.append(_work_off(backlog, pending, source, lookup, store, run_no))
     with store.release() as release:
         release.mark_applied(_LAUNCHES, run_no)
     return reports
 
 
+def absorb_streamed_results(store: Store) -> None:
+    """Move what the delivery stream has stored into the delivery results. A result already there stays."""
+    with store.release() as release:
+        if release.folders(STREAMED_RESULTS):
+            fresh = typed.pending(release.read(STREAMED_RESULTS), release.read(DELIVERY_RESULTS), DELIVERY.keys)
+            release.append(DELIVERY_RESULTS, fresh)
+            release.clear(STREAMED_RESULTS)
+
+
+def repair_address_book(book: DataFrame, delivery: DataFrame, gazetteer: DataFrame, store: Store) -> None:
+    """Replace the table of saved addresses that match or can be repaired, and that of the rest, to be reviewed."""
+    repaired, resolved = repair_addresses(book, delivery, gazetteer), F.col("method") != UNRESOLVED
+    with store.release() as release:
+        release.clear(REPAIRED_ADDRESSES)
+        release.clear(UNRESOLVED_ADDRESSES)
+        counts = release.split(repaired, resolved, REPAIRED_ADDRESSES, UNRESOLVED_ADDRESSES, resolved=resolved)
+    log.info("%d of %d saved addresses have a building", counts["resolved"], counts["rows"])
+
+
 def purge_misses(store: Store) -> None:
     """Drop all results without an official address, so that the next launch tries them again.
 
     They are stored as a part of their own, so no hit is read or rewritten.
     """
+    absorb_streamed_results(store)
     with store.release() as release:
         for table in (BOOK_RESULTS, DELIVERY_RESULTS):
             release.clear(table, only(_MISSES))

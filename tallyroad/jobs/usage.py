@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.functions.money import TOTAL
+from tallyroad.jobs.journals import Journal
 from tallyroad.operators.usage import audit, sketches
 from tallyroad.operators.usage.monthly import added_up, monthly_usage
 from tallyroad.sources.schemas import INPUT_COLUMNS, require_columns
@@ -17,17 +18,10 @@ _USAGE = INPUT_COLUMNS["usage_history"]
 
 CLEAN_USAGE = Table("clean_usage", {**_USAGE, "times_sent": "bigint"}, divided_by=month_of("used_at"))
 QUARANTINE = Table("usage_quarantine", {**_USAGE, "status": "string"})
-USAGE_TOTALS = Table(
-    "usage_totals",
-    {
-        "employee_cd": "string",
-        "channel": "string",
-        "use_month": "string",
-        "row_count": "bigint",
-        "amount": TOTAL,
-        "last_batch": "int",
-    },
-    divided_by="use_month",
+_GROUP = dict.fromkeys(("employee_cd", "channel", "use_month"), "string")
+USAGE_TOTALS = Journal(
+    Table("usage_totals", {**_GROUP, "row_count": "bigint", "amount": TOTAL, "last_batch": "int"}, "use_month"),
+    lambda rows: rows.groupBy(*_GROUP).agg(*added_up("row_count", "amount"), F.max("last_batch").alias("last_batch")),
 )
 EMPLOYEE_SKETCHES = Table(
     "employee_sketch", {"channel": "string", "use_month": "string", "row_count": "bigint", "sketch": "binary"}
@@ -49,15 +43,10 @@ def load_validated(usage: DataFrame, store: Store) -> DataFrame:
 def merge_usage_batch(usage: DataFrame, batch: int, store: Store) -> bool:
     """Add a numbered batch to the monthly totals, unless it is already in; returns whether it was added.
 
-    No row is too late. Only the months that the batch has rows for are rewritten.
+    No row is too late. Only the batch's own totals are written; they are added up on reading.
     """
-    fresh = monthly_usage(usage).withColumn("last_batch", F.lit(batch))
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        groups = stored.unionByName(arrived).groupBy("employee_cd", "channel", "use_month")
-        return groups.agg(*added_up("row_count", "amount"), F.max("last_batch").alias("last_batch"))
-
-    return store.apply_once(USAGE_TOTALS.name, batch, lambda release: release.merge(USAGE_TOTALS, fresh, add))
+    fresh, entries = monthly_usage(usage).withColumn("last_batch", F.lit(batch)), USAGE_TOTALS.entries
+    return store.apply_once(entries.name, batch, lambda release: release.append(entries, fresh))
 
 
 def estimate_active_employees(usage: DataFrame, store: Store) -> DataFrame:

@@ -1,12 +1,14 @@
 """Second chances for addresses that an exact match skips or misses."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.functions import address
 from tallyroad.functions.text import edit_patterns
 from tallyroad.operators.address.gazetteer import best_buildings, building_codes, keyed_buildings, preference
-from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, addresses_per_key
+from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, addresses_per_key, all_eligible
 from tallyroad.operators.components import connected_components
 from tallyroad.operators.joins import lookup_join
 from tallyroad.operators.ordered import as_of_join
@@ -15,6 +17,8 @@ from tallyroad.operators.rows import with_computed_once
 from tallyroad.operators.similarity import most_similar
 from tallyroad.sources.scratch import materialize
 
+UNRESOLVED = "unresolved"
+
 
 def _unmatched(keys: DataFrame, gazetteer: DataFrame) -> DataFrame:
     # An anti join would be moved below the aggregate that made the keys, and shuffle a hot key's raw rows.
@@ -68,7 +72,9 @@ def one_slip_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFram
 def province_alias_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For each typed province that is not an official one, the province that would make most addresses match.
 
-    An address votes if its road and number exist in exactly one province. The result extends the alias list.
+    An address votes if its road and number exist in exactly one province, and a suggestion needs more
+    than half of the votes. Rows of ``kind`` province extend the alias list; those of kind district
+    come from texts that leave the province out and start with a district.
     """
     buildings = keyed_buildings(gazetteer)
     located = (
@@ -81,14 +87,19 @@ def province_alias_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> Da
         .groupBy("province", "suggested")
         .agg(F.sum("addresses").alias("votes"))
     )
+    districts = gazetteer.select(F.explode(F.split("district", " ")).alias("typed_province")).distinct()
     return (
-        votes.join(buildings.select("province").distinct(), "province", "left_anti")
+        votes.where(F.col("province") != "")
+        .join(buildings.select("province").distinct(), "province", "left_anti")
         .groupBy(F.col("province").alias("typed_province"))
         .agg(
-            F.min(F.struct(-F.col("votes"), "suggested"))["suggested"].alias("suggested_province"),
+            F.min(F.struct(-F.col("votes"), "suggested"))["suggested"].alias("official_province"),
             F.max("votes").alias("votes"),
             F.sum("votes").alias("all_votes"),
         )
+        .where(2 * F.col("votes") > F.col("all_votes"))
+        .join(districts.withColumn("kind", F.lit("district")), "typed_province", "left")
+        .fillna({"kind": "province"})
     )
 
 
@@ -151,6 +162,39 @@ def convert_lot_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataF
     return converted.select(*BOOK.keys, "lot_key", "building_code", "votes", "all_votes")
 
 
+def repair_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each saved address in use with the first ``method`` that gives it a building, or else ``unresolved``.
+
+    Respacing comes even before an exact match, which may have cut a side street short. The other
+    repairs follow from the safest on, and none is combined with another.
+    """
+    texts = materialize(all_eligible(book, delivery).select("source", "row_id", "province", "road_part", "lookup_key"))
+    saved = texts.where(F.col("source") == BOOK.name).withColumnRenamed("row_id", "address_id")
+    codes = materialize(building_codes(gazetteer, "lookup_key", "building_code"))
+
+    aliases = province_alias_suggestions(texts, gazetteer).withColumnRenamed("typed_province", "province")
+    renamed = lookup_join(saved, materialize(aliases), ["province"])
+    renamed = renamed.select("address_id", F.concat("official_province", F.lit(" "), "road_part").alias("lookup_key"))
+    slips = one_slip_suggestions(texts, gazetteer).groupBy("lookup_key")
+    slips = slips.agg(F.count(F.lit(1)).alias("choices"), F.min("building_code").alias("building_code"))
+    offers = {
+        "respaced": respaced_matches(book, gazetteer).withColumnRenamed("new_code", "building_code"),
+        "exact": lookup_join(saved, codes, ["lookup_key"]),
+        "province": lookup_join(renamed, codes, ["lookup_key"], costly=True),
+        "road": lookup_join(saved, materialize(slips.where(F.col("choices") == 1)), ["lookup_key"]),
+        "lot": convert_lot_addresses(book, delivery, gazetteer).where(2 * F.col("votes") > F.col("all_votes")),
+    }
+    ranked = (
+        rows.select("address_id", "building_code", F.lit(method).alias("method"), F.lit(rank).alias("rank"))
+        for rank, (method, rows) in enumerate(offers.items())
+    )
+    chosen = first_per_key(reduce(DataFrame.unionByName, ranked), BOOK.keys, ["rank"]).drop("rank")
+    buildings = gazetteer.select("building_code", "road_addr", "zip_code")
+    described = lookup_join(chosen, buildings, ["building_code"], costly=True)
+    in_use = book.where(BOOK.is_active).select("address_id", "addr")
+    return in_use.join(described, "address_id", "left").fillna({"method": UNRESOLVED})
+
+
 def spelling_clusters(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Group typed road names with their misspellings, and name each group's ``usual_road``.
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroad.jobs import addresses
 from tallyroad.operators.address import repair
 from tallyroad.operators.address.typed import all_eligible
 from tallyroad.plans.address_text import ELIGIBLE_TEXTS, NORMALIZED_TEXTS
 from tallyroad.plans.gazetteer import BEST_BUILDINGS, KEYED_BUILDINGS, MATCHED_TEXTS
 from tallyroad.sources.inputs import Inputs
+from tallyroad.sources.store import Store
 
 _UNMATCHED_ROADS = f"""
 SELECT lookup_key, province, split_part(road_part, ' ', 1) AS road, split_part(road_part, ' ', 2) AS number,
@@ -48,7 +50,10 @@ WHERE {_ONE_EDIT}
 
 
 def province_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed province names that the alias list lacks, each with the official name that it stands for."""
+    """The typed province names that the alias list lacks, each with the official name that it stands for.
+
+    Districts that were typed in a province's place are marked as such.
+    """
     tables = Inputs(spark, data_dir)
     eligible = all_eligible(tables.address_book, tables.delivery_address)
     return repair.province_alias_suggestions(eligible, tables.gazetteer)
@@ -56,15 +61,16 @@ def province_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROVINCE_ALIAS_SUGGESTIONS_SQL = f"""
 WITH voters AS (
-    SELECT a.lookup_key, a.province AS typed_province, addresses, min(b.province) AS suggested_province
+    SELECT a.lookup_key, a.province AS typed_province, addresses, min(b.province) AS official_province
     FROM ({_UNMATCHED_ROADS}) a
     JOIN ({KEYED_BUILDINGS}) b ON b.road = a.road AND b.main_no || if(b.sub_no = '0', '', '-' || b.sub_no) = a.number
-    WHERE a.province NOT IN (SELECT province FROM ({KEYED_BUILDINGS}))
+    WHERE a.province <> '' AND a.province NOT IN (SELECT province FROM ({KEYED_BUILDINGS}))
     GROUP BY ALL
     HAVING count(DISTINCT b.province) = 1)
-SELECT *, (sum(votes) OVER (PARTITION BY typed_province))::BIGINT AS all_votes
-FROM (SELECT typed_province, suggested_province, sum(addresses)::BIGINT AS votes FROM voters GROUP BY ALL)
-QUALIFY row_number() OVER (PARTITION BY typed_province ORDER BY votes DESC, suggested_province) = 1
+SELECT *, (sum(votes) OVER (PARTITION BY typed_province))::BIGINT AS all_votes,
+       if(typed_province IN (SELECT unnest(string_split(district, ' ')) FROM gazetteer), 'district', 'province') AS kind
+FROM (SELECT typed_province, official_province, sum(addresses)::BIGINT AS votes FROM voters GROUP BY ALL)
+QUALIFY 2 * votes > all_votes
 """
 
 
@@ -116,6 +122,14 @@ FROM lots LEFT JOIN elected USING (lot_key)
 """
 
 
+def address_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved address in use with one building and the method that found it, or marked as unresolved."""
+    tables, store = Inputs(spark, data_dir), Store.temporary(spark)
+    addresses.repair_address_book(tables.address_book, tables.delivery_address, tables.gazetteer, store)
+    for_review = store.read(addresses.UNRESOLVED_ADDRESSES).drop("addr")
+    return store.read(addresses.REPAIRED_ADDRESSES).unionByName(for_review, allowMissingColumns=True)
+
+
 def road_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction dictionary: every typed road name with the usual spelling of its cluster."""
     tables = Inputs(spark, data_dir)

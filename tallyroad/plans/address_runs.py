@@ -103,7 +103,7 @@ def address_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for moment in (EARLIER_RUN, None):
         book = rows_before(tables.address_book, "saved_at", moment)
         delivery = rows_before(tables.delivery_address, "saved_at", moment)
-        reports += addresses.launch(book, delivery, _replies(tables, moment).precomputed(), store)
+        reports += addresses.launch(book, delivery, _replies(tables, moment), store)
     figures = dict.fromkeys(("pending", "pages", "matched", "missed", "failed", "stored"), "bigint")
     return small_table(spark, list(map(astuple, reports)), {"run_no": "int", "job": "string", **figures})
 
@@ -126,6 +126,23 @@ FROM (
 """
 
 
+def backlog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches that today's launch needs after the earlier one: none for an address that has a result."""
+    tables, store = Inputs(spark, data_dir), Store.temporary(spark)
+    earlier = (rows_before(rows, "saved_at", EARLIER_RUN) for rows in (tables.address_book, tables.delivery_address))
+    addresses.launch(*earlier, _replies(tables, EARLIER_RUN), store)
+    return addresses.backlog_requests(tables.address_book, tables.delivery_address, store).drop("request")
+
+
+BACKLOG_REQUESTS_SQL = f"""
+SELECT lookup_key, count(*) AS addresses
+FROM (
+    SELECT * FROM ({_ATTEMPTS})
+    QUALIFY run_no = 2 AND NOT bool_or(decided AND run_no = 1) OVER (PARTITION BY customer_id, row_id))
+GROUP BY ALL
+"""
+
+
 def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results for saved addresses, each with the run that appended it and that run's outcome."""
     tables = Inputs(spark, data_dir)
@@ -157,10 +174,10 @@ FROM ({_ATTEMPTS}) WHERE run_no = 1 AND source = 'book' AND road_addr IS NOT NUL
 def purge_misses_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both result tables after a launch on the earliest replies, a purge, and a launch on the latest."""
     tables, store = Inputs(spark, data_dir), Store.temporary(spark)
-    earliest = Lookup.from_replies(tables.lookup_response, earliest=True).precomputed()
+    earliest = Lookup.from_replies(tables.lookup_response, earliest=True)
     addresses.launch(tables.address_book, tables.delivery_address, earliest, store)
     addresses.purge_misses(store)
-    addresses.launch(tables.address_book, tables.delivery_address, _replies(tables).precomputed(), store)
+    addresses.launch(tables.address_book, tables.delivery_address, _replies(tables), store)
 
     values = ["addr", *MATCH_COLUMNS, "run_no"]
     book = store.read(BOOK_RESULTS).select(F.lit("book"), F.lit(None).cast("string"), "address_id", *values)

@@ -123,7 +123,7 @@ SELECT employee_cd, channel, use_month, count(*) AS row_count, sum(amount) AS am
 
 def months_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals from last month on."""
-    return monthly.months_since(monthly_usage(spark, data_dir), _CUTOFF)
+    return monthly.months_since(Inputs(spark, data_dir).usage_history, _CUTOFF)
 
 
 MONTHS_SINCE_SQL = f"SELECT * FROM ({MONTHLY_USAGE_SQL}) WHERE use_month >= '2021-05'"
@@ -313,7 +313,7 @@ def usage_stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = {1: loaded_at < second, 2: (loaded_at >= second) & (loaded_at < third), 3: loaded_at >= third}
     for batch in (1, 2, 3, 3):
         merge_usage_batch(usage.where(batches[batch]), batch, store)
-    return store.read(USAGE_TOTALS)
+    return USAGE_TOTALS.read(store)
 
 
 USAGE_STAGE_UPSERT_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroad.jobs.addresses import DELIVERY_RESULTS
+from tallyroad.jobs.addresses import STREAMED_RESULTS
 from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.address.replies import MATCH_COLUMNS
 from tallyroad.operators.orders.ledger import Orders
@@ -26,7 +26,7 @@ def stream_discount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Inputs(spark, data_dir), Store.temporary(spark)
     feed = _arriving_usage(tables)
     play(usage.discount_rollup(feed.stream, tables.employee, tables.discount_setup, store), feed)
-    return store.read(usage.LIVE_DISCOUNT_USAGE)
+    return usage.LIVE_DISCOUNT_USAGE.read(store)
 
 
 STREAM_DISCOUNT_ROLLUP_SQL = GROUP_USAGE_SQL
@@ -64,7 +64,8 @@ def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopping visits that the arriving purchases form."""
     feed, store = _arriving_usage(Inputs(spark, data_dir)), Store.temporary(spark)
     play(usage.shopping_visits(feed.stream, store), feed)
-    return store.read(usage.VISITS)
+    usage.VISITS.compact(store)
+    return store.read(usage.VISITS.entries)
 
 
 STREAM_USAGE_SESSIONS_SQL = f"""
@@ -100,7 +101,7 @@ def stream_address_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Inputs(spark, data_dir), Store.temporary(spark)
     feed = Replay(tables.delivery_address, "delivery_address", "saved_at")
     play(addresses.standardize_deliveries(feed.stream, Lookup.from_replies(tables.lookup_response), store), feed)
-    return store.read(DELIVERY_RESULTS).select("customer_id", "seq", "source", "addr", *MATCH_COLUMNS)
+    return store.read(STREAMED_RESULTS).select("customer_id", "seq", "source", "addr", *MATCH_COLUMNS)
 
 
 STREAM_ADDRESS_STANDARDIZE_SQL = f"""
@@ -136,7 +137,7 @@ def stream_ledger_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     claims.open_lines(Orders.of(tables), tables.discount_setup, store)
     feed = Replay(tables.claim_line, "claim_line", "claimed_at")
     play(claims.apply_claims(feed.stream, store), feed)
-    return store.read(claims.LINE_TOTALS).drop("order_id", "used_at")
+    return claims.line_totals(store.snapshot()).drop("order_id", "used_at")
 
 
 STREAM_LEDGER_CLAIMS_SQL = f"""

@@ -36,7 +36,7 @@ class Replay:
         numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
         numbered.write.partitionBy("delivery").parquet(self._outbox)
 
-        self._waiting = [n for n in files.list_names(self._spark, self._outbox) if n.startswith("delivery=")]
+        self._waiting = files.list_names(self._spark, self._outbox, "delivery=")
         self.stream = read_inbox(self._spark, self._inbox, name)
 
     def deliver(self) -> bool:

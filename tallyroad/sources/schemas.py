@@ -133,8 +133,13 @@ def require_columns(table: str, present: list[str], columns: Columns) -> None:
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Exactly the declared columns, matched by name, in their order and with their types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
+    """Exactly the declared columns, matched by name, in their order and with their types.
+
+    A column of the right type is not cast, since a cast would keep filters on it from reaching a database.
+    """
+    present = {name.lower(): kind for name, kind in rows.dtypes}
+    typed = {n: f"`{n}`" if present.get(n) == kind else f"CAST(`{n}` AS {kind})" for n, kind in columns.items()}
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in typed.items()))
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:

@@ -180,9 +180,8 @@ class Release(Snapshot):
     def _adopt(self, table: Table, folder: str) -> None:
         held = self._manifest["tables"].setdefault(table.name, {})
         written = f"{folder}/table={table.name}"
-        for name in files.list_names(self._store.spark, f"{self._store.root}/{written}"):
-            if name.startswith("part="):
-                held.setdefault(unquote(name.removeprefix("part=")), []).append(f"{written}/{name}")
+        for name in files.list_names(self._store.spark, f"{self._store.root}/{written}", "part="):
+            held.setdefault(unquote(name.removeprefix("part=")), []).append(f"{written}/{name}")
 
 
 class Store:
@@ -240,12 +239,12 @@ class Store:
             release.replace(table, release.read(table, parts), parts)
 
     def retired_folders(self) -> list[str]:
-        """The writes of which the latest release uses nothing; safe to remove while no job or reader is at work."""
-        _, manifest = self._load()
-        parts = (folders for held in manifest["tables"].values() for folders in held.values())
-        in_use = {folder.split("/")[1] for folders in parts for folder in folders}
-        written = files.list_names(self.spark, f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in written if name not in in_use]
+        """The folders that the latest release does not use; safe to remove while no job or reader is at work."""
+        in_use = {folder for held in self._load()[1]["tables"].values() for part in held.values() for folder in part}
+        found = ["data"]
+        for level in ("", "table=", "part="):
+            found = [f"{at}/{sub}" for at in found for sub in files.list_names(self.spark, f"{self.root}/{at}", level)]
+        return [f"{self.root}/{folder}" for folder in found if folder not in in_use]
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:010d}.json"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyroad.functions.dates import wall_clock
-from tallyroad.jobs.addresses import DELIVERY_RESULTS, as_new_results, failures_of
+from tallyroad.jobs.addresses import STREAMED_RESULTS, as_new_results, failures_of
 from tallyroad.operators.address import typed
 from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.address.replies import classify, is_decided
@@ -35,18 +35,21 @@ PROGRESS = Table("pairing_progress", {"stream": "string", "at": "timestamp_ntz"}
 def standardize_deliveries(delivery: DataFrame, lookup: Lookup, store: Store) -> list[DataStreamWriter]:
     """Store a result for each arriving delivery row, from its general text or else its street text.
 
-    Rows with an eligible text for which neither lookup is decided go to a table for retrying. The
-    result table is that of the batch jobs, and rows that they have already stored are skipped.
+    Rows with an eligible text for which neither lookup is decided go to a table for retrying. Spark's
+    state store remembers the keys seen, so a batch reads no stored result; the next launch, export or
+    compaction moves the results in with those of the batch jobs.
     """
     lookup = lookup.precomputed()
+    unseen = delivery.where(DELIVERY.is_eligible | STREET.is_eligible).dropDuplicates(list(DELIVERY.keys))
 
     def change(release: Release, batch: DataFrame) -> None:
+        batch = materialize(batch)
         texts = typed.eligible_addresses(batch, DELIVERY).unionByName(typed.eligible_addresses(batch, STREET))
-        resolved = lookup.resolve(typed.pending(texts, release.read(DELIVERY_RESULTS), DELIVERY.keys))
+        resolved = lookup.resolve(texts)
         chosen = first_per_key(resolved, DELIVERY.keys, [~is_decided(), F.col("source") == STREET.name])
-        release.split(as_new_results(chosen, None), is_decided(), DELIVERY_RESULTS, DELIVERY_RETRIES)
+        release.split(as_new_results(chosen, None), is_decided(), STREAMED_RESULTS, DELIVERY_RETRIES)
 
-    return [commit_each_batch(delivery, store, DELIVERY_RESULTS.name, change)]
+    return [commit_each_batch(unseen, store, STREAMED_RESULTS.name, change)]
 
 
 def pair_with_replies(

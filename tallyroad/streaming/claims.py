@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyroad.functions.money import TOTAL, or_zero
 from tallyroad.operators.orders.ledger import LINE, Orders, claim_totals, ledger_entries
-from tallyroad.sources.store import Release, Store, Table, month_of, with_parts
+from tallyroad.operators.usage.monthly import added_up
+from tallyroad.sources.schemas import subset
+from tallyroad.sources.store import Release, Snapshot, Store, Table, month_of
 from tallyroad.streaming.batches import commit_each_batch
 
 LINE_TOTALS = Table(
@@ -25,6 +27,8 @@ LINE_TOTALS = Table(
     },
     divided_by=month_of("used_at"),
 )
+_CLAIMED = ("claim_rows", "claimed_amount", "last_claimed_at")
+NEW_CLAIMS = Table("ledger_line_claim", subset(LINE_TOTALS.columns, [*LINE, *_CLAIMED]))
 
 
 def open_lines(orders: Orders, setup: DataFrame, store: Store) -> None:
@@ -39,20 +43,31 @@ def open_lines(orders: Orders, setup: DataFrame, store: Store) -> None:
 
 
 def apply_claims(claims: DataFrame, store: Store) -> list[DataStreamWriter]:
-    """Book each arriving claim on its stored line. Only the order months that are claimed are rewritten."""
+    """Book arriving claims. A batch appends its totals per line, and reads no stored line."""
 
     def change(release: Release, batch: DataFrame) -> None:
-        new = F.struct("claim_rows", "claimed_amount", "last_claimed_at").alias("new")
-        located = release.read(LINE_TOTALS).select(*LINE, "used_at").join(claim_totals(batch), list(LINE))
-        arrived, months = with_parts(located, LINE_TOTALS.part)
-        claimed = release.read(LINE_TOTALS, months).join(arrived.select(*LINE, new), list(LINE), "left")
-        refund = or_zero("new.claimed_amount")
-        booked = {
-            "claim_rows": F.col("claim_rows") + or_zero("new.claim_rows"),
-            "claimed_amount": F.col("claimed_amount") + refund,
-            "total_price": F.col("total_price") - refund,
-            "last_claimed_at": F.greatest("last_claimed_at", "new.last_claimed_at"),
-        }
-        release.replace(LINE_TOTALS, claimed.withColumns(booked), months)
+        release.append(NEW_CLAIMS, claim_totals(batch))
 
     return [commit_each_batch(claims, store, LINE_TOTALS.name, change)]
+
+
+def line_totals(stored: Snapshot) -> DataFrame:
+    """The stored lines, net of all claims that have arrived."""
+    sums = *added_up("claim_rows", "claimed_amount"), F.max("last_claimed_at").alias("last_claimed_at")
+    new = stored.read(NEW_CLAIMS).groupBy(*LINE).agg(F.struct(*sums).alias("new"))
+    refund = or_zero("new.claimed_amount")
+    booked = {
+        "claim_rows": F.col("claim_rows") + or_zero("new.claim_rows"),
+        "claimed_amount": F.col("claimed_amount") + refund,
+        "total_price": F.col("total_price") - refund,
+        "last_claimed_at": F.greatest("last_claimed_at", "new.last_claimed_at"),
+    }
+    return stored.read(LINE_TOTALS).join(new, list(LINE), "left").withColumns(booked).select(*LINE_TOTALS.columns)
+
+
+def compact_line_totals(store: Store) -> None:
+    """Write the claims that have arrived into the lines themselves, which makes reading cheaper."""
+    with store.release() as release:
+        if release.folders(NEW_CLAIMS):
+            release.replace(LINE_TOTALS, line_totals(release))
+            release.clear(NEW_CLAIMS)

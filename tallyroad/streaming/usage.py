@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyroad.functions.dates import as_instant, instant_day, month_label
+from tallyroad.functions.dates import as_instant, instant_day
 from tallyroad.functions.money import TOTAL
+from tallyroad.jobs.journals import Journal
 from tallyroad.jobs.rollup import DISCOUNT_KEY, DISCOUNT_USAGE
 from tallyroad.operators.joins import not_yet_in
 from tallyroad.operators.policy import policy_chains
@@ -16,25 +17,24 @@ from tallyroad.operators.usage import limits, visits
 from tallyroad.operators.usage.audit import PURCHASE
 from tallyroad.operators.usage.monthly import added_up, attribute_usage, count_and_amount, group_usage, monthly_usage
 from tallyroad.sources.schemas import INPUT_COLUMNS, subset
+from tallyroad.sources.scratch import materialize
 from tallyroad.sources.store import Release, Store, Table, month_of, with_parts
 from tallyroad.streaming.batches import commit_each_batch
 
 _USAGE = INPUT_COLUMNS["usage_history"]
 _TOTALS = {"row_count": "bigint", "amount": TOTAL}
 _ACCOUNT = dict.fromkeys(limits.ACCOUNT, "string")
-_ACROSS_MONTHS = "across"
+_VISIT = {**dict.fromkeys(visits.SHOPPER, "string"), "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"}
 
-LIVE_DISCOUNT_USAGE = Table("live_discount_usage", DISCOUNT_USAGE.columns, DISCOUNT_USAGE.divided_by)
+LIVE_DISCOUNT_USAGE = Journal(
+    Table("live_discount_usage", DISCOUNT_USAGE.columns, DISCOUNT_USAGE.divided_by),
+    lambda rows: rows.groupBy(*DISCOUNT_KEY).agg(*added_up("amount")),
+)
 PURCHASES = Table("purchase", subset(_USAGE, PURCHASE), divided_by=month_of("used_at"))
-BALANCES = Table("limit_balance", {**_ACCOUNT, "amount": TOTAL}, divided_by="use_month")
 ALERTS = Table(
     "limit_alert", {**_ACCOUNT, "level": "int", "alerted_at": "timestamp_ntz", "balance": TOTAL}, divided_by="use_month"
 )
-VISITS = Table(
-    "visit",
-    {**dict.fromkeys(visits.SHOPPER, "string"), "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", **_TOTALS},
-    divided_by=f"IF({month_of('started_at')} = {month_of('ended_at')}, {month_of('ended_at')}, '{_ACROSS_MONTHS}')",
-)
+VISITS = Journal(Table("visit", {**_VISIT, **_TOTALS}, divided_by=month_of("started_at")), visits.merge_visits)
 CHANNEL_WINDOWS = Table(
     "channel_window", {"channel": "string", "window_start": "date", **_TOTALS}, divided_by=month_of("window_start")
 )
@@ -45,67 +45,55 @@ def discount_rollup(usage: DataFrame, employee: DataFrame, setup: DataFrame, sto
     """Add arriving usage to each employee's total per discount group and month."""
     chains = policy_chains(setup)
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy(*DISCOUNT_KEY).agg(*added_up("amount"))
-
     def change(release: Release, batch: DataFrame) -> None:
-        release.merge(LIVE_DISCOUNT_USAGE, group_usage(attribute_usage(monthly_usage(batch), employee, chains)), add)
+        added = group_usage(attribute_usage(monthly_usage(batch), employee, chains))
+        release.append(LIVE_DISCOUNT_USAGE.entries, added)
 
-    return [commit_each_batch(usage, store, LIVE_DISCOUNT_USAGE.name, change)]
+    return [commit_each_batch(usage, store, LIVE_DISCOUNT_USAGE.entries.name, change)]
 
 
 def distinct_purchases(usage: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Append each purchase once, however much later it is sent again.
 
-    A copy has the time of use of its original, so only the stored months of those times are searched.
+    Spark's state store remembers the purchases. There is no watermark, since no copy may be too late.
     """
 
     def change(release: Release, batch: DataFrame) -> None:
-        arrived, months = with_parts(batch.select(*PURCHASE).distinct(), PURCHASES.part)
-        # As fields of one struct, nulls compare equal.
-        whole = F.struct(*PURCHASE).alias("purchase")
-        unseen = not_yet_in(arrived.select(whole), release.read(PURCHASES, months).select(whole), ["purchase"])
-        release.append(PURCHASES, unseen.select("purchase.*"))
+        release.append(PURCHASES, batch)
 
-    return [commit_each_batch(usage, store, PURCHASES.name, change)]
+    return [commit_each_batch(usage.select(*PURCHASE).dropDuplicates(), store, PURCHASES.name, change)]
 
 
 def limit_alerts(usage: DataFrame, store: Store, limit: Decimal = limits.MONTHLY_LIMIT) -> list[DataStreamWriter]:
     """Alert once per employee, month and level. Usage must arrive in the order of ``loaded_at``.
 
-    Each batch opens with the stored balances of the months that it touches.
-    Balances and alerts are committed together, so a restart neither loses nor repeats an alert.
+    Spark's state store holds the balances. A batch gets its own entries and the closing balances of
+    just their accounts, and from the two works out where those accounts opened.
     """
+    entries = limits.account_entries(usage, "loaded_at")
+    balances = entries.groupBy(*limits.ACCOUNT).agg(F.sum("amount").alias("closing"))
 
     def change(release: Release, batch: DataFrame) -> None:
-        arrived, months = with_parts(limits.account_entries(batch, "loaded_at"), BALANCES.part)
-        entries = arrived.unionByName(release.read(BALANCES, months), allowMissingColumns=True)
-        raised = limits.limit_alerts(entries, limit)
+        batch = materialize(batch)
+        openings = batch.groupBy(*limits.ACCOUNT).agg(F.sum(F.coalesce("closing", -F.col("amount"))).alias("amount"))
+        booked = batch.where(F.isnull("closing")).drop("closing").unionByName(openings, allowMissingColumns=True)
+        raised, months = with_parts(limits.limit_alerts(booked, limit), ALERTS.part)
         release.append(ALERTS, not_yet_in(raised, release.read(ALERTS, months), [*limits.ACCOUNT, "level"]))
-        release.replace(BALANCES, entries.groupBy(*limits.ACCOUNT).agg(*added_up("amount")), months)
 
-    return [commit_each_batch(usage, store, ALERTS.name, change)]
+    both = entries.unionByName(balances, allowMissingColumns=True)
+    return [commit_each_batch(both, store, ALERTS.name, change).outputMode("update")]
 
 
-def shopping_visits(usage: DataFrame, store: Store, pause: timedelta = visits.LONGEST_PAUSE) -> list[DataStreamWriter]:
-    """Keep the table of visits current. A late purchase may extend a visit or join two into one.
+def shopping_visits(usage: DataFrame, store: Store) -> list[DataStreamWriter]:
+    """Keep the visits current. A late purchase may extend a visit or join two into one.
 
-    A purchase can reach the visits of the months within one pause of it, and those few that run
-    across the turn of a month, which are stored as a part of their own.
+    A batch appends the visits of its own purchases, which merge with the earlier ones on reading.
     """
-    if not timedelta(0) < pause <= timedelta(days=1):
-        raise ValueError("the pause must be positive and at most a day")
 
     def change(release: Release, batch: DataFrame) -> None:
-        pieces, reached = with_parts(
-            visits.visit_pieces(batch, pause),
-            month_label(F.col("started_at") - F.lit(pause)),
-            month_label(F.col("ended_at") + F.lit(pause)),
-            F.lit(_ACROSS_MONTHS),
-        )
-        release.replace(VISITS, visits.merge_visits(pieces.unionByName(release.read(VISITS, reached)), pause), reached)
-
-    return [commit_each_batch(usage, store, VISITS.name, change)]
+        release.append(VISITS.entries, VISITS.fold(visits.visit_pieces(batch)))
+
+    return [commit_each_batch(usage, store, VISITS.entries.name, change)]
 
 
 def channel_windows(usage: DataFrame, store: Store, days: int = 7, grace_hours: int = 72) -> list[DataStreamWriter]:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroad.sources.inbox import read_inbox
 from tallyroad.sources.jdbc import Database
 from tallyroad.sources.schemas import INPUT_COLUMNS, ddl
 
@@ -60,6 +61,18 @@ def write_tables(folder: Path, tables: Mapping[str, list]) -> str:
     return str(folder)
 
 
+class Inbox:
+    """A stream of an input table that gets one file at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, name: str, **options: str):
+        self._folder, self._name = folder / name, name
+        self._folder.mkdir()
+        self.stream = read_inbox(spark, str(self._folder), name, **options)
+
+    def receive(self, *rows: Sequence) -> None:
+        pq.write_table(arrow_table(self._name, rows), self._folder / f"{uuid4().hex}.parquet")
+
+
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     """Rows as a multiset, with floats rounded."""
     if isinstance(rows, DataFrame):
@@ -100,6 +113,13 @@ def create_table(database: Database, name: str, columns: Mapping[str, str]) -> N
     database.execute((f"CREATE TABLE {name} ({declared})", ()))
 
 
+def fill_table(database: Database, name: str, rows: DataFrame) -> None:
+    """Create a table whose texts can be compared, which those of a table that Spark makes in Derby cannot."""
+    create_table(database, name, dict(rows.dtypes))
+    with database.transaction() as transaction:
+        transaction.append(name, rows)
+
+
 def candidate(main="12", sub="0", code="B1", road="가람로", **fields) -> dict:
     """A building as the search service lists it."""
     return {

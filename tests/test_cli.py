@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 
 from tallyroad import cli
-from tallyroad.jobs import addresses, ledger, rollup, stock
+from tallyroad.jobs import addresses, ledger, lookups, rollup, stock, usage
+from tallyroad.operators.address.replies import MATCH_COLUMNS
+from tallyroad.operators.address.typed import DELIVERY
 from tallyroad.operators.policy import setup_table
 from tallyroad.plans.gazetteer import GAZETTEER_MATCH_SQL
 from tallyroad.plans.ledger import EMPLOYEE_ORDER_LEDGER_SQL
@@ -17,9 +19,9 @@ from tallyroad.plans.stock import PATCH_STOCK_LOT_SQL, STOCK_LOT_SPANS_SQL
 from tallyroad.plans.streams import STREAM_USAGE_DEDUP_SQL
 from tallyroad.plans.usage_reports import USAGE_VALIDATED_LOAD_SQL
 from tallyroad.sources.inputs import Inputs
-from tallyroad.sources.schemas import SETUP_COLUMNS
+from tallyroad.sources.schemas import SETUP_COLUMNS, subset
 from tallyroad.streaming.usage import PURCHASES
-from tests.support import bag, candidate, create_table, embedded_database, reply, run_sql
+from tests.support import bag, candidate, create_table, embedded_database, fill_table, reply, run_sql, table
 
 
 @pytest.fixture
@@ -96,7 +98,7 @@ def test_the_rollup_and_the_ledger_run_from_database_to_database(spark, store, o
         "claim_line": claims.drop("order_id", "claimed_at"),
     }
     for name, rows in relations.items():
-        database.create(name, rows)
+        fill_table(database, name, rows)
     create_table(database, "stage", rollup.USAGE_STAGE.columns)
     create_table(database, "final", rollup.DISCOUNT_USAGE.columns)
     settings = tmp_path / "shop.json"
@@ -144,6 +146,52 @@ def test_fetched_replies_feed_the_address_jobs(store, places, monkeypatch):
     assert set(bag(hits, "lookup_key", "building_code")) == {("서울특별시 가람로 12", "B1")}
 
 
+@pytest.mark.parametrize("through_store", [False, True])
+def test_the_delivery_jobs_go_on_from_a_database_without_an_address_book(
+    spark, store, tmp_path, monkeypatch, through_store
+):
+    shop, settings = embedded_database(spark), tmp_path / "shop.json"
+    columns = subset(addresses.DELIVERY_RESULTS.columns, [*DELIVERY.keys, "addr", *MATCH_COLUMNS])
+    deliveries = [("C", n, "0001", f"서울 가람로 {n}") for n in (11, 12)]
+    fill_table(shop, "deliveries", table(spark, "delivery_address", deliveries))
+    create_table(shop, "result", columns)
+    shop.execute(("INSERT INTO result VALUES ('C', 11, 'typed', 'official', 'OLD', '')", ()))
+    settings.write_text(json.dumps({"url": shop.url, "relations": {"delivery_address": {"table": "deliveries"}}}))
+    # The service, its address and its access key are made up for the test.
+    body, service = reply([candidate()]), ["--endpoint=https://search.invalid", "--access-key-variable=SEARCH_KEY"]
+    monkeypatch.setenv("SEARCH_KEY", "made-up")
+    monkeypatch.setattr(cli, "http_search_service", lambda _: lambda *_: body)
+
+    places, target = [f"--store={store.root}", f"--databases={settings}"], [f"--target={settings}", "--table=result"]
+    if through_store:
+        cli.main(["import-results", "delivery", places[0], f"--source={settings}", "--table=result"])
+        cli.main(["fetch", *places, *service, "--only=delivery"])
+        cli.main(["addresses", *places, "--lookup=fetched", "--only=delivery"])
+        cli.main(["export", "delivery", places[0], *target])
+    else:
+        cli.main(["database-addresses", "delivery", *places, *service, *target])
+    assert bag(store.read(lookups.FETCHED_REPLIES), "lookup_key") == {("서울특별시 가람로 12",): 1}
+    assert bag(shop.read("result", columns), "seq", "building_code") == bag([(11, "OLD"), (12, "B1")])
+
+
+def test_usage_is_counted_straight_from_a_database_that_ignores_trailing_spaces(spark, tmp_path):
+    tills, settings = embedded_database(spark), tmp_path / "tills.json"
+    purchases = [(code, "web", "2021-05-02") for code in ("E", "E", "E ")]
+    fill_table(tills, "purchases", table(spark, "usage_history", purchases))
+    settings.write_text(json.dumps({"url": tills.url, "relations": {"usage_history": {"table": "purchases"}}}))
+    cli.main(["usage-counts", f"--databases={settings}", "--employee=E", f"--output={tmp_path}/counts"])
+    assert bag(spark.read.parquet(f"{tmp_path}/counts")) == {("E", "2021-05", "web", 2): 1}
+
+
+def test_compaction_folds_batches_and_names_what_may_be_removed(spark, store, capsys):
+    for batch in (1, 2):
+        usage.merge_usage_batch(table(spark, "usage_history", [("E1", "web", "2021-05-02", 5, 1)]), batch, store)
+    scattered = store.snapshot().folders(usage.USAGE_TOTALS.entries)
+    cli.main(["compact", "--store", store.root])
+    assert bag(store.read(usage.USAGE_TOTALS.entries), "amount") == {(10,): 1}
+    assert capsys.readouterr().out.splitlines() == sorted(scattered)
+
+
 def test_stream(store, places, odd_dir, tmp_path, agrees):
     inbox = tmp_path / "inbox" / "usage_history"
     inbox.mkdir(parents=True)

@@ -9,6 +9,8 @@ QUERIES = named_queries()
 
 # These take other ways when tables are large: salted joins, and groups that span several slices.
 SIZE_DEPENDENT = (
+    *(name for name in QUERIES if name.startswith(("standardize_", "stream_"))),
+    "address_batch_run",
     "customer_address_history",
     "customer_households",
     "employee_order_ledger",

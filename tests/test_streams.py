@@ -1,33 +1,21 @@
 """Streaming jobs on hand-made deliveries: late rows, restarts, and streams that run ahead of each other."""
 
 from datetime import date, datetime
-from uuid import uuid4
 
-import pyarrow.parquet as pq
 import pytest
 
-from tallyroad.jobs.addresses import DELIVERY_RESULTS
+from tallyroad.jobs.addresses import DELIVERY_RESULTS, absorb_streamed_results, launch
 from tallyroad.operators.address.lookup import Lookup
 from tallyroad.operators.orders.ledger import STAFF_DISCOUNT, Orders
-from tallyroad.sources.inbox import Replay, read_inbox
+from tallyroad.sources.inbox import Replay
 from tallyroad.sources.inputs import Inputs
 from tallyroad.streaming import addresses, claims, usage
 from tallyroad.streaming.batches import commit_each_batch, drain, play
-from tests.support import SIMPLE_SETUP, arrow_table, bag, candidate, reply, table
+from tests.support import SIMPLE_SETUP, Inbox, bag, candidate, reply, table
 
 KEY, TEXT, GOOD = "서울특별시 가람로 12", "서울 중구 가람로 12", reply([candidate()])
 
 
-class Inbox:
-    def __init__(self, spark, folder, name):
-        self._folder, self._name = folder / name, name
-        self._folder.mkdir()
-        self.stream = read_inbox(spark, str(self._folder), name)
-
-    def receive(self, *rows):
-        pq.write_table(arrow_table(self._name, rows), self._folder / f"{uuid4().hex}.parquet")
-
-
 @pytest.fixture
 def purchases(spark, tmp_path):
     return Inbox(spark, tmp_path, "usage_history")
@@ -60,7 +48,7 @@ def test_the_rollup_counts_a_batch_once_wherever_it_was_stopped(spark, store, pu
     with stop_at_commit(after=after):
         feed(purchases, writers, [purchase("2021-05-02", 1), purchase("2021-06-02", 2)])
     feed(purchases, writers, [purchase("2021-05-01", 10)])
-    totals = bag(store.read(usage.LIVE_DISCOUNT_USAGE), "month_start", "amount")
+    totals = bag(usage.LIVE_DISCOUNT_USAGE.read(store), "month_start", "amount")
     assert totals == bag([(date(2021, 5, 1), 11), (date(2021, 6, 1), 2)])
 
 
@@ -87,6 +75,18 @@ def test_each_alert_is_raised_once_although_the_balance_falls_and_rises(store, p
     assert alerts == bag([(80, datetime(2021, 6, 3), 40_001), (100, datetime(2021, 6, 6), 50_001)])
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_balances_and_seen_purchases_survive_a_stop(store, purchases, stop_at_commit, after):
+    jobs = usage.limit_alerts(purchases.stream, store), usage.distinct_purchases(purchases.stream, store)
+    purchases.receive(purchase("2021-05-02", 45_000, "2021-05-02"))
+    for writers in jobs:
+        with stop_at_commit(after=after):
+            drain(writers)
+    feed(purchases, jobs[0] + jobs[1], [purchase("2021-05-02", 45_000, "2021-05-03")])
+    assert bag(store.read(usage.ALERTS), "level", "balance") == bag([(80, 45_000), (100, 90_000)])
+    assert store.read(usage.PURCHASES).count() == 1
+
+
 def test_a_late_purchase_joins_visits_on_both_sides_of_a_month_end(store, purchases):
     feed(
         purchases,
@@ -96,7 +96,7 @@ def test_a_late_purchase_joins_visits_on_both_sides_of_a_month_end(store, purcha
         [purchase("2021-04-30 23:00")],
     )
     last = datetime(2021, 5, 1, 1, 0, 0, 1)
-    visits = bag(store.read(usage.VISITS), "started_at", "ended_at", "row_count")
+    visits = bag(usage.VISITS.read(store), "started_at", "ended_at", "row_count")
     assert visits == bag([(datetime(2021, 4, 30, 23), datetime(2021, 5, 1, 0, 30), 4), (last, last, 1)])
 
 
@@ -117,7 +117,9 @@ def test_deliveries_fall_back_to_the_street_text_and_else_wait_for_a_retry(spark
     lookup = Lookup.from_replies(table(spark, "lookup_response", [(1, KEY, GOOD, "2021-01-01")]))
     texts = [(TEXT, TEXT), (unasked, TEXT), (unasked, unasked), (None, "가람동 1")]
     rows = [("C", seq, "0001", *pair, "2021-01-01") for seq, pair in enumerate(texts, start=1)]
+    launch(None, table(spark, "delivery_address", rows[1:2]), lookup, store)
     feed(inbox, addresses.standardize_deliveries(inbox.stream, lookup, store), rows[:1], rows)
+    absorb_streamed_results(store)
     assert bag(store.read(DELIVERY_RESULTS), "seq", "source") == bag([(1, "delivery"), (2, "street")])
     assert bag(store.read(addresses.DELIVERY_RETRIES), "seq") == {(3,): 1}
 
@@ -161,5 +163,5 @@ def test_a_claim_replayed_after_a_stop_is_booked_once(spark, store, tmp_path, st
         feed(inbox, writers, [(1, 1, 1, 60, "2021-03-01"), (1, 2, 1, 999, "2021-09-01")])
     claims.open_lines(orders, setup, store)
     feed(inbox, writers, [(2, 1, 1, 60, "2021-02-01"), (2, 1, 1, None, "2021-02-01")])
-    totals = bag(store.read(claims.LINE_TOTALS), "claim_rows", "claimed_amount", "total_price", "last_claimed_at")
+    totals = bag(claims.line_totals(store.snapshot()), "claim_rows", "claimed_amount", "total_price", "last_claimed_at")
     assert totals == {(3, 120, -30, datetime(2021, 3, 1)): 1}

@@ -86,13 +86,13 @@ def test_a_batch_replayed_after_a_stop_counts_once_and_spares_other_months(spark
     first = table(spark, "usage_history", [(None, None, "2021-04-02", 1, 1), (None, None, "2021-05-02", None, 1)])
     second = table(spark, "usage_history", [(None, None, "2021-05-03", 5, 1)])
     usage_jobs.merge_usage_batch(first, 1, store)
-    april = store.snapshot().folders(usage_jobs.USAGE_TOTALS, lambda month: month == "2021-04")
+    april = store.snapshot().folders(usage_jobs.USAGE_TOTALS.entries, lambda month: month == "2021-04")
     with stop_at_commit(after=after):
         usage_jobs.merge_usage_batch(second, 2, store)
     assert usage_jobs.merge_usage_batch(second, 2, store) is not after
-    totals = bag(store.read(usage_jobs.USAGE_TOTALS), "use_month", "row_count", "amount", "last_batch")
+    totals = bag(usage_jobs.USAGE_TOTALS.read(store), "use_month", "row_count", "amount", "last_batch")
     assert totals == bag([("2021-04", 1, 1, 1), ("2021-05", 2, 5, 2)])
-    assert set(april) < set(store.snapshot().folders(usage_jobs.USAGE_TOTALS))
+    assert set(april) < set(store.snapshot().folders(usage_jobs.USAGE_TOTALS.entries))
 
 
 def test_a_validated_load_stores_every_row_exactly_once_even_when_repeated(spark, store, odd_dir):
