@@ -7,6 +7,7 @@ cheap. The counts and the training cover every word of the corpus.
 """
 
 import io
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroad.llm import corpus
-from tallyroad.llm.arrays import binaries, bytes_of, owners_of
+from tallyroad.llm.arrays import binaries, bytes_of, owners_of, sums_between
 from tallyroad.llm.tasks import SLICE_BYTES, map_partitions, map_slices, shuffles_released
 from tallyroad.llm.window_network import Shape, WindowNetwork
 from tallyroad.llm.words import Words
@@ -82,15 +83,17 @@ def train_masked_model(docs: DataFrame, shape: Shape = Shape(), epochs: int = 1,
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (its words), ``log_likelihood``, ``mean_log_prob`` and ``pseudo_perplexity``.
+    """``doc_id``, ``n_tokens`` (its words), their ``n_bytes``, and the summed natural ``log_likelihood``.
 
-    Logs are natural; higher is more like the training corpus. A text without words has a likelihood
-    of zero and nulls for the other two. The perplexity is infinite if it is too large for a double.
+    ``mean_log_prob`` and ``pseudo_perplexity`` are per word. ``bits_per_byte`` compares best across
+    languages, whose words differ in length; lower is more like the training corpus. A text without
+    words has a likelihood of zero and null for these three. A perplexity beyond a double is infinite.
     """
-    columns = "doc_id bigint, n_tokens bigint, log_likelihood double"
+    columns = "doc_id bigint, n_tokens bigint, n_bytes bigint, log_likelihood double"
     scored = map_slices(corpus.texts(docs), partial(_score, model), columns)
     mean = F.try_divide("log_likelihood", "n_tokens")
-    return scored.withColumns({"mean_log_prob": mean, "pseudo_perplexity": F.exp(-mean)})
+    bits = F.try_divide("log_likelihood", "n_bytes") / -math.log(2)
+    return scored.withColumns({"mean_log_prob": mean, "pseudo_perplexity": F.exp(-mean), "bits_per_byte": bits})
 
 
 def _count_corpus(texts: DataFrame, tokens: int) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
@@ -162,4 +165,5 @@ def _score(model: MaskedModel, docs: pa.RecordBatch) -> tuple:
     data, offsets = bytes_of(words.vocabulary)
     spelling = np.bincount(owners_of(np.diff(offsets)), model.spelling[data], len(ids)) + model.spelling[_WORD_END]
     by_word = model.network.log_probabilities(ids[words.ids], words.offsets) + (spelling * (ids < _FORMS))[words.ids]
-    return docs["doc_id"], words.counts, np.bincount(owners_of(words.counts), by_word, len(docs)).astype(np.float64)
+    likelihoods = np.bincount(owners_of(words.counts), by_word, len(docs)).astype(np.float64)
+    return docs["doc_id"], words.counts, sums_between(np.diff(offsets)[words.ids], words.offsets), likelihoods
