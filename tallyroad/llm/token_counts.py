@@ -46,10 +46,11 @@ def count_tokens(
         raise ValueError("chunks and overlaps need at least one character")
     rows = corpus.texts(docs).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
     fits = (F.col("n_bytes") <= chunk_chars) | (F.length("text") <= chunk_chars)
+    counted = computed(F.col("text"), lambda texts: pa.array(np.diff(tokenizer.encode(texts)[1])), "bigint")
     single = rows.where(fits).select(
         "doc_id",
         "n_bytes",
-        computed(F.col("text"), lambda texts: pa.array(np.diff(tokenizer.encode(texts)[1])), "bigint").alias("n_tokens"),
+        counted.alias("n_tokens"),
         F.lit(1).cast("bigint").alias("n_chunks"),
         F.lit(0).cast("bigint").alias("overlap_chars"),
     )
