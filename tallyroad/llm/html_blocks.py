@@ -51,6 +51,11 @@ class Block:
     link_density: float
     element: Element
 
+    @property
+    def unlinked_chars(self) -> float:
+        """The length of the text outside links."""
+        return len(self.text) * (1 - self.link_density)
+
 
 def read_page(page: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks and all elements of a page, both in page order. The first element is the page itself."""

@@ -33,6 +33,11 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the content and does not name furniture.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+# The title of a comment section, in English, German, French and Spanish.
+_COMMENTS_TITLE = re.compile(
+    r"[\W\d]*+(?:readers?'? )?(?:comments?|responses|replies|(?:leser)?kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 Verdict = Enum("Verdict", "GOOD NEAR_GOOD UNDECIDED BAD")
@@ -84,7 +89,7 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
         if element.tag in HEADINGS and element.end == element.start + 1:
             blocks[element.start].element = element
     content = _outside_furniture(blocks, elements, rules)
-    article = _article(blocks, elements, content)
+    article = _article(blocks, elements, content, rules)
     if article:
         blocks = [blocks[at] for part in article for at in range(part.start, part.end) if content[at]]
     else:
@@ -158,49 +163,57 @@ def _totals(values):
 
 
 def _outside_furniture(blocks: list[Block], elements: list[Element], rules: BlockRules) -> list[bool]:
-    """For each block, whether no furniture holds it. What wraps the headline and real prose is no furniture."""
-    headlines = _totals(block.element.tag == "h1" for block in blocks)
-    paragraphs = _totals(len(block.text) * (1 - block.link_density) >= rules.long_chars for block in blocks)
+    """For each block, whether no furniture holds it."""
     marked = _covered(len(blocks), list(filter(_is_marked_article, elements)))
-    furniture = [
-        element
-        for element in elements
-        if element.start < element.end
-        and (_is_furniture(element) or (_is_header(element) and not marked[element.start]))
-        and not (headlines(element) and paragraphs(element))
-    ]
+    headlines = _totals(block.element.tag == "h1" for block in blocks)
+    marked_headlines = _totals(block.element.tag == "h1" and inside for block, inside in zip(blocks, marked))
+    paragraphs = _totals(block.unlinked_chars >= rules.long_chars for block in blocks)
+
+    def claims_to_be_furniture(element: Element) -> bool:
+        first = blocks[element.start]
+        if first.element.tag in HEADINGS and not headlines(element) and _COMMENTS_TITLE.fullmatch(first.text):
+            return element.start > 0
+        return _is_furniture(element) or (_is_header(element) and not marked[element.start])
+
+    def wraps_the_article(element: Element) -> bool:
+        whole_page = element.tag == "form" and element.end - element.start == len(blocks)
+        return bool(marked_headlines(element) or paragraphs(element) and (whole_page or headlines(element)))
+
+    filled = (element for element in elements if element.start < element.end)
+    furniture = [element for element in filled if claims_to_be_furniture(element) and not wraps_the_article(element)]
     return [not covered for covered in _covered(len(blocks), furniture)]
 
 
-def _article(blocks: list[Block], elements: list[Element], content: list[bool]) -> list[Element]:
+def _article(blocks: list[Block], elements: list[Element], content: list[bool], rules: BlockRules) -> list[Element]:
     """The elements that hold the article, or none if it cannot be told from the rest of the page.
 
-    The search goes outwards from the headline, or else from the longest block, to the first element
-    that has a fair share of the page's unlinked text. Marked articles need less.
+    The search goes outwards from the headline, or else from the longest block. It ends at an element
+    that is marked as an article, or else at the first with a fair share of the page's unlinked text or
+    with several paragraphs beside the headline.
     """
-    unlinked = [len(block.text) * (1 - block.link_density) * stays for block, stays in zip(blocks, content)]
     if not any(content):
         return []
-    chars = _totals(unlinked)
+    unlinked = [block.unlinked_chars * stays for block, stays in zip(blocks, content)]
+    chars, paragraphs = _totals(unlinked), _totals(length >= rules.long_chars for length in unlinked)
     marked = _covered(len(blocks), list(filter(_is_marked_article, elements)))
-    headlines = [at for at, block in enumerate(blocks) if content[at] and block.element.tag == "h1"]
-    headline = max(headlines, key=lambda at: (marked[at], unlinked[at]), default=None)
-    longest = max(range(len(blocks)), key=lambda at: (marked[at] and content[at], unlinked[at]))
-
-    for anchor, share in ((headline, 1 / 3), (longest, 2 / 3)):
-        element = None if anchor is None else blocks[anchor].element
-        while element and element.tag not in ("", "html", "body"):
-            if _is_marked_article(element) and (anchor == headline or chars(element) >= chars(elements[0]) / 5):
-                return [element]
-            if not marked[anchor] and element.end > element.start + 1 and chars(element) >= share * chars(elements[0]):
-                return [other for other in elements if other is element or _are_twins(other, element)]
-            element = element.parent
-        if anchor is not None:
-            break
+    places = (at for at in range(len(blocks)) if content[at])
+    anchor = max(places, key=lambda at: (blocks[at].element.tag == "h1", marked[at], unlinked[at]))
+    has_headline = blocks[anchor].element.tag == "h1"
+
+    element = blocks[anchor].element
+    while element.tag not in ("", "html", "body"):
+        share = chars(element) / max(chars(elements[0]), 1)
+        if _is_marked_article(element) and (has_headline or share >= 1 / 5):
+            return [element]
+        enough = share >= 1 / 3 or paragraphs(element) > 1 if has_headline else share >= 2 / 3
+        if enough and not marked[anchor] and element.end > element.start + 1:
+            return [other for other in elements if other is element or _are_twins(other, element)]
+        element = element.parent
     return []
 
 
 def _are_twins(one: Element, other: Element) -> bool:
     """Whether two elements are parts of one article that something has been put between."""
-    same_class = one.attributes.get("class") == other.attributes.get("class", False)
-    return same_class and one.tag == other.tag and one.parent is other.parent
+    name = one.attributes.get("class")
+    alike = one.tag == other.tag and one.parent is other.parent and name == other.attributes.get("class")
+    return alike and bool(name or one.tag == "section")

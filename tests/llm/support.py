@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "no\xa0break \u3000 wide\u2028line \x85 next \x1c file \x00 nul",
     "가람로 12 漢字 🎁👩\u200d👩\u200d👧 e\u0301 İ ΟΔΟΣ ß",
     "a<|endoftext|> b  <|endoftext|><|startoftext|>.",
-    "a" * 3000,
+    "z" * 3000,
     " " * 3000 + "x",
 ]
 

@@ -29,6 +29,8 @@ STORY_TEXT = f"Title\n{FIRST}\nShort.\nPart\n{SECOND}\nEnd."
         f'<article>{STORY}<section id="comments"><h3>Talk</h3><article><p>{NOISE * 9}</article></section></article>',
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><div><p>{NOISE}</p></div><div><p>{THIRD}</p></div></div>",
         f'<body class="sidebar"><form><div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Imprint</div></form>',
+        f"<div><div>{STORY}</div><div>{f'<div><b>Kim</b><p>{NOISE}</p></div>' * 20}</div></div>",
+        f"<main>{STORY}<div><h3>2 Kommentare</h3><p>{NOISE}</p><p>{THIRD}</p></div></main>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Buy now</table>",
         f"<article>{STORY}<h3>Read on</h3><ul>{LINKS}</ul></article>",
         f"<ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><div>Imprint</div>",
