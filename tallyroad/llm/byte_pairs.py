@@ -6,6 +6,7 @@ changes three leaves, so a piece of n bytes costs O(n log n) however repetitive
 """
 
 import base64
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -152,8 +153,8 @@ class Codec:
         """Merge the tokens of one piece, in a tree of ``2 ** depth`` leaves."""
         leaves, size = 1 << depth, len(tokens)
         tokens = [*tokens, _GONE]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        tree = [_NO_PAIR] * (2 * leaves)
+        after, before = array("q", range(1, size + 2)), array("q", range(-1, size))
+        tree = array("q", [_NO_PAIR]) * (2 * leaves)
 
         def refresh(at: int) -> None:
             node = leaves + at
