@@ -127,6 +127,29 @@ def validate_tagger(held_out: DataFrame, store: Store) -> None:
     report_quality(store, NAME, summary.first().asDict())
 
 
+def agreement_with_clerks(labels: DataFrame, store: Store) -> DataFrame:
+    """For each ``part``, the ``texts`` in which a clerk marked it, and in how many the tagger ``agreed``.
+
+    Spacing and Unicode form, which the tagger repairs and the clerks keep, make no difference.
+    """
+    labels = labels.where(F.isnotnull("addr"))
+    texts = labels.selectExpr("'label' AS source", "CAST(NULL AS string) AS customer_id", "label_id AS row_id", "addr")
+    tagged = tag_parts(materialize(split_words(texts)), store)
+
+    def squeezed(text: str) -> Column:
+        return F.replace(respace(text), F.lit(" "))
+
+    sides = (
+        F.struct(F.lit(part).alias("part"), F.col(f"clerk.{part}").alias("marked"), F.col(f"own.{part}").alias("found"))
+        for part in (*PARTS, "official_province")
+    )
+    both = labels.alias("clerk").join(tagged.alias("own"), F.col("label_id") == F.col("row_id"))
+    marked = both.select(F.inline(F.array(*sides))).where(F.isnotnull("marked"))
+    compared = marked.select("part", (squeezed("marked") == squeezed("found")).alias("same"))
+    counted = compared.groupBy("part").agg(F.count(F.lit(1)).alias("texts"), F.count_if("same").alias("agreed"))
+    return counted.withColumn("accuracy", F.col("agreed") / F.col("texts"))
+
+
 def _contexts(shaped: DataFrame) -> DataFrame:
     """One row per word, with its place and the shapes around it. Words far into a text share a place."""
     around = {name: F.coalesce(F.get("listed", F.col("at") + step), F.lit(" ")) for name, step in _NEIGHBOURS.items()}

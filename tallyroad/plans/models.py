@@ -69,6 +69,14 @@ def address_part_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_tagger.tag_parts(worded, store)
 
 
+def address_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the tagger, learned without any hand labels, finds each part as the clerks did."""
+    tables, store = Inputs(spark, data_dir), Store.temporary(spark)
+    worded = materialize(address_tagger.split_words(typed_addresses(tables.address_book, tables.delivery_address)))
+    address_tagger.fit_tagger(address_tagger.label_by_gazetteer(worded, tables.gazetteer), store)
+    return address_tagger.agreement_with_clerks(tables.address_label, store)
+
+
 def usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's forecast for June 2021 as of its first day, beside May's and June's true amounts."""
     month = cutoff_month(TODAY, months_back=0)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroad.sources.schemas import INPUT_COLUMNS, ddl, require_columns
-from tallyroad.sources.store import Store, Table
+from tallyroad.sources.store import Store, Table, month_of
 
 
 class InputTables(ABC):
@@ -42,8 +42,11 @@ class Inputs(InputTables):
 
 
 def landed_table(name: str) -> Table:
-    """The stored table that an input is landed in when it is extracted from a database."""
-    return Table(f"landed_{name}", INPUT_COLUMNS[name])
+    """The stored table that an input is landed in when it is extracted from a database.
+
+    No file of usage spans two months, so a cutoff skips the older ones by their footers.
+    """
+    return Table(f"landed_{name}", INPUT_COLUMNS[name], month_of("used_at") if name == "usage_history" else None)
 
 
 class StoredInputs(InputTables):

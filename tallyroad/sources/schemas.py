@@ -97,6 +97,12 @@ INPUT_COLUMNS: dict[str, Columns] = {
         "body": "string",
         "fetched_at": "timestamp_ntz",
     },
+    "address_label": {
+        "label_id": "bigint",
+        **dict.fromkeys(("addr", "province", "district", "road", "number", "unit", "note"), "string"),
+        "official_province": "string",
+        "labelled_at": "timestamp_ntz",
+    },
 }
 
 # The setup tables that are stacked in discount_setup, each with the columns it uses.

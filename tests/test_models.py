@@ -138,6 +138,15 @@ def test_the_tagger_keeps_every_word_of_every_odd_text(spark, odd_dir):
     assert {row[:3]: Counter(" ".join(filter(None, row[3:9])).split()) for row in rows} == expected
 
 
+def test_the_tagger_agrees_with_clerks_whose_labels_it_has_never_seen(spark, sample_dir):
+    parts = [*address_tagger.PARTS, "official_province"]
+    counts = ", ".join(f"count({part})" for part in parts)
+    _, (marked,) = run_sql(sample_dir, f"SELECT {counts} FROM address_label WHERE addr IS NOT NULL")
+    rows = models.address_tagger_accuracy(spark, sample_dir).collect()
+    assert {row.part: row.texts for row in rows} == dict(zip(parts, marked))
+    assert {row.part: row.accuracy for row in rows if row.accuracy < 0.85} == {}
+
+
 def test_usage_forecast(spark, tables):
     data_dir, learnable = tables
     _, expected = run_sql(
