@@ -4,17 +4,20 @@ Texts with the same shingle set are one *node*. Nodes that share a band of their
 *bucket*. The groups are those that verifying every pair of every bucket would give, but the pairs
 are never listed, since one bucket may hold a third of the corpus:
 
-1. Buckets are cut into blocks, and each node proposes a single partner from its blocks. This takes
-   linear time and joins nearly all of a group, however large.
+1. Buckets are cut into blocks, and each node proposes its first and its closest partner there.
+   This takes linear time and joins nearly all of a group, however large.
 2. In a bucket that still holds several groups, only the nodes outside its largest group look through
-   all blocks, one pair of blocks per row of work. They propose a few partners each, and then ever
-   more, until none is withheld.
+   all blocks, one pair of blocks per row of work. They propose their closest partners, and then
+   ever more, until none is withheld.
 
 Parity bitmaps discard hopeless partners without error. Every proposal is verified on the full sets.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from heapq import nsmallest
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from tallyroad.operators.joins import lookup_join
 from tallyroad.sources.scratch import materialize, materialize_counted, materialize_with
 
 BLOCK_NODES = 256
-_FANOUT_GROWTH = 16
+_FANOUT_GROWTH = 64
 
 _SKETCHES = """key struct<nameless:boolean, doc_id:bigint, digest:binary>,
     set_key binary, n_shingles bigint, buckets array<bigint>, parity binary"""
@@ -90,8 +93,9 @@ def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> tuple:
 def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block: int) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to another."""
     members = materialize(_members(nodes))
-    first = _proposals(_own_blocks(members, block), similarity, 1)
-    first = materialize(first.groupBy("a").agg(F.min("b").alias("b")))
+    offered = _proposals(_own_blocks(members, block), partial(_first_and_closest, similarity)).groupBy("a")
+    chosen = offered.agg(F.array(F.min("b"), F.min_by("b", "distance")).alias("partners"))
+    first = materialize(chosen.select("a", F.explode("partners").alias("b")))
 
     # A node that found no partner although it saw all of its buckets will not be needed again.
     crowded = members.where(F.col("bucket_size") > block).select("node")
@@ -103,12 +107,14 @@ def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block: i
     groups = connected_components(links)
     while most_partners > fanout:
         fanout *= _FANOUT_GROWTH
-        members, unsettled = materialize_counted(_unsettled(members, groups))
+        labelled = materialize(members.join(groups, "node", "left").withColumn("component", _component()))
+        split, unsettled = materialize_counted(_split_buckets(labelled))
         if not unsettled:
             break
         # One partner more than will be verified shows whether any is withheld.
-        proposed = _proposals(_all_blocks(members, block), similarity, fanout + 1).distinct()
-        ranked = proposed.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("b")))
+        seated = _all_blocks(lookup_join(labelled, split, ["bucket"]), block)
+        proposed = _proposals(seated, partial(_closest, similarity, fanout + 1))
+        ranked = proposed.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("distance", "b")))
         ranked, most_partners = materialize_with(ranked.where(F.col("rank") <= fanout + 1), F.max("rank"))
         if not most_partners:
             break
@@ -120,14 +126,20 @@ def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block: i
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several. Of buckets with the same nodes, one is enough."""
+    """The nodes of each bucket that has several, each with all its ``buckets``.
+
+    Of buckets with the same nodes, one is enough.
+    """
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     described = placed.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("bucket_size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("mark")
+        F.count(F.lit(1)).alias("bucket_size"),
+        F.min("node").alias("pivot"),
+        F.bit_xor(F.xxhash64("node")).alias("mark"),
     )
     shared = described.where(F.col("bucket_size") > 1).groupBy("bucket_size", "pivot", "mark")
     buckets = materialize(shared.agg(F.min("bucket").alias("bucket")).drop("mark"))
-    return lookup_join(placed, buckets, ["bucket"]).join(nodes.select("node", "n_shingles", "parity"), "node")
+    members = lookup_join(placed, buckets, ["bucket"]).join(nodes.select("node", "n_shingles", "parity"), "node")
+    return members.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("node")))
 
 
 def _own_block(size: str, block: int) -> Column:
@@ -140,27 +152,24 @@ def _every_block(size: str, block: int) -> Column:
 
 def _seat(asks: bool, answers: bool) -> Column:
     roles = F.lit(asks).alias("asks"), F.lit(answers).alias("answers")
-    return F.struct("node", "component", "n_shingles", "parity", *roles).alias("seat")
+    return F.struct("node", "component", "buckets", *roles, "n_shingles", "parity").alias("seat")
 
 
 def _own_blocks(members: DataFrame, block: int) -> DataFrame:
     """Each block by itself. A bucket's first node sits in all of them, to tie them together."""
     is_pivot = F.col("node") == F.col("pivot")
     blocks = F.when(is_pivot, _every_block("bucket_size", block)).otherwise(F.array(_own_block("bucket_size", block)))
-    alone = members.withColumn("component", F.col("node"))
+    alone = members.withColumns({"component": F.col("node"), "buckets": F.array("bucket")})
     return alone.select("bucket", F.explode(blocks).alias("block"), _seat(asks=True, answers=True))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the ``largest`` and the number of ``outsiders``."""
-    members = members.select("bucket", "bucket_size", "node", "n_shingles", "parity")
-    members = members.join(groups, "node", "left").withColumn("component", _component())
+def _split_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with the ``largest`` and the number of ``outsiders`` to it."""
     counts = members.groupBy("bucket", "component").count()
-    split = counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+    described = counts.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders")
     )
-    return lookup_join(members, split.where(F.col("outsiders") > 0), ["bucket"])
+    return described.where(F.col("outsiders") > 0)
 
 
 def _all_blocks(members: DataFrame, block: int) -> DataFrame:
@@ -180,24 +189,53 @@ def _all_blocks(members: DataFrame, block: int) -> DataFrame:
     return asking.unionByName(answering)
 
 
-def _proposals(seated: DataFrame, similarity: Similarity, fanout: int) -> DataFrame:
-    """Pairs ``a``, ``b``: up to ``fanout`` possible partners from other groups for each seat that asks."""
-    tiles = seated.groupBy(seated.drop("seat").columns).agg(F.sort_array(F.collect_list("seat")).alias("seats"))
+class _Seat(NamedTuple):
+    """A node in a row of work, where it looks for partners, may be one, or both."""
+
+    node: int
+    component: int
+    buckets: np.ndarray
+    asks: bool
+    answers: bool
+    outline: Outline
+
+
+def _possible(similarity: Similarity, seat: _Seat, offered: list[_Seat]) -> Iterator[tuple[float, _Seat]]:
+    """The seats of other groups that the bitmaps cannot rule out, each with a distance."""
+    size, least_difference, links = seat.outline.size, seat.outline.least_difference, similarity.links
+    for other in offered:
+        if other.component != seat.component:
+            total, differing = size + other.outline.size, least_difference(other.outline)
+            if links(total, differing):
+                yield differing / total, other
+
+
+def _first_and_closest(similarity: Similarity, bucket: int, seat: _Seat, offered: list[_Seat]) -> set:
+    partners = [(distance, other.node) for distance, other in _possible(similarity, seat, offered)]
+    return {partners[0], min(partners)} if partners else set()
+
+
+def _closest(similarity: Similarity, count: int, bucket: int, seat: _Seat, offered: list[_Seat]) -> list:
+    """Two nodes that share several buckets meet only in the lowest."""
+    lower = set(seat.buckets[seat.buckets < bucket].tolist())
+    possible = _possible(similarity, seat, offered)
+    return nsmallest(count, ((distance, other.node) for distance, other in possible if lower.isdisjoint(other.buckets)))
+
+
+def _proposals(seated: DataFrame, choose) -> DataFrame:
+    """Pairs ``a``, ``b`` with their ``distance``: the partners that ``choose`` picks for each seat that asks."""
+    tiles = seated.groupBy(seated.drop("seat").columns).agg(F.collect_list("seat").alias("seats"))
 
     def propose(work: pa.RecordBatch) -> list:
-        nodes, groups, sizes, bitmaps, asks, answers = map(python_values, work["seats"].flatten().flatten())
-        outlines = list(map(Outline, sizes, bitmaps))
-        pairs, end = [], 0
-        for length in work["seats"].value_lengths().to_pylist():
-            seats = range(end, end := end + length)
-            offered = [seat for seat in seats if answers[seat]]
-            for seat in (seat for seat in seats if asks[seat]):
-                group, may_link = groups[seat], outlines[seat].may_link
-                partners = (other for other in offered if groups[other] != group and may_link(outlines[other], similarity))
-                pairs += [(nodes[seat], nodes[other]) for other in islice(partners, fanout)]
+        *described, sizes, bitmaps = map(python_values, work["seats"].flatten().flatten())
+        all_seats, pairs = map(_Seat, *described, map(Outline, sizes, bitmaps)), []
+        for bucket, length in zip(python_values(work["bucket"]), python_values(work["seats"].value_lengths())):
+            seats = sorted(islice(all_seats, length), key=lambda seat: seat.node)
+            offered = [seat for seat in seats if seat.answers]
+            pairs += [(seat.node, *partner) for seat in seats if seat.asks for partner in choose(bucket, seat, offered)]
         return list(zip(*pairs))
 
-    return map_slices(tiles.select("seats"), propose, "a bigint, b bigint")
+    return map_slices(tiles.select("bucket", "seats"), propose, "a bigint, distance double, b bigint")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -110,13 +110,13 @@ def band_hashes(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def parity_bitmaps(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """For each set a bitmap of two to four bits per element, in which every element flips one bit.
+    """For each set a bitmap of four to eight bits per element, in which every element flips one bit.
 
     Shared elements cancel, so two bitmaps differ in no more bits than their sets do in elements
     (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
     sizes = np.diff(offsets)
-    bits = 1 << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)
+    bits = 1 << np.ceil(np.log2(np.maximum(4 * sizes, 64))).astype(np.int64)
     starts = offsets_of(bits)
     flipped = np.repeat(starts[:-1], sizes) + (hashes.view(np.int64) & np.repeat(bits - 1, sizes))
     parities = np.bincount(flipped, minlength=starts[-1]).astype(np.uint8) & 1
@@ -131,15 +131,12 @@ class Outline:
     def __init__(self, size: int, bitmap: bytes):
         self.size, self._bits, self._parity = size, 8 * len(bitmap), int.from_bytes(bitmap, "little")
 
-    def may_link(self, other: "Outline", similarity: Similarity) -> bool:
-        """False only if the sets are certainly not linked."""
-        total = self.size + other.size
+    def least_difference(self, other: "Outline") -> int:
+        """A number of elements that are certainly in just one of the two sets."""
         if self._bits == other._bits:
-            return similarity.links(total, (self._parity ^ other._parity).bit_count())
-        if not similarity.links(total, abs(self.size - other.size)):
-            return False
+            return (self._parity ^ other._parity).bit_count()
         bits = min(self._bits, other._bits)
-        return similarity.links(total, (self._folded(bits) ^ other._folded(bits)).bit_count())
+        return max(abs(self.size - other.size), (self._folded(bits) ^ other._folded(bits)).bit_count())
 
     def _folded(self, to_bits: int) -> int:
         bits, parity = self._bits, self._parity
