@@ -18,9 +18,9 @@ class Journal:
     entries: Table
     fold: Callable[[DataFrame], DataFrame]
 
-    def read(self, store: Store, parts: PartFilter = every_part) -> DataFrame:
+    def read(self, store: Store) -> DataFrame:
         """The current rows."""
-        return self.fold(store.read(self.entries, parts)).select(*self.entries.columns)
+        return self.fold(store.read(self.entries)).select(*self.entries.columns)
 
     def compact(self, store: Store, parts: PartFilter = every_part) -> None:
         """Store the current rows in place of their entries, which makes reading cheaper."""

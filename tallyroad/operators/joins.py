@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroad.operators.rows import named, unused_name
 from tallyroad.sources.scratch import materialize
 
-_SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 8
 _MOST_SALTED_KEYS = 200
@@ -44,11 +44,11 @@ def lookup_join(
 
     is_hot, ways = fingerprint.isin(hot), shuffle_partitions(facts) * _SALTS_PER_PARTITION
     # A retried task must salt its rows as before, so the salt comes from ids and not from chance.
-    ids = [name for name, kind in facts.dtypes if kind == "bigint"]
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(ways))).otherwise(0)
+    ids = [named(name) for name, kind in facts.dtypes if kind == "bigint"]
+    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(ways))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    salted = facts.withColumn(_SALT, salt)
-    return salted.join(dimension.withColumn(_SALT, every_salt), [*on, _SALT], how).drop(_SALT)
+    salt = unused_name("_salt", facts, dimension)
+    return facts.withColumn(salt, own_salt).join(dimension.withColumn(salt, every_salt), [*on, salt], how).drop(salt)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:

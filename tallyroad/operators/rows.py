@@ -17,6 +17,19 @@ def _equals(values: Mapping[str, object]) -> Column:
     return reduce(and_, (F.col(name) == F.lit(value) for name, value in values.items()))
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if that has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A lower-case name for a working column, lengthened until it clashes with no column of the tables."""
+    taken = {column.lower() for rows in tables for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that has them evaluated once per row.
 

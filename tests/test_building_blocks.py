@@ -34,6 +34,13 @@ def test_salted_join_equals_a_plain_join(large_spark, how):
     assert bag(joined) == bag(facts.join(dimension, "key", how))
 
 
+def test_salting_leaves_columns_with_awkward_names_alone(large_spark):
+    facts = skewed(large_spark, size=9000).selectExpr("key", "id AS _SALT", "id AS `a.b`")
+    joined = lookup_join(facts, large_spark.range(1200).toDF("key"), ["key"])
+    assert "_salt_" in plan_of(joined)
+    assert bag(joined) == bag(facts)
+
+
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_salted_join_spreads_the_hot_key(large_spark, hot):
     facts, dimension = skewed(large_spark, hot), large_spark.range(2000).selectExpr("id AS key", "id AS value")
