@@ -5,6 +5,8 @@ the last return rows with the columns of their input. The rules of :mod:`tallyro
 repeated rows, extra columns and empty tables hold for each stage by itself.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallyroad.llm.queries import checked_pieces, read_table, training_sequences
 from tallyroad.llm.secret_scans import BlobLedger, redact_secrets
 from tallyroad.llm.signatures import Similarity
 from tallyroad.llm.tasks import shuffles_released
+from tallyroad.operators.rows import unused_name
+from tallyroad.session import build_session
 from tallyroad.sources import files
 from tallyroad.sources.scratch import scratch_folder, scratch_scope
 
@@ -36,11 +40,14 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars``, if there is one, up to date. Every row stays."""
-    redacted = redact_secrets(docs, BlobLedger.temporary(spark))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
+    """Replace secrets by a placeholder, and adjust ``n_chars`` if there is one. Every row stays."""
+    ledger = BlobLedger.temporary(spark)
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
+        return redact_secrets(docs, ledger)
+    before, length = unused_name("_before", docs), F.length("text").cast(docs.schema["n_chars"].dataType)
+    redacted = redact_secrets(docs.withColumn(before, length), ledger)
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             draft.remove()
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyroad.operators.rows import named, unused_name
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: never null, and valid UTF-8."""
@@ -34,17 +36,9 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), doc_id(), digest(whole_text()).alias("digest"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def first_rows(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """The first row of each key. Every task drops its other rows before the shuffle, so no key is hot."""
-    rank = unused_name(rows, "_rank")
+    rank = unused_name("_rank", rows)
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*order or [key])))
     return ranked.where(F.col(rank) == 1).drop(rank)
 
@@ -54,7 +48,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     Of rows equal in id and text, the one stays whose other columns sort first as text.
     """
-    key = unused_name(docs, "_key")
-    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() != "text"]
+    key = unused_name("_key", docs)
+    others = [named(name) for name in docs.columns if name.lower() != "text"]
     single = first_rows(docs.withColumn(key, row_key()), key, F.isnull("text"), F.struct(*others).cast("string"))
     return single.join(keys.toDF(key), key, "left_semi").drop(key)

@@ -18,6 +18,7 @@ from tallyroad.llm.arrays import bytes_of, owners_of, python_values, ranges, sum
 from tallyroad.llm.decision_lists import DecisionList, learn_decision_list
 from tallyroad.llm.tasks import computed
 from tallyroad.llm.words import STOP_WORDS, Words
+from tallyroad.operators.rows import unused_name
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -100,7 +101,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 def drop_poor_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows that :func:`judge_quality` keeps."""
-    counts = corpus.unused_name(docs, "_counts")
+    counts = unused_name("_counts", docs)
     return docs.withColumn(counts, text_counts()).where(_passes(F.col(counts), rules)).drop(counts)
 
 

@@ -36,7 +36,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, planted, word
     stages = corpus_pipeline.STAGES
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
     with pytest.raises(Stopped):
-        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+        corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
     pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
 
