@@ -9,15 +9,18 @@ from there on. The first chunk is right from its start, so splicing at such posi
 text with a seam that has no such position is cut again with wider overlaps.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Encoding
 
 from tallyroad.llm import corpus
-from tallyroad.llm.arrays import changes, python_values
+from tallyroad.llm.arrays import python_values
 from tallyroad.llm.tasks import computed, map_slices
 from tallyroad.llm.tokenizer import Tokenizer
 from tallyroad.operators.joins import lookup_join
@@ -90,14 +93,22 @@ def _encode(chunks: pa.RecordBatch, tokenizer: Tokenizer, overlap: int) -> list:
     described = []
     for start, text in zip(chunks["start"].to_pylist(), python_values(chunks["text"])):
         encoding = library.encode(text, add_special_tokens=False)
-        offsets = encoding.offsets
-        pieces = {offsets[token][0]: token for token in np.flatnonzero(changes(np.array(encoding.word_ids))).tolist()}
-        head = {start + at: token for at, token in pieces.items() if margin <= at <= overlap}
-        tail = {start + at: token for at, token in pieces.items() if margin <= len(text) - at <= overlap}
+        forwards = takewhile(lambda piece: piece[0] <= overlap, _piece_starts(encoding, range(1, len(encoding))))
+        backwards = _piece_starts(encoding, reversed(range(1, len(encoding))))
+        backwards = takewhile(lambda piece: len(text) - piece[0] <= overlap, backwards)
+        head = {start + at: token for at, token in forwards if at >= margin}
+        tail = {start + at: token for at, token in backwards if len(text) - at >= margin}
         described.append((len(encoding), head, tail))
     return [chunks["digest"], chunks["chunk"], chunks["is_last"], *zip(*described)]
 
 
+def _piece_starts(encoding: Encoding, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """The offset and number of each of these tokens that starts a piece."""
+    for token in tokens:
+        if encoding.token_to_word(token) != encoding.token_to_word(token - 1):
+            yield encoding.token_to_chars(token)[0], token
+
+
 def _splice(encoded: DataFrame) -> DataFrame:
     """Add up each text. A seam adds the left chunk's tokens before the splice, less the right chunk's."""
     following = encoded.select("digest", (F.col("chunk") - 1).alias("chunk"), "head")
