@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyroad.operators.rows import named, unused_name
 
+ROW_KEY = "struct<nameless:boolean, doc_id:bigint, digest:binary>"
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: never null, and valid UTF-8."""
@@ -33,7 +35,8 @@ def digest(text: Column) -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even where ids are null or repeated, and sorts them by id with nulls last."""
-    return F.struct(F.col("doc_id").isNull().alias("nameless"), doc_id(), digest(whole_text()).alias("digest"))
+    # With the type that it has after being stored, a join needs no cast, which would cost another shuffle.
+    return F.struct(F.isnull("doc_id"), doc_id(), digest(whole_text())).cast(ROW_KEY)
 
 
 def first_rows(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
@@ -44,11 +47,11 @@ def first_rows(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each given :func:`row_key`. The texts are shuffled once.
+    """One row of ``docs`` for each of some distinct values of :func:`row_key`. The texts are shuffled once.
 
     Of rows equal in id and text, the one stays whose other columns sort first as text.
     """
     key = unused_name("_key", docs)
     others = [named(name) for name in docs.columns if name.lower() != "text"]
     single = first_rows(docs.withColumn(key, row_key()), key, F.isnull("text"), F.struct(*others).cast("string"))
-    return single.join(keys.toDF(key), key, "left_semi").drop(key)
+    return single.join(keys.toDF(key), key).drop(key)

@@ -36,8 +36,7 @@ from tallyroad.sources.scratch import materialize, materialize_counted, material
 BLOCK_NODES = 256
 _FANOUT_GROWTH = 64
 
-_SKETCHES = """key struct<nameless:boolean, doc_id:bigint, digest:binary>,
-    set_key binary, n_shingles bigint, buckets array<bigint>, parity binary"""
+_SKETCHES = f"key {corpus.ROW_KEY}, set_key binary, n_shingles bigint, buckets array<bigint>, parity binary"
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block: int = BLOCK_NODES) -> DataFrame:

@@ -6,7 +6,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from tallyroad.llm import corpus
 from tallyroad.llm.exact_duplicates import DigestIndex, drop_exact_duplicates, exact_duplicates
+from tallyroad.sources.scratch import materialize
 from tests.llm.support import corpus_of
 from tests.support import bag, plan_of
 
@@ -61,6 +63,12 @@ def test_the_index_is_merged_where_it_lies(spark, index):
     assert plan.count("Exchange") == 1
 
 
+def test_keeping_rows_shuffles_the_texts_once_and_drops_repeats_before_that(large_spark):
+    docs = materialize(corpus_of(large_spark, [(1, "a")]))
+    plan = plan_of(corpus.keep_rows(docs, materialize(docs.select(corpus.row_key().alias("key")))))
+    assert plan.count("Exchange") == 2 and re.search("Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_compaction_leaves_one_sorted_file_per_bucket(spark, index, tmp_path):
     for first in (0, 100):
         exact_duplicates(corpus_of(spark, ((n, f"text {n}") for n in range(first, first + 150))), index)
