@@ -1,85 +1,82 @@
 """Scoring documents by masked pseudo-log-likelihood (Salazar et al., "Masked language model scoring", 2020).
 
-Each word in turn is masked and predicted from both sides by a :class:`WindowNetwork`; a document's
-score is the sum of the log-probabilities. Frequent words are tokens of their own. Any other word is
-predicted as a token for its outward form and then spelt out byte by byte, so unknown words are not
-cheap. The counts and the training cover every word of the corpus.
+Each word in turn is masked and predicted from both sides; a document's score is the sum of the
+log-probabilities. A :class:`WindowNetwork` predicts the word's token, and a :class:`WordModel` the word
+among those that share the token, however many there are. The counts and the training cover every word
+of the corpus.
 """
 
 import io
 import math
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroad.llm import corpus
+from tallyroad.llm import corpus, lexicon
 from tallyroad.llm.arrays import binaries, bytes_of, owners_of, sums_between
-from tallyroad.llm.tasks import SLICE_BYTES, map_partitions, map_slices, shuffles_released
+from tallyroad.llm.tasks import map_partitions, map_slices, shuffles_released, sum_over_tasks
 from tallyroad.llm.window_network import Shape, WindowNetwork
+from tallyroad.llm.word_model import FORMS, TOKEN, WordModel, count_words
 from tallyroad.llm.words import Words
-from tallyroad.sources.scratch import materialize, scratch_scope
+from tallyroad.sources.scratch import materialize, scratch_folder, scratch_scope
 
 PHASES = 4
-_LONGEST_TOKEN_BYTES = 64
-_TOKEN = np.dtype("<u2")
-_WORD_END = 256
-
-# The form of a word is the kind of its first and of its last byte. Kind 0 is any byte not listed.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".!?", ",;:", "\"'()[]", "#$%&*+-/<=>@_|")
-_KIND_OF_BYTE = np.array([next((k for k, own in enumerate(_BYTE_KINDS, 1) if chr(b) in own), 0) for b in range(256)])
-_KINDS = len(_BYTE_KINDS) + 1
-_FORMS = _KINDS * _KINDS
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The frequent ``words``, the network, and the log-probabilities of the bytes and the end of other words."""
+    """The two parts of fixed size, which every task gets, and the Parquet folder that holds the lexicon."""
 
-    words: tuple[str, ...]
-    spelling: np.ndarray
+    words: WordModel
     network: WindowNetwork
+    lexicon_dir: str
 
     def to_bytes(self) -> bytes:
-        """The model as the content of an ``.npz`` file."""
+        """The model as the content of an ``.npz`` file, which names the lexicon's folder."""
         content = io.BytesIO()
-        words = np.frombuffer(" ".join(self.words).encode(), np.uint8)
-        shape = list(vars(self.network.shape).values())
-        np.savez(content, words=words, spelling=self.spelling, shape=shape, weights=self.network.weights)
+        words = vars(self.words) | {"frequent": np.frombuffer(" ".join(self.words.frequent).encode(), np.uint8)}
+        shape = astuple(self.network.shape)
+        np.savez(content, **words, shape=shape, weights=self.network.weights, lexicon_dir=self.lexicon_dir)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "MaskedModel":
         """The inverse of :meth:`to_bytes`."""
         saved = np.load(io.BytesIO(content))
-        words = tuple(word.decode() for word in saved["words"].tobytes().split())
-        return cls(words, saved["spelling"], WindowNetwork(Shape(*saved["shape"].tolist()), saved["weights"]))
+        frequent = tuple(word.decode() for word in saved["frequent"].tobytes().split())
+        words = WordModel(frequent, saved["token_uses"], saved["form_sizes"], saved["byte_counts"])
+        return cls(words, WindowNetwork(Shape(*saved["shape"].tolist()), saved["weights"]), saved["lexicon_dir"].item())
 
 
-def train_masked_model(docs: DataFrame, shape: Shape = Shape(), epochs: int = 1, phases: int = PHASES) -> MaskedModel:
+def train_masked_model(
+    docs: DataFrame, shape: Shape = Shape(), epochs: int = 1, phases: int = PHASES, lexicon_dir: str | None = None
+) -> MaskedModel:
     """Count all words, and train on every word ``epochs`` times.
 
     The documents are dealt into ``phases``. In each, every task trains a copy of the network on its
     share, and the copies are averaged by the number of words that they saw; so the weights depend
     on the partitioning. With no epochs, or no words, the model predicts by frequency alone.
+
+    The lexicon is written to the new folder ``lexicon_dir``. Name one to keep the model beyond this
+    application; the default lies in the shared scratch folder.
     """
-    if not _FORMS < shape.tokens <= np.iinfo(_TOKEN).max:
-        raise ValueError(f"a network must know more than {_FORMS} tokens, and at most {np.iinfo(_TOKEN).max}")
     texts = corpus.texts(docs)
+    lexicon_dir = lexicon_dir or f"{scratch_folder(docs.sparkSession, 'lexicon')}/rows"
     with scratch_scope(), shuffles_released(docs.sparkSession):
-        words, token_counts, byte_counts = _count_corpus(texts, shape.tokens)
-        network = WindowNetwork.untrained(shape, token_counts)
+        counts = materialize(count_words(texts))
+        words = WordModel.of(counts, shape.tokens)
+        words.lexicon_of(counts).write.parquet(lexicon_dir)
+        network = WindowNetwork.untrained(shape, words.token_uses)
         dealt = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(phases)).cast("int").alias("phase"), "text")
         encoded = materialize(map_slices(dealt, partial(_encode, words), "tokens binary, phase int"), "phase")
         for step in range(epochs * phases):
             network = _train_phase(encoded.where(F.col("phase") == step % phases).select("tokens"), network, step)
-    return MaskedModel(words, np.log((byte_counts + 1) / (byte_counts + 1).sum()), network)
+    return MaskedModel(words, network, lexicon_dir)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -89,81 +86,38 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     languages, whose words differ in length; lower is more like the training corpus. A text without
     words has a likelihood of zero and null for these three. A perplexity beyond a double is infinite.
     """
-    columns = "doc_id bigint, n_tokens bigint, n_bytes bigint, log_likelihood double"
-    scored = map_slices(corpus.texts(docs), partial(_score, model), columns)
+    columns = f"doc_id bigint, n_tokens bigint, n_bytes bigint, log_likelihood double, {lexicon.MENTIONS}"
+    spelt = map_partitions(corpus.texts(docs), partial(_score, model), columns)
+    gains = docs.sparkSession.read.schema(lexicon.ENTRIES).parquet(model.lexicon_dir)
+    scored = lexicon.add_values(spelt, gains, "log_likelihood")
     mean = F.try_divide("log_likelihood", "n_tokens")
     bits = F.try_divide("log_likelihood", "n_bytes") / -math.log(2)
     return scored.withColumns({"mean_log_prob": mean, "pseudo_perplexity": F.exp(-mean), "bits_per_byte": bits})
 
 
-def _count_corpus(texts: DataFrame, tokens: int) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
-    """The most frequent words, the count of every token, and the counts of the bytes of all other words."""
-
-    def count_words(docs: pa.RecordBatch) -> tuple:
-        words = Words.of(docs["text"])
-        return words.vocabulary, np.bincount(words.ids, minlength=len(words.vocabulary))
-
-    partial_counts = map_slices(texts.select("text"), count_words, "word string, uses bigint", 4 * SLICE_BYTES)
-    counts = materialize(partial_counts.where(F.col("uses") > 0).groupBy("word").agg(F.sum("uses").alias("uses")))
-    short = counts.where(F.octet_length("word") <= _LONGEST_TOKEN_BYTES)
-    frequent = tuple(row.word for row in short.orderBy(F.desc("uses"), "word").limit(tokens - _FORMS).collect())
-
-    def count_symbols(slices: Iterator[pa.RecordBatch]) -> np.ndarray:
-        by_token, by_byte = np.zeros(tokens), np.zeros(_WORD_END + 1)
-        for rows in slices:
-            ids, uses = _token_ids(frequent, rows["word"]), rows["uses"].to_numpy()
-            data, offsets = bytes_of(rows["word"])
-            spelt = uses * (ids < _FORMS)
-            by_token += np.bincount(ids, uses, tokens)
-            by_byte += np.append(np.bincount(data, np.repeat(spelt, np.diff(offsets)), _WORD_END), spelt.sum())
-        return np.concatenate([by_token, by_byte])
-
-    return frequent, *np.split(_sum_over_tasks(counts, count_symbols, tokens + _WORD_END + 1), [tokens])
-
-
 def _train_phase(encoded: DataFrame, network: WindowNetwork, seed: int) -> WindowNetwork:
     def weighted_change(slices: Iterator[pa.RecordBatch]) -> np.ndarray:
         unpacked = (bytes_of(rows["tokens"]) for rows in slices)
-        documents = ((data.view(_TOKEN), offsets // _TOKEN.itemsize) for data, offsets in unpacked)
+        documents = ((data.view(TOKEN), offsets // TOKEN.itemsize) for data, offsets in unpacked)
         trained, seen = network.trained_on(documents, seed)
         return np.append(trained.weights - network.weights, 1).astype(np.float64) * seen
 
-    change, seen = np.split(_sum_over_tasks(encoded, weighted_change, len(network.weights) + 1), [-1])
+    change, seen = np.split(sum_over_tasks(encoded, weighted_change, len(network.weights) + 1), [-1])
     return WindowNetwork(network.shape, (network.weights + change / np.maximum(seen, 1)).astype(np.float32))
 
 
-def _sum_over_tasks(rows: DataFrame, vector_of, size: int) -> np.ndarray:
-    """Add up one vector per partition. The sum is dealt out by position, so no task receives all vectors."""
-
-    def entries(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        vector = vector_of(slices)
-        yield np.flatnonzero(vector), vector[vector != 0]
-
-    sums = map_partitions(rows, entries, "place int, value double").groupBy("place").sum("value").toArrow()
-    total = np.zeros(size)
-    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return total
-
-
-def _token_ids(frequent: tuple[str, ...], words: pa.Array) -> np.ndarray:
-    """The token of each word: its form, which is below 64, or else its place among the frequent words."""
-    data, offsets = bytes_of(words)
-    data = np.append(data, np.uint8(0))
-    forms = _KIND_OF_BYTE[data[offsets[:-1]]] * _KINDS + _KIND_OF_BYTE[data[offsets[1:] - 1]]
-    places = pc.index_in(words, pa.array(frequent, words.type)).fill_null(-1).to_numpy()
-    return np.where(places < 0, forms, places + _FORMS).astype(_TOKEN)
-
-
-def _encode(frequent: tuple[str, ...], docs: pa.RecordBatch) -> tuple:
+def _encode(model: WordModel, docs: pa.RecordBatch) -> tuple:
     words = Words.of(docs["text"])
-    return binaries(_token_ids(frequent, words.vocabulary)[words.ids], words.offsets), docs["phase"]
+    return binaries(model.token_ids(words.vocabulary)[words.ids], words.offsets), docs["phase"]
 
 
-def _score(model: MaskedModel, docs: pa.RecordBatch) -> tuple:
-    words = Words.of(docs["text"])
-    ids = _token_ids(model.words, words.vocabulary)
-    data, offsets = bytes_of(words.vocabulary)
-    spelling = np.bincount(owners_of(np.diff(offsets)), model.spelling[data], len(ids)) + model.spelling[_WORD_END]
-    by_word = model.network.log_probabilities(ids[words.ids], words.offsets) + (spelling * (ids < _FORMS))[words.ids]
-    likelihoods = np.bincount(owners_of(words.counts), by_word, len(docs)).astype(np.float64)
-    return docs["doc_id"], words.counts, sums_between(np.diff(offsets)[words.ids], words.offsets), likelihoods
+def _score(model: MaskedModel, slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Scores as if the lexicon were empty, with the words to look up in it."""
+    for block, docs in zip(lexicon.block_ids(), slices):
+        words = Words.of(docs["text"])
+        ids = model.words.token_ids(words.vocabulary)
+        by_token = model.network.log_probabilities(ids[words.ids], words.offsets)
+        by_word = by_token + model.words.as_unknown(words.vocabulary, ids)[words.ids]
+        likelihoods = np.bincount(owners_of(words.counts), by_word, len(docs)).astype(np.float64)
+        sizes = sums_between(np.diff(bytes_of(words.vocabulary)[1])[words.ids], words.offsets)
+        yield docs["doc_id"], words.counts, sizes, likelihoods, *lexicon.mentions(block, words, ids < FORMS)

@@ -8,6 +8,7 @@ from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,21 @@ def map_slices(
     return map_partitions(rows, lambda parts: map(function, parts), columns, limit)
 
 
+def sum_over_tasks(
+    rows: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up one vector per partition. The sum is dealt out by position, so no task receives all vectors."""
+
+    def entries(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        vector = vector_of(parts)
+        yield np.flatnonzero(vector), vector[vector != 0]
+
+    sums = map_partitions(rows, entries, "place int, value double").groupBy("place").sum("value").toArrow()
+    total = np.zeros(size)
+    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
+    return total
+
+
 def computed(values: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind`` that a function computes from slices of another."""
     ship_library(SparkSession.active())

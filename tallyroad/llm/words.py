@@ -26,6 +26,11 @@ STOP_WORDS = frozenset(
 )
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words.cast("binary"))), np.uint64)
+
+
 @dataclass(frozen=True)
 class Words:
     """Each word of some texts as its place in ``vocabulary``, with the offsets of the texts."""
@@ -53,7 +58,7 @@ class Words:
 
         With ``keep_short``, a text that has words but fewer than ``width`` is one window.
         """
-        by_word = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(self.vocabulary.cast("binary"))), np.uint64)
+        by_word = word_hashes(self.vocabulary)
         lengths = np.where(self.counts > 0, np.maximum(self.counts, width), 0) if keep_short else self.counts
         starts = offsets_of(lengths)
         padded = np.zeros(starts[-1] + width, np.uint64)

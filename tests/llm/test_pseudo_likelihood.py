@@ -2,14 +2,17 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyroad.llm import quality, window_network
 from tallyroad.llm.pseudo_likelihood import MaskedModel, score_documents, train_masked_model
 from tallyroad.llm.window_network import Shape, WindowNetwork
-from tests.llm.support import ODD_TEXTS, corpus_of
+from tests.llm.support import ODD_TEXTS, corpus_of, words
+from tests.support import plan_of
 
 TINY = Shape(groups=3, group_size=4, reach=2, embedding=3, hidden=5)
 SMALL = Shape(groups=8, group_size=16)
@@ -93,6 +96,38 @@ def test_a_score_depends_on_all_of_its_text_and_on_nothing_else(spark, model):
     assert scores(spark, [long], model)[0].log_likelihood == pytest.approx(together[-2].log_likelihood)
 
 
+def test_scores_equal_the_formula_worked_word_by_word(spark):
+    dice = random.Random(3)
+    texts = [words(dice, dice.randrange(80), vocabulary=900) for _ in range(60)]
+    model = train_masked_model(corpus_of(spark, enumerate(map(" ".join, texts[:40]))), SMALL)
+    # All these words have one form.
+    counts = Counter(word for text in texts[:40] for word in text if word not in model.words.frequent)
+    letters = Counter("".join(f"{word} " for word in counts))
+
+    def given_its_token(word):
+        if word in model.words.frequent:
+            return 0
+        spelling = math.prod((letters[letter] + 1) / (letters.total() + 257) for letter in f"{word} ")
+        return math.log((max(counts[word] - 1, 0) + (len(counts) + 1) * spelling) / (counts.total() + 1))
+
+    def expected(text):
+        tokens = model.words.token_ids(pa.array(text, pa.string()))
+        return model.network.log_probabilities(tokens, np.array([0, len(text)])).sum() + sum(map(given_its_token, text))
+
+    found = [row.log_likelihood for row in scores(spark, map(" ".join, texts), model)]
+    assert found == pytest.approx(list(map(expected, texts)), rel=1e-5)
+
+
+def test_every_recurring_word_is_known_however_few_tokens_the_network_has(spark, tmp_path):
+    known, unknown = (" ".join(f"w{n}" for n in range(first, 30_000, 2)) for first in (10_000, 10_001))
+    docs = corpus_of(spark, enumerate([known] * 6))
+    model = train_masked_model(docs, SMALL, epochs=0, lexicon_dir=str(tmp_path / "lexicon"))
+    assert spark.read.parquet(model.lexicon_dir).count() + len(model.words.frequent) == 10_000
+    seen, unseen = scores(spark, [known, unknown], MaskedModel.from_bytes(model.to_bytes()))
+    assert 10_000 < seen.pseudo_perplexity < 13_000 and unseen.pseudo_perplexity > 100 * seen.pseudo_perplexity
+    assert "Broadcast" not in plan_of(score_documents(docs, model))
+
+
 def test_poor_sample_documents_need_more_bits_under_a_model_of_clean_ones(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     clean = quality.drop_poor_documents(docs.join(labels, "doc_id", "left_anti"), quality.learn_rules(docs, labels))
