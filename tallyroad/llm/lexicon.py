@@ -20,6 +20,9 @@ from tallyroad.llm.packets import zip_shards
 from tallyroad.llm.words import Words, word_hashes
 from tallyroad.sources.scratch import materialize
 
+# The more text a block has, the more often each of its words recurs, and the fewer rows are shuffled.
+BLOCK_BYTES = 16 << 20
+
 ENTRIES = "word bigint, value double"
 MENTIONS = "block bigint, first_number int, new_words array<bigint>, numbers binary"
 _NUMBER = np.dtype("<i4")
@@ -38,8 +41,8 @@ def block_ids() -> Iterator[int]:
 def mentions(block: int, words: Words, wanted: np.ndarray) -> tuple:
     """The columns :data:`MENTIONS` for a block of documents and the ``wanted`` part of its vocabulary.
 
-    ``numbers`` lists all wanted words of a document. Each is spelt out once in the block, among the
-    ``new_words`` of some document, which are numbered from ``first_number``.
+    ``numbers`` lists all wanted words of a document. The hash of each stands once in the block, among
+    the ``new_words`` of some document, which are numbered from ``first_number``.
     """
     is_wanted = wanted[words.ids]
     numbers = (np.cumsum(wanted) - 1).astype(_NUMBER)[words.ids[is_wanted]]
@@ -56,8 +59,8 @@ def add_values(docs: DataFrame, lexicon: DataFrame, total: str) -> DataFrame:
     """
     docs = materialize(docs)
     own = docs.drop("block", "first_number", "new_words", "numbers")
-    asked = docs.select("block", "first_number", F.posexplode("new_words").alias("place", "word"))
-    asked = asked.select(F.col("block").alias("shard"), (F.col("first_number") + F.col("place")).alias("number"), "word")
+    listed = docs.select("block", "first_number", F.posexplode("new_words").alias("place", "word"))
+    asked = listed.select("block", F.col("first_number") + F.col("place"), "word").toDF("shard", "number", "word")
     answers = asked.join(lexicon.hint("merge"), "word").drop("word")
     blocks = docs.select(F.col("block").alias("shard"), "numbers", *own.columns)
     return zip_shards(blocks, answers, partial(_add_up, total), own.schema.toDDL())

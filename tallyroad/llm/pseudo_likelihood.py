@@ -87,7 +87,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     words has a likelihood of zero and null for these three. A perplexity beyond a double is infinite.
     """
     columns = f"doc_id bigint, n_tokens bigint, n_bytes bigint, log_likelihood double, {lexicon.MENTIONS}"
-    spelt = map_partitions(corpus.texts(docs), partial(_score, model), columns)
+    spelt = map_partitions(corpus.texts(docs), partial(_score, model), columns, lexicon.BLOCK_BYTES)
     gains = docs.sparkSession.read.schema(lexicon.ENTRIES).parquet(model.lexicon_dir)
     scored = lexicon.add_values(spelt, gains, "log_likelihood")
     mean = F.try_divide("log_likelihood", "n_tokens")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyroad.llm import lexicon
 from tallyroad.llm.arrays import bytes_of, owners_of
-from tallyroad.llm.tasks import SLICE_BYTES, map_slices, sum_over_tasks
+from tallyroad.llm.tasks import map_slices, sum_over_tasks
 from tallyroad.llm.words import Words
 
 TOKEN = np.dtype("<u2")
@@ -43,7 +43,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         words = Words.of(docs["text"])
         return words.vocabulary, np.bincount(words.ids, minlength=len(words.vocabulary))
 
-    partial_counts = map_slices(texts.select("text"), count, "word string, uses bigint", 4 * SLICE_BYTES)
+    partial_counts = map_slices(texts.select("text"), count, "word string, uses bigint", lexicon.BLOCK_BYTES)
     return partial_counts.where(F.col("uses") > 0).groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
