@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyroad.functions.money import or_zero
 from tallyroad.models.quality import report_quality
 from tallyroad.models.vectors import sparse_vector_agg
-from tallyroad.operators.joins import lookup_join
+from tallyroad.operators.joins import lookup_join, shuffled
 from tallyroad.operators.ordered import running_sum, scan_in_order
 from tallyroad.operators.ranking import top_per_group
 from tallyroad.sources.scratch import materialize, materialize_counted
@@ -32,13 +32,15 @@ def recommend(purchases: DataFrame, store: Store, count: int = 10, tastes: int =
     owned = materialize(purchases.select(*_PAIR).distinct())
     owners, buyers = materialize_counted(owned.groupBy("employee_cd").agg(F.count(F.lit(1)).alias("owns")))
     articles = owned.groupBy("goods_id").agg(F.count(F.lit(1)).alias("buyers"))
-    members = materialize(owners.join(_tastes(owned, articles, buyers, tastes), "employee_cd"))
+    members = materialize(shuffled(owners).join(_tastes(owned, articles, buyers, tastes), "employee_cd"))
 
     both_lists = F.posexplode(F.array("taste", F.lit(_NO_TASTE))).alias("list", "taste")
-    lists = members.select("employee_cd", "owns", both_lists)
-    wanted = lists.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owns") + count)))
-    offers = lookup_join(wanted, _rankings(owned, members, articles, tastes), ["taste", "rank"])
-    best = top_per_group(offers.join(owned, _PAIR, "left_anti"), ["employee_cd", "list"], ["rank"], count)
+    lists = members.select("employee_cd", (F.col("owns") + count).alias("depth"), both_lists)
+    wanted = lists.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+    deepest = materialize(lists.groupBy("taste").agg(F.max("depth").alias("depth")))
+    reached = _rankings(owned, members, articles, tastes).join(deepest, "taste").where(F.col("rank") <= F.col("depth"))
+    offers = lookup_join(wanted, materialize(reached.drop("depth")), ["taste", "rank"])
+    best = top_per_group(offers.join(shuffled(owned), _PAIR, "left_anti"), ["employee_cd", "list"], ["rank"], count)
     with store.release() as release:
         release.clear(RECOMMENDATIONS)
         release.clear(BESTSELLERS)
@@ -50,7 +52,7 @@ def validate_recommendations(later_purchases: DataFrame, store: Store) -> None:
     stored = store.snapshot()
     offered = stored.read(RECOMMENDATIONS).withColumn("by_taste", F.lit(True))
     offered = offered.unionByName(stored.read(BESTSELLERS).withColumn("by_taste", F.lit(False)))
-    hits = offered.join(later_purchases.select(*_PAIR).distinct(), _PAIR).agg(
+    hits = offered.join(shuffled(later_purchases.select(*_PAIR).distinct()), _PAIR).agg(
         F.count_if("by_taste").alias("hits"), F.count_if(~F.col("by_taste")).alias("bestseller_hits")
     )
     report_quality(store, NAME, hits.first().asDict())
@@ -80,11 +82,11 @@ def _tastes(owned: DataFrame, articles: DataFrame, buyers: int, tastes: int) ->
 
 def _rankings(owned: DataFrame, members: DataFrame, articles: DataFrame, tastes: int) -> DataFrame:
     """Every article's ``rank`` in each cluster, by its buyers there and then by its buyers overall."""
-    clustered = lookup_join(owned, members, ["employee_cd"])
+    clustered = lookup_join(owned, members, ["employee_cd"], grows=True)
     ordered = (
         articles.withColumn("taste", F.explode(F.sequence(F.lit(_NO_TASTE), F.lit(tastes - 1))))
-        .join(clustered.groupBy("taste", "goods_id").count(), ["taste", "goods_id"], "left")
+        .join(shuffled(clustered.groupBy("taste", "goods_id").count()), ["taste", "goods_id"], "left")
         .select("taste", "goods_id", (-or_zero("count")).alias("here"), (-F.col("buyers")).alias("overall"))
     )
     ranked = scan_in_order(ordered, ["taste"], ["here", "overall", "goods_id"], rank=running_sum(F.lit(1)))
-    return materialize(ranked.select("taste", "rank", "goods_id"))
+    return ranked.select("taste", "rank", "goods_id")

@@ -1,7 +1,7 @@
 """Joins that spread a key with a large share of the rows.
 
-Nothing here forces a broadcast, since a size estimated from files can be far too low. The estimate
-only picks the shape of a join; whether a side is broadcast is left to Spark and its threshold.
+Nothing here broadcasts beyond Spark's threshold, since a size estimated from files can be far too low.
+Exploded rows are not broadcast at all: Spark takes them to be as few as those that they came from.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,12 @@ _SALTS_PER_PARTITION = 8
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    grows: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension with few rows per key.
 
@@ -28,12 +33,20 @@ def lookup_join(
     are copied to them. The result is that of a plain join either way.
 
     Finding hot keys takes a pass over the facts' key columns. Set ``costly`` if the facts are
-    themselves the result of joins, to have them written once instead of computed twice.
+    themselves the result of joins, to have them written once instead of computed twice. Set ``grows``
+    if the dimension grows with the facts, to have both :func:`shuffled` however small their files are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of dimension rows")
     on = list(on)
-    if looks_small(dimension) or looks_small(facts):
+    if not grows and looks_small(dimension):
+        return facts.join(F.broadcast(dimension) if _is_exploded(facts) else dimension, on, how)
+    few_facts = looks_small(facts)
+    if not grows and few_facts and how == "inner" and _is_exploded(dimension):
+        return F.broadcast(facts).join(dimension, on)
+    if grows or _is_exploded(facts) or _is_exploded(dimension):
+        dimension = shuffled(dimension)
+    if few_facts:
         return facts.join(dimension, on, how)
 
     facts = materialize(facts) if costly else facts
@@ -51,6 +64,14 @@ def lookup_join(
     return facts.withColumn(salt, own_salt).join(dimension.withColumn(salt, every_salt), [*on, salt], how).drop(salt)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows sort and merge both sides, which can spill and spares the driver.
+
+    Spark judges a table by its compressed files, so one that it would broadcast can fill hundreds of megabytes.
+    """
+    return rows.hint("merge")
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows with none of the keys, ahead of a join that would, if that takes no shuffle."""
     return rows.join(keys.distinct(), keys.columns, "left_semi") if looks_small(keys) else rows
@@ -70,8 +91,7 @@ def looks_small(rows: DataFrame) -> bool:
     Spark takes exploded rows to be as few as those that they came from, so these never count as small.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= threshold and "explode(" not in plan.toString()
+    return not _is_exploded(rows) and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -79,6 +99,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_exploded(rows: DataFrame) -> bool:
+    return "explode(" in rows._jdf.queryExecution().analyzed().toString()
+
+
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that would alone fill half a shuffle partition, judged from a sample.
 
