@@ -10,7 +10,7 @@ from tallyroad.functions.text import edit_patterns
 from tallyroad.operators.address.gazetteer import best_buildings, building_codes, keyed_buildings, preference
 from tallyroad.operators.address.typed import BOOK, DELIVERY, STREET, addresses_per_key, all_eligible
 from tallyroad.operators.components import connected_components
-from tallyroad.operators.joins import lookup_join
+from tallyroad.operators.joins import lookup_join, shuffled
 from tallyroad.operators.ordered import as_of_join
 from tallyroad.operators.ranking import first_per_key
 from tallyroad.operators.rows import with_computed_once
@@ -207,17 +207,17 @@ def spelling_clusters(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
         addresses.where(F.col("road_part").isNotNull())
         .groupBy("province", address.road_name("road_part").alias("road"))
         .agg(F.count(F.lit(1)).alias("uses"))
-        .join(official, road, "left")
+        .join(shuffled(official), road, "left")
         .fillna({"known": False})
         .withColumn("node", F.concat_ws(" ", *road))
     )
-    clustered = spellings.join(connected_components(_spelling_links(spellings)), "node", "left")
+    clustered = spellings.join(shuffled(connected_components(_spelling_links(spellings))), "node", "left")
     clustered = clustered.withColumn("component", F.coalesce("component", "node"))
     summary = clustered.groupBy("component").agg(
         F.min(F.struct(~F.col("known"), -F.col("uses"), "road"))["road"].alias("usual_road"),
         F.count(F.lit(1)).alias("spellings"),
     )
-    named = lookup_join(clustered, materialize(summary), ["component"], costly=True)
+    named = lookup_join(clustered, materialize(summary), ["component"], costly=True, grows=True)
     return named.select(*road, "uses", "known", "usual_road", "spellings")
 
 
@@ -225,7 +225,8 @@ def _spelling_links(spellings: DataFrame) -> DataFrame:
     """Links that connect the same spellings as all linked pairs would, without listing the pairs.
 
     Spellings that share an edit pattern are all one edit apart, so each is linked to any unofficial
-    one among them. One such hub per pattern therefore connects them all.
+    one among them. One such hub per pattern therefore connects them all. Most patterns belong to a
+    single spelling, and need no hub.
     """
     bucket = ["province", "digits", "pattern"]
     patterned = spellings.select(
@@ -235,5 +236,10 @@ def _spelling_links(spellings: DataFrame) -> DataFrame:
         F.regexp_replace("road", "[^0-9]", "").alias("digits"),
         F.explode(edit_patterns("road")).alias("pattern"),
     )
-    hubs = patterned.where(~F.col("known")).groupBy(*bucket).agg(F.min("node").alias("hub"))
+    hubs = (
+        patterned.groupBy(*bucket)
+        .agg(F.min(F.when(~F.col("known"), F.col("node"))).alias("hub"), F.count(F.lit(1)).alias("sharing"))
+        .where(F.col("hub").isNotNull() & (F.col("sharing") > 1))
+        .drop("sharing")
+    )
     return lookup_join(patterned, materialize(hubs), bucket).select("node", "hub").toDF("a", "b")

@@ -6,9 +6,10 @@ from itertools import takewhile
 import pytest
 
 from tallyroad.models import recommendations
+from tallyroad.operators.address import repair
 from tallyroad.operators.joins import lookup_join
 from tallyroad.sources.store import Store
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, table
 
 
 def broadcasts_of(rows):
@@ -54,3 +55,14 @@ def test_recommending_broadcasts_no_rows_of_employees(watched, tmp_path):
     assert planned
     assert not [part for part in planned if "employee_cd" in part]
     assert bag(store.read(recommendations.RECOMMENDATIONS)) == bag([("keen", 1, 29), ("new", 1, 0), ("new", 2, 1)])
+
+
+def test_clustering_spellings_broadcasts_neither_them_nor_their_patterns(watched):
+    session, planned = watched
+    # Made-up roads: 200 that their digits keep apart, and an official one with two slips in a row.
+    alone, chain = [f"한빛로{number}길" for number in range(200)], ["가람로", "가림로", "가림대로"]
+    typed = session.createDataFrame([("경기도", f"{road} 1") for road in alone + chain], ["province", "road_part"])
+    clusters = repair.spelling_clusters(typed, table(session, "gazetteer", [{"province": "경기도", "road": "가람로"}]))
+    assert not [part for part in [*planned, *broadcasts_of(clusters)] if re.search("explode|node|usual_road", part)]
+    expected = [*((road, road, 1) for road in alone), *((road, "가람로", 3) for road in chain)]
+    assert bag(clusters, "road", "usual_road", "spellings") == bag(expected)
