@@ -23,7 +23,7 @@ UNRESOLVED = "unresolved"
 def _unmatched(keys: DataFrame, gazetteer: DataFrame) -> DataFrame:
     # An anti join would be moved below the aggregate that made the keys, and shuffle a hot key's raw rows.
     official = keyed_buildings(gazetteer).select("lookup_key", F.lit(True).alias("official")).distinct()
-    return keys.join(official, "lookup_key", "left").where(F.col("official").isNull()).drop("official")
+    return keys.join(shuffled(official), "lookup_key", "left").where(F.col("official").isNull()).drop("official")
 
 
 def unmatched_roads(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -48,9 +48,10 @@ def respaced_matches(book: DataFrame, gazetteer: DataFrame) -> DataFrame:
     changed = repaired.where(F.col("repaired") != F.col(BOOK.text))
     keyed = with_computed_once(changed, old_key=key_if_eligible(BOOK.text), new_key=key_if_eligible("repaired"))
     rekeyed = keyed.select(*BOOK.keys, "old_key", "new_key").where(~F.equal_null("old_key", "new_key"))
-    recovered = lookup_join(rekeyed, building_codes(gazetteer, "new_key", "new_code"), ["new_key"])
+    new_codes = building_codes(gazetteer, "new_key", "new_code")
+    recovered = lookup_join(rekeyed, new_codes, ["new_key"], costly=True, grows=True)
     old_codes = building_codes(gazetteer, "old_key", "old_code")
-    compared = lookup_join(recovered, old_codes, ["old_key"], "left", costly=True)
+    compared = lookup_join(recovered, old_codes, ["old_key"], "left", costly=True, grows=True)
     return compared.select(*BOOK.keys, "old_key", "new_key", "old_code", "new_code")
 
 
@@ -65,7 +66,7 @@ def one_slip_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> DataFram
         address.building_number("main_no", "sub_no").alias("number"),
         pattern,
     )
-    suggested = lookup_join(typed, materialize(official), ["pattern", "number", "province"])
+    suggested = lookup_join(typed, materialize(official), ["pattern", "number", "province"], grows=True)
     return suggested.select("lookup_key", "suggested_key", "building_code", "addresses").distinct()
 
 
@@ -83,7 +84,7 @@ def province_alias_suggestions(addresses: DataFrame, gazetteer: DataFrame) -> Da
         .where(F.col("suggested") == F.col("last"))
     )
     votes = (
-        lookup_join(unmatched_roads(addresses, gazetteer), located, ["road", "number"], costly=True)
+        lookup_join(unmatched_roads(addresses, gazetteer), located, ["road", "number"], costly=True, grows=True)
         .groupBy("province", "suggested")
         .agg(F.sum("addresses").alias("votes"))
     )
@@ -148,7 +149,7 @@ def convert_lot_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataF
     votes = addresses_per_key(both_forms, "lot_key").withColumnRenamed("addresses", "votes")
     codes = building_codes(gazetteer, "lookup_key", "building_code")
     elected = (
-        lookup_join(votes, codes, ["lookup_key"], costly=True)
+        lookup_join(votes, codes, ["lookup_key"], costly=True, grows=True)
         .groupBy("lot_key")
         .agg(
             F.min(F.struct(-F.col("votes"), "building_code"))["building_code"].alias("building_code"),
@@ -158,8 +159,9 @@ def convert_lot_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataF
     )
     skipped = book.where(BOOK.is_active & ~address.is_road_address(BOOK.text))
     lots = with_computed_once(skipped, lot_key=address.lot_key(BOOK.text)).select(*BOOK.keys, "lot_key").dropna()
-    converted = lookup_join(lots, materialize(elected), ["lot_key"], "left").fillna(0, ["votes", "all_votes"])
-    return converted.select(*BOOK.keys, "lot_key", "building_code", "votes", "all_votes")
+    converted = lookup_join(lots, materialize(elected), ["lot_key"], "left", costly=True, grows=True)
+    counted = converted.fillna(0, ["votes", "all_votes"])
+    return counted.select(*BOOK.keys, "lot_key", "building_code", "votes", "all_votes")
 
 
 def repair_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -179,9 +181,9 @@ def repair_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataFrame)
     slips = slips.agg(F.count(F.lit(1)).alias("choices"), F.min("building_code").alias("building_code"))
     offers = {
         "respaced": respaced_matches(book, gazetteer).withColumnRenamed("new_code", "building_code"),
-        "exact": lookup_join(saved, codes, ["lookup_key"]),
-        "province": lookup_join(renamed, codes, ["lookup_key"], costly=True),
-        "road": lookup_join(saved, materialize(slips.where(F.col("choices") == 1)), ["lookup_key"]),
+        "exact": lookup_join(saved, codes, ["lookup_key"], grows=True),
+        "province": lookup_join(renamed, codes, ["lookup_key"], costly=True, grows=True),
+        "road": lookup_join(saved, materialize(slips.where(F.col("choices") == 1)), ["lookup_key"], grows=True),
         "lot": convert_lot_addresses(book, delivery, gazetteer).where(2 * F.col("votes") > F.col("all_votes")),
     }
     ranked = (
@@ -190,9 +192,9 @@ def repair_addresses(book: DataFrame, delivery: DataFrame, gazetteer: DataFrame)
     )
     chosen = first_per_key(reduce(DataFrame.unionByName, ranked), BOOK.keys, ["rank"]).drop("rank")
     buildings = gazetteer.select("building_code", "road_addr", "zip_code")
-    described = lookup_join(chosen, buildings, ["building_code"], costly=True)
+    described = lookup_join(chosen, buildings, ["building_code"], costly=True, grows=True)
     in_use = book.where(BOOK.is_active).select("address_id", "addr")
-    return in_use.join(described, "address_id", "left").fillna({"method": UNRESOLVED})
+    return in_use.join(shuffled(described), "address_id", "left").fillna({"method": UNRESOLVED})
 
 
 def spelling_clusters(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from tallyroad.models import recommendations
 from tallyroad.operators.address import repair
 from tallyroad.operators.joins import lookup_join
+from tallyroad.plans.address_repair import address_repair_run
 from tallyroad.sources.store import Store
 from tests.support import bag, plan_of, table
 
@@ -66,3 +67,10 @@ def test_clustering_spellings_broadcasts_neither_them_nor_their_patterns(watched
     assert not [part for part in [*planned, *broadcasts_of(clusters)] if re.search("explode|node|usual_road", part)]
     expected = [*((road, road, 1) for road in alone), *((road, "가람로", 3) for road in chain)]
     assert bag(clusters, "road", "usual_road", "spellings") == bag(expected)
+
+
+def test_repairing_addresses_broadcasts_neither_them_nor_buildings(watched, odd_dir):
+    session, planned = watched
+    assert address_repair_run(session, odd_dir).count()
+    assert planned
+    assert not [part for part in planned if re.search("(address_id|lookup_key|building_code|number)#", part)]
